@@ -32,7 +32,7 @@ BRACKET_TIME_PATTERN = (
 )
 # A whole time value as JSON records carry it, offset required.
 PLAIN_TIME_PATTERN = (
-    r"^([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}$"
+    r"^([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}\z"
 )
 
 # English month abbreviations, in calendar order; matching is case-sensitive.
@@ -50,7 +50,7 @@ def _col(c: Column | str) -> Column:
 def digits_to_int(c: Column | str, type_name: str = "int") -> Column:
     """Integer written in ASCII digits only; NULL for '', NULL or anything else."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast(type_name))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast(type_name))
 
 
 def month_number(c: Column | str) -> Column:
@@ -62,8 +62,12 @@ def month_number(c: Column | str) -> Column:
 
 
 def weekday_name(date: Column | str) -> Column:
-    """Full English weekday name of a date, independent of the session time zone."""
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(_col(date)))
+    """Full English weekday name of a date, independent of the session time zone.
+
+    ``get`` (0-based) is used rather than ``element_at``: it gives NULL for a
+    NULL position, so a NULL date has a NULL weekday.
+    """
+    return F.get(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(_col(date)) - 1)
 
 
 def host(line: Column | str) -> Column:

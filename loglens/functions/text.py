@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Tokens end only at spaces, carriage returns and line feeds; punctuation and
 # tabs stay inside a token.
 TOKEN_SEPARATOR = r"[ \r\n]"
-# A piece made only of white space (Unicode-aware) is not a token.
-BLANK_PATTERN = r"(?U)^\s*$"
+# A piece made only of white space (the Unicode White_Space characters) is
+# not a token.
+BLANK_PATTERN = r"^[\t\n\x{0B}\f\r\x{85}\p{Z}]*$"
 # A run of at least six ASCII word characters, bounded on each side by the
 # token edge or by a character that is not a Unicode letter, digit or '_'.
 LONG_WORD_PATTERN = r"(^|[^\p{L}\p{Nd}_])[A-Za-z0-9_]{6,}([^\p{L}\p{Nd}_]|$)"

@@ -6,21 +6,20 @@ them with the Spark results, so the field rules are written here a second time
 in another engine's regular-expression dialect.
 """
 
-# The cleaned access log as a CTE named ``logs`` (plus ``parsed``, the
-# uncleaned parse of every distinct non-NULL line).
-ACCESS_LOG_CTE = r"""
-WITH lines AS (
-    SELECT DISTINCT file_name, line_no, value FROM access_lines
-), extracted AS (
-    SELECT file_name, line_no, value,
+# CTE fragments that parse ``src(<keys>, value)`` into
+# ``parsed(<keys>, value, host, ts, method, endpoint, protocol, status, content_size)``
+# without dropping or filling anything (NULL lines are left out).
+PARSE_LINES_FRAGMENT = r"""
+extracted AS (
+    SELECT {KEYS}, value,
         regexp_extract(value, '^([^ ]*) ', 1) AS host,
         regexp_extract(value, '^[^"]*"([^"]*)"', 1) AS req,
         regexp_extract(value, '^[^"]*"[^"]*" ([0-9]{3})', 1) AS status_txt,
         regexp_extract(value, '^[^"]*"[^"]*" [0-9]{3} ([0-9]+)', 1) AS size_txt,
         regexp_extract(value, '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}\]', 1) AS t
-    FROM lines WHERE value IS NOT NULL
+    FROM src WHERE value IS NOT NULL
 ), parsed AS (
-    SELECT file_name, line_no, value, host,
+    SELECT {KEYS}, value, host,
         CASE WHEN t <> ''
               AND substr(t, 4, 3) IN ('Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec')
               AND TRY_CAST(substr(t, 13, 2) AS INT) <= 23
@@ -33,7 +32,21 @@ WITH lines AS (
         TRY_CAST(NULLIF(status_txt, '') AS INTEGER) AS status,
         TRY_CAST(NULLIF(size_txt, '') AS BIGINT) AS content_size
     FROM extracted
-), logs AS (
+)
+"""
+
+
+def parse_lines_fragment(keys: str) -> str:
+    """:data:`PARSE_LINES_FRAGMENT` for the given comma-separated key columns."""
+    return PARSE_LINES_FRAGMENT.replace("{KEYS}", keys)
+
+
+# The cleaned access log as a CTE named ``logs`` (plus ``parsed``, the
+# uncleaned parse of every distinct non-NULL line).
+ACCESS_LOG_CTE = (
+    "WITH src AS (SELECT DISTINCT file_name, line_no, value FROM access_lines),"
+    + parse_lines_fragment("file_name, line_no")
+    + """, logs AS (
     SELECT file_name, line_no, host, ts, method, endpoint, protocol, status,
         coalesce(content_size, 0)::BIGINT AS content_size,
         CAST(ts AS DATE) AS date,
@@ -42,7 +55,7 @@ WITH lines AS (
         dayname(ts) AS day_of_week
     FROM parsed WHERE status IS NOT NULL
 )
-"""
+""")
 
 ACCESS_LOG_INGEST_SQL = ACCESS_LOG_CTE + "SELECT * FROM logs"
 

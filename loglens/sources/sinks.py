@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Text that stands for NULL in CSV exports (the usual convention of text dumps).
+NULL_MARKER = "\\N"
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: Sequence[str] | None = None) -> str:
@@ -31,12 +34,16 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
     """Distributed CSV export, one file per partition.
 
     Fields are quoted when needed and embedded line breaks survive, so the
-    folder reads back with :func:`read_csv` and the same schema.
+    folder reads back with :func:`read_csv` and the same schema.  NULL is
+    written as ``\\N`` so that an empty text field stays distinct from a
+    missing one.
     """
     (df.write.mode(mode)
        .option("header", header)
        .option("escape", '"')
-       .option("quoteAll", False)
+       .option("nullValue", NULL_MARKER)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
        .option("dateFormat", "yyyy-MM-dd")
        .csv(path))
@@ -48,7 +55,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
     return (spark.read.schema(schema)
             .option("header", header)
             .option("escape", '"')
+            .option("nullValue", NULL_MARKER)
             .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .option("dateFormat", "yyyy-MM-dd")
             .option("mode", "FAILFAST")
@@ -64,5 +74,6 @@ def write_report_csv(df: DataFrame, path: str, order_by: Sequence[Column | str],
     """
     (df.coalesce(1).sortWithinPartitions(*order_by)
        .write.mode(mode).option("header", header).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return path
