@@ -25,10 +25,11 @@ def ranked_top(counts: DataFrame, key: str, k: int, count_col: str = "count",
                ascending: bool = False) -> DataFrame:
     """The first ``k`` rows by count (descending unless ``ascending``), ties by key.
 
-    Adds ``rank`` 1..k.  The window runs on at most ``k`` rows, after the limit.
+    Adds ``rank`` 1..k.  A NULL key sorts after every other key of equal
+    count.  The window runs on at most ``k`` rows, after the limit.
     """
     cnt = F.col(count_col).asc() if ascending else F.col(count_col).desc()
-    order = [cnt, F.col(key).asc()]
+    order = [cnt, F.col(key).asc_nulls_last()]
     top = counts.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(rank.alias("rank"), key, count_col)
