@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.fields import digits_to_int, month_number, weekday_name
+from loglens.functions.fields import (
+    digits_to_int,
+    month_number,
+    size_text,
+    status_text,
+    weekday_name,
+)
 
 SERVER_LOG_STRING_COLUMNS = [
     "ip_address", "year", "month", "day", "hour", "minute", "method", "endpoint",
@@ -144,29 +150,38 @@ SERVER_METHOD_PATTERN = r'"([A-Za-z0-9_]+)'
 SERVER_ENDPOINT_PATTERN = r'"(?:[A-Z]+ )?([^ ]+)'
 SERVER_VERSION_PATTERN = r"HTTP/([0-9]+\.[0-9]+)"
 SERVER_STATUS_PATTERN = r"\s([0-9]{3})\s"
-SERVER_SIZE_PATTERN = r"\s([0-9]+)$"
+SERVER_SIZE_PATTERN = r"\s([0-9]+)\z"
 
 
 def parse_server_log(lines: DataFrame, value_col: str = "value", compat: bool = False) -> DataFrame:
     """Raw server-log lines to the eleven string columns; never drops a row.
 
     Each field is searched for on its own and a miss gives ''.  With
-    ``compat=True`` hour and minute are taken from the date text only (so
-    they are always '') and the endpoint keeps a closing quote when the
-    request has no protocol, as earlier consumers stored them; by default
-    hour and minute are read from the time and the quote is left out.
+    ``compat=True`` the fields follow the rules earlier consumers stored
+    rows with: hour and minute come from the date text only (so they are
+    always ''), the endpoint keeps a closing quote when the request has no
+    protocol, the status is the first three-digit number between blanks and
+    the size must end the line.  By default hour and minute are read from
+    the time, the quote is left out, and status and size are read right
+    after the request, so a referrer and agent do not hide the size.
     """
     v = F.col(value_col)
+    keep = [c for c in lines.columns if c != value_col]
     date_text = F.regexp_extract(v, SERVER_DATE_TEXT_PATTERN, 1)
     endpoint = F.regexp_extract(v, SERVER_ENDPOINT_PATTERN, 1)
     if compat:
         hour = F.regexp_extract(date_text, r"([0-9]{2}):[0-9]{2}:[0-9]{2}", 1)
         minute = F.regexp_extract(date_text, r"[0-9]{2}:([0-9]{2}):[0-9]{2}", 1)
+        status = F.regexp_extract(v, SERVER_STATUS_PATTERN, 1)
+        size = F.regexp_extract(v, SERVER_SIZE_PATTERN, 1)
     else:
         hour = F.regexp_extract(v, SERVER_TIME_PATTERN, 1)
         minute = F.regexp_extract(v, SERVER_TIME_PATTERN, 2)
-        endpoint = F.regexp_replace(endpoint, '"$', "")
+        endpoint = F.regexp_replace(endpoint, r'"\z', "")
+        status = status_text(v)
+        size = size_text(v)
     return lines.select(
+        *keep,
         F.regexp_extract(v, SERVER_IP_PATTERN, 1).alias("ip_address"),
         F.regexp_extract(date_text, SERVER_YEAR_PATTERN, 1).alias("year"),
         F.regexp_extract(date_text, SERVER_MONTH_PATTERN, 1).alias("month"),
@@ -176,6 +191,6 @@ def parse_server_log(lines: DataFrame, value_col: str = "value", compat: bool =
         F.regexp_extract(v, SERVER_METHOD_PATTERN, 1).alias("method"),
         endpoint.alias("endpoint"),
         F.regexp_extract(v, SERVER_VERSION_PATTERN, 1).alias("http_version"),
-        F.regexp_extract(v, SERVER_STATUS_PATTERN, 1).alias("response_code"),
-        F.regexp_extract(v, SERVER_SIZE_PATTERN, 1).alias("bytes"),
+        status.alias("response_code"),
+        size.alias("bytes"),
     )

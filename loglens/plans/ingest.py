@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import messages as msg
 from loglens.session import scratch_path
+from loglens.operators.server_log import parse_server_log
 from loglens.sources.archives import read_zip_lines as zip_lines
+from loglens.sources.archives import unreadable_archives as damaged_archives
+from loglens.sources.json_records import invalid_json_records
 from loglens.sources.json_records import parse_json_records as parse_records
 from loglens.sources.json_records import split_json_records
 from loglens.sources.lines import read_table
@@ -45,6 +48,11 @@ def read_zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_lines(read_table(spark, data_dir, "log_archives"))
 
 
+def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives (or members) that cannot be read, reported by path instead of failing."""
+    return damaged_archives(read_table(spark, data_dir, "log_archives"))
+
+
 def archive_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack zipped logs and publish their lines as unkeyed 1,000-line messages."""
     packed = msg.pack_member_lines(read_zip_lines(spark, data_dir))
@@ -60,6 +68,13 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.decode_messages(read_table(spark, data_dir, "log_messages"))
 
 
+def parse_server_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic lines parsed into the eleven server-log strings a consumer stores."""
+    lines = msg.decode_messages(read_table(spark, data_dir, "log_messages"))
+    return parse_server_log(lines.select("partition", "offset", "line_index",
+                                         lines["line"].alias("value")))
+
+
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_folder_stream(spark, data_dir, glob="log_messages.parquet")
 
@@ -90,6 +105,11 @@ def parse_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_records(read_table(spark, data_dir, "json_records"))
 
 
+def quarantined_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON records set aside because they are not valid JSON objects."""
+    return invalid_json_records(read_table(spark, data_dir, "json_records"))
+
+
 def _json_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     good, bad = split_json_records(records)
     return consumer.with_calendar(good).select(*PARSED_JSON_STREAM_COLUMNS), bad

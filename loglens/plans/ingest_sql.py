@@ -94,3 +94,29 @@ SELECT batch_time, host, ts, method, endpoint, protocol, status, content_size,
     second(ts)::INTEGER AS second, dayname(ts) AS day_of_week
 FROM records
 """
+
+QUARANTINED_JSON_RECORDS_SQL = """
+SELECT batch_time, value FROM json_records
+WHERE NOT coalesce(CASE WHEN json_valid(value) THEN json_type(value::JSON) = 'OBJECT' ELSE false END, false)
+"""
+
+PARSE_SERVER_LINES_SQL = MESSAGE_LINES_CTE + r"""
+, f AS (
+    SELECT "partition", "offset", line_index, line,
+        regexp_extract(line, '\[([^:]*)', 1) AS date_text
+    FROM lines
+)
+SELECT "partition", "offset", line_index,
+    regexp_extract(line, '^([0-9.]+)', 1) AS ip_address,
+    regexp_extract(date_text, '([0-9]{4})', 1) AS year,
+    regexp_extract(date_text, '([A-Za-z0-9_]{3})', 1) AS month,
+    regexp_extract(date_text, '([0-9]{2})', 1) AS day,
+    regexp_extract(line, '\[[^:]*:([0-9]{2}):([0-9]{2}):[0-9]{2}', 1) AS hour,
+    regexp_extract(line, '\[[^:]*:([0-9]{2}):([0-9]{2}):[0-9]{2}', 2) AS minute,
+    regexp_extract(line, '"([A-Za-z0-9_]+)', 1) AS method,
+    regexp_replace(regexp_extract(line, '"(?:[A-Z]+ )?([^ ]+)', 1), '"$', '') AS endpoint,
+    regexp_extract(line, 'HTTP/([0-9]+\.[0-9]+)', 1) AS http_version,
+    regexp_extract(line, '^[^"]*"[^"]*" ([0-9]{3})', 1) AS response_code,
+    regexp_extract(line, '^[^"]*"[^"]*" [0-9]{3} ([0-9]+)', 1) AS bytes
+FROM f
+"""

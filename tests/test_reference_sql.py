@@ -64,6 +64,8 @@ CASES = [
     (ingest.message_stream_to_parquet, ingest_sql.MESSAGE_STREAM_TO_PARQUET_SQL),
     (ingest.parse_json_records, ingest_sql.PARSE_JSON_RECORDS_SQL),
     (ingest.json_stream_to_sinks, ingest_sql.JSON_STREAM_TO_SINKS_SQL),
+    (ingest.quarantined_json_records, ingest_sql.QUARANTINED_JSON_RECORDS_SQL),
+    (ingest.parse_server_lines, ingest_sql.PARSE_SERVER_LINES_SQL),
     (words.tokenize_words, words_sql.TOKENIZE_WORDS_SQL),
     (words.word_counts, words_sql.WORD_COUNTS_SQL),
     (words.content_word_counts, words_sql.CONTENT_WORD_COUNTS_SQL),

@@ -53,6 +53,6 @@ def test_parse_server_log_both_modes(spark):
     assert (strict[0].hour, strict[0].minute) == ("14", "09")
     assert (compat[0].hour, compat[0].minute) == ("", "")
     assert strict[0].http_version == "1.1" and strict[0].response_code == "200"
-    assert strict[0].bytes == ""
+    assert strict[0].bytes == "5120" and compat[0].bytes == ""
     assert strict[1].endpoint == "/p" and compat[1].endpoint == '/p"'
     assert strict[1].response_code == "404"
