@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -84,12 +84,11 @@ def index_categories(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> D
     return dense_rank_within(freqs, ["column_name"], order, "index")
 
 
-def _attach_index(rows: DataFrame, index: DataFrame, col: str, out: str) -> DataFrame:
+def _attach_index(rows: DataFrame, index: DataFrame, col: str, out: str, size: int) -> DataFrame:
     table = index.where(F.col("column_name") == col).select(
         F.col("value").alias("_value"), F.col("index").cast("double").alias(out)
     )
-    small = table.limit(BROADCAST_INDEX_LIMIT + 1).count() <= BROADCAST_INDEX_LIMIT
-    table = F.broadcast(table) if small else table
+    table = F.broadcast(table) if size <= BROADCAST_INDEX_LIMIT else table
     joined = rows.join(table, rows[col].cast("string").eqNullSafe(table["_value"]), "left")
     return joined.drop("_value")
 
@@ -104,22 +103,30 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols):
 
     def _fit(self, dataset: DataFrame) -> "FrequencyIndexerModel":
         index = index_categories(dataset, self.getInputCols())
-        model = FrequencyIndexerModel(index)
+        sizes = {r["column_name"]: r["count"] for r in index.groupBy("column_name").count().collect()}
+        model = FrequencyIndexerModel(index, sizes)
         model._set(inputCols=self.getInputCols(), outputCols=self.getOutputCols())
         return model
 
 
 class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols):
-    """Fitted :class:`FrequencyIndexer`: the index table, joined to rows on transform."""
+    """Fitted :class:`FrequencyIndexer`: the index table, joined to rows on transform.
 
-    def __init__(self, index: DataFrame | None = None):
+    ``sizes`` holds the number of indexed values per column (one small
+    aggregate at fit time); a column's index is broadcast only when its size
+    is within :data:`BROADCAST_INDEX_LIMIT`, and joined with a shuffle otherwise.
+    """
+
+    def __init__(self, index: DataFrame | None = None, sizes: dict[str, int] | None = None):
         super().__init__()
         self.index = index
+        self.sizes = sizes or {}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = dataset
         for col, name in zip(self.getInputCols(), self.getOutputCols()):
-            out = _attach_index(out, self.index, col, name)
+            size = self.sizes.get(col, BROADCAST_INDEX_LIMIT + 1)
+            out = _attach_index(out, self.index, col, name, size)
         return out
 
 
@@ -248,9 +255,17 @@ def cluster_pipeline(k: int = 4, components: int = 2, seed: int = 42) -> Pipelin
 
 def cluster_requests(requests: DataFrame, k: int = 4, components: int = 2,
                      seed: int = 42) -> tuple[PipelineModel, DataFrame]:
-    """Fit the pipeline on all requests and label each one with its cluster."""
-    numeric = _with_numeric(requests)
-    model = cluster_pipeline(k, components, seed).fit(numeric)
+    """Fit the pipeline on all requests and label each one with its cluster.
+
+    The five request columns are persisted while the stages are fitted (the
+    indexer, scaler, PCA and k-means each read them), then released; the
+    labelled result is computed when the caller runs it.
+    """
+    numeric = _with_numeric(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = cluster_pipeline(k, components, seed).fit(numeric)
+    finally:
+        numeric.unpersist()
     arr = vector_to_array("pca")
     labelled = model.transform(numeric).select(
         *REQUEST_COLUMNS, *[arr[i].alias(f"pc{i + 1}") for i in range(components)],

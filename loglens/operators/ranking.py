@@ -24,24 +24,39 @@ def positions_by_number(df: DataFrame, group_cols: Sequence[str], order_col: str
     """1-based position of each row within its group, ordered by a unique integer column.
 
     The group is cut into blocks of consecutive ``order_col`` values
-    (``order_col div block``), so no window partition holds more than
-    ``block`` rows (``order_col`` is unique within a group).  The table of
-    blocks has one row per (group, block); its offsets are joined back on
-    those keys.
+    (``order_col div block``), and one aggregation gives each block's row
+    count and lowest and highest value; a window over that small table turns
+    counts into offsets.  In a block without gaps the position is the
+    offset plus the distance from the block's lowest value, so no shuffle of
+    the rows is needed beyond the join with the block table.  Only blocks
+    with gaps are numbered by a window, and such a window partition never
+    holds more than ``block`` rows.  ``order_col`` must be unique within a
+    group.
     """
     groups = list(group_cols)
-    blk = F.floor(F.col(order_col) / F.lit(block)).alias("_blk")
-    with_block = df.select("*", blk)
-    counts = with_block.groupBy(*groups, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*groups).orderBy("_blk")
-    offsets = counts.select(
-        *groups, "_blk", (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset")
-    )
-    inside = Window.partitionBy(*groups, "_blk").orderBy(order_col)
-    local = with_block.select("*", F.row_number().over(inside).alias("_local"))
-    return local.join(offsets, [*groups, "_blk"]).select(
-        *df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(pos_col)
+    # Keys are made non-nullable so that the block table and the rows keep
+    # identical plans and Spark reuses one shuffle of ``df`` for both.
+    keys = [F.coalesce(F.col(g), F.lit("")).alias(f"_g{i}") for i, g in enumerate(groups)]
+    gkeys = [f"_g{i}" for i in range(len(groups))]
+    blk = F.coalesce(F.floor(F.col(order_col) / F.lit(block)), F.lit(0)).alias("_blk")
+    with_block = df.select("*", *keys, blk)
+    blocks = with_block.groupBy(*gkeys, "_blk").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    earlier = Window.partitionBy(*gkeys).orderBy("_blk")
+    offsets = blocks.select(
+        *gkeys, "_blk", "_lo",
+        (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"),
+        (F.col("_hi") - F.col("_lo") + 1 == F.col("_n")).alias("_dense"),
     )
+    rows = with_block.join(offsets, [*gkeys, "_blk"])
+    dense = rows.where(F.col("_dense")).select(
+        *df.columns,
+        (F.col("_offset") + F.col(order_col) - F.col("_lo") + 1).cast("bigint").alias(pos_col))
+    inside = Window.partitionBy(*gkeys, "_blk").orderBy(order_col)
+    gappy = rows.where(~F.col("_dense")).select(
+        *df.columns,
+        (F.col("_offset") + F.row_number().over(inside)).cast("bigint").alias(pos_col))
+    return dense.unionByName(gappy)
 
 
 def dense_rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
