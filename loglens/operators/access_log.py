@@ -4,13 +4,16 @@ The raw line table has ``file_name``, ``line_no`` and ``value``.  Rows that are
 equal in ``(file_name, line_no)`` are copies of one line (stretches of files
 read twice), so every operator counts such a line once.
 
-De-duplication is a hash aggregate over the raw row (key and text).  Filters
-on parsed fields are deterministic functions of the text, so Catalyst pushes
-them below that aggregate and only matching lines reach the shuffle.
+De-duplication is a hash aggregate keyed on the line and the fields a report
+uses (or on the raw row for line listings), so only those fields travel
+through the shuffle.  Filters on parsed fields are deterministic functions of
+the text, so Catalyst pushes them below the aggregate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,18 +78,32 @@ def add_calendar(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.select("*", *fields.calendar_columns(ts))
 
 
-def access_log(lines: DataFrame) -> DataFrame:
+CALENDAR_COLUMNS = ["date", "year", "month", "day", "hour", "minute", "second", "day_of_week"]
+
+
+def access_log(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Cleaned, typed access log: the table every access report reads.
 
     Lines without a status are dropped, a missing size becomes 0, and calendar
     columns come from the timestamp.  One row per distinct line.
+
+    ``columns`` names the columns a report needs (all by default).  Lines are
+    parsed first and de-duplicated on the key plus only the parsed fields
+    those columns derive from, so the de-duplication shuffle carries a few
+    small fields instead of the whole line; copies of a line parse alike, so
+    the rows are the same either way.
     """
-    parsed = parse_access_log(distinct_lines(lines)).where(F.col("status").isNotNull())
-    cleaned = parsed.select(
-        *LINE_KEY, "host", "ts", "method", "endpoint", "protocol", "status",
-        F.coalesce("content_size", F.lit(0).cast("bigint")).alias("content_size"),
-    )
-    return add_calendar(cleaned).select(*ACCESS_LOG_COLUMNS)
+    wanted = list(columns) if columns is not None else ACCESS_LOG_COLUMNS[2:]
+    fields_needed = [f for f in PARSED_FIELDS
+                     if f in wanted or (f == "ts" and any(c in CALENDAR_COLUMNS for c in wanted))]
+    parsed = parse_access_log(lines.select(*LINE_KEY, "value")).where(F.col("status").isNotNull())
+    distinct = parsed.select(*LINE_KEY, *fields_needed).distinct()
+    if "content_size" in fields_needed:
+        distinct = distinct.withColumn(
+            "content_size", F.coalesce("content_size", F.lit(0).cast("bigint")))
+    if "ts" in fields_needed:
+        distinct = add_calendar(distinct)
+    return distinct.select(*[c for c in ACCESS_LOG_COLUMNS if c in LINE_KEY or c in wanted])
 
 
 def lines_missing_status(lines: DataFrame) -> DataFrame:

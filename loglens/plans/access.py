@@ -51,9 +51,9 @@ def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_lines")
 
 
-def logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned access log of the folder's raw lines."""
-    return al.access_log(access_lines(spark, data_dir))
+def logs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The cleaned access log of the folder's raw lines (only ``columns``, if given)."""
+    return al.access_log(access_lines(spark, data_dir), columns or None)
 
 
 # Batch jobs -------------------------------------------------------------------
@@ -88,7 +88,7 @@ def export_logs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_endpoint_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most requested endpoint of each weekday, from raw lines."""
-    return rp.top_endpoint_per_weekday(logs(spark, data_dir))
+    return rp.top_endpoint_per_weekday(logs(spark, data_dir, "day_of_week", "endpoint"))
 
 
 # Line quality -------------------------------------------------------------------
@@ -114,104 +114,106 @@ def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.size_stats(logs(spark, data_dir))
+    return rp.size_stats(logs(spark, data_dir, "content_size"))
 
 
 def describe_content_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.describe_column(logs(spark, data_dir), "content_size")
+    return rp.describe_column(logs(spark, data_dir, "content_size"), "content_size")
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.status_counts(logs(spark, data_dir))
+    return rp.status_counts(logs(spark, data_dir, "status"))
 
 
 def status_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.status_log_counts(logs(spark, data_dir))
+    return rp.status_log_counts(logs(spark, data_dir, "status"))
 
 
 def distinct_status_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.distinct_status_count(logs(spark, data_dir))
+    return rp.distinct_status_count(logs(spark, data_dir, "status"))
 
 
 def unique_host_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.unique_host_count(logs(spark, data_dir))
+    return rp.unique_host_count(logs(spark, data_dir, "host"))
 
 
 def host_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.host_days(logs(spark, data_dir))
+    return rp.host_days(logs(spark, data_dir, "date", "host"))
 
 
 def daily_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.daily_unique_hosts(logs(spark, data_dir))
+    return rp.daily_unique_hosts(logs(spark, data_dir, "date", "host"))
 
 
 def approx_daily_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.approx_daily_unique_hosts(logs(spark, data_dir))
+    return rp.approx_daily_unique_hosts(logs(spark, data_dir, "date", "host"))
 
 
 def daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.daily_requests(logs(spark, data_dir))
+    return rp.daily_requests(logs(spark, data_dir, "date"))
 
 
 def daily_requests_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.daily_requests_per_host(logs(spark, data_dir))
+    return rp.daily_requests_per_host(logs(spark, data_dir, "date", "host"))
 
 
 def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.daily_traffic_summary(logs(spark, data_dir))
+    return rp.daily_traffic_summary(
+        logs(spark, data_dir, "date", "host", "status", "content_size"))
 
 
 def not_found_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.status_total(logs(spark, data_dir), 404, "not_found")
+    return rp.status_total(logs(spark, data_dir, "status"), 404, "not_found")
 
 
 def not_found_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.status_by(logs(spark, data_dir), 404, "date")
+    return rp.status_by(logs(spark, data_dir, "status", "date"), 404, "date")
 
 
 def not_found_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.status_by(logs(spark, data_dir), 404, "hour")
+    return rp.status_by(logs(spark, data_dir, "status", "hour"), 404, "hour")
 
 
 def not_found_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.status_by(logs(spark, data_dir), 404, "day_of_week")
+    return rp.status_by(logs(spark, data_dir, "status", "day_of_week"), 404, "day_of_week")
 
 
 def weekday_endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.weekday_endpoint_counts(logs(spark, data_dir))
+    return rp.weekday_endpoint_counts(logs(spark, data_dir, "day_of_week", "endpoint"))
 
 
 def top_endpoint_ties_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.top_endpoint_ties_per_weekday(logs(spark, data_dir))
+    return rp.top_endpoint_ties_per_weekday(logs(spark, data_dir, "day_of_week", "endpoint"))
 
 
 def top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.top_values(logs(spark, data_dir), "host", 10)
+    return rp.top_values(logs(spark, data_dir, "host"), "host", 10)
 
 
 def top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.top_values(logs(spark, data_dir), "endpoint", 20)
+    return rp.top_values(logs(spark, data_dir, "endpoint"), "endpoint", 20)
 
 
 def top_error_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoints with the most non-200 responses (redirects count as errors)."""
-    return rp.top_values(rp.filter_status(logs(spark, data_dir), 200, negate=True), "endpoint", 10)
+    errors = rp.filter_status(logs(spark, data_dir, "status", "endpoint"), 200, negate=True)
+    return rp.top_values(errors, "endpoint", 10)
 
 
 def top_not_found_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.top_values(rp.filter_status(logs(spark, data_dir), 404), "endpoint", 20)
+    return rp.top_values(rp.filter_status(logs(spark, data_dir, "status", "endpoint"), 404), "endpoint", 20)
 
 
 def top_not_found_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.top_values(rp.filter_status(logs(spark, data_dir), 404), "host", 20)
+    return rp.top_values(rp.filter_status(logs(spark, data_dir, "status", "host"), 404), "host", 20)
 
 
 def peak_not_found_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.peak_days(logs(spark, data_dir), 404, "date", 3)
+    return rp.peak_days(logs(spark, data_dir, "status", "date"), 404, "date", 3)
 
 
 def quietest_not_found_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.quietest_years(logs(spark, data_dir), 404, 10)
+    return rp.quietest_years(logs(spark, data_dir, "status", "year"), 404, 10)
 
 
 def log_preview(spark: SparkSession, data_dir: str) -> DataFrame:
