@@ -1,0 +1,21 @@
+"""Input parallelism for CPU-heavy row work.
+
+A scan yields one task per file split, and a small table stored as a single
+Parquet row group (or one gzip file) yields a single task.  Parsing such an
+input is then single-threaded however many cores the cluster has.  A
+round-robin repartition spreads it first; large inputs already arrive in at
+least as many partitions as there are cores and are left untouched, so no
+extra shuffle is added at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` round-robined over the cluster's cores when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

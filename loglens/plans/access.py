@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from loglens.operators import access_log as al
 from loglens.operators import reports as rp
+from loglens.operators.partitioning import spread
 from loglens.session import scratch_path
 from loglens.sources.lines import read_lines, read_table
 from loglens.sources.sinks import read_csv, write_csv, write_parquet
@@ -48,7 +49,7 @@ ACCESS_LOG_SCHEMA = StructType([
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines")
+    return spread(read_table(spark, data_dir, "access_lines"))
 
 
 def logs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import messages as msg
 from loglens.session import scratch_path
+from loglens.operators.partitioning import spread
 from loglens.operators.server_log import parse_server_log
 from loglens.sources.archives import read_zip_lines as zip_lines
 from loglens.sources.archives import unreadable_archives as damaged_archives
@@ -35,7 +36,7 @@ PARSED_JSON_STREAM_COLUMNS = [
 
 def log_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each log file's lines into keyed 1,000-line messages and publish them."""
-    packed = msg.pack_file_lines(read_table(spark, data_dir, "access_lines"))
+    packed = msg.pack_file_lines(spread(read_table(spark, data_dir, "access_lines")))
     topic = scratch_path(spark, "topic-file-lines")
     publish_to_folder(ordered_messages(packed, ["file_name"], "first_line"), topic, LOG_TOPIC)
     stored = spark.read.parquet(topic)
@@ -45,12 +46,12 @@ def log_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the ``.log`` members of the folder's zipped log archives."""
-    return zip_lines(read_table(spark, data_dir, "log_archives"))
+    return zip_lines(spread(read_table(spark, data_dir, "log_archives")))
 
 
 def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives (or members) that cannot be read, reported by path instead of failing."""
-    return damaged_archives(read_table(spark, data_dir, "log_archives"))
+    return damaged_archives(spread(read_table(spark, data_dir, "log_archives")))
 
 
 def archive_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +66,12 @@ def archive_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.decode_messages(read_table(spark, data_dir, "log_messages"))
+    return msg.decode_messages(spread(read_table(spark, data_dir, "log_messages")))
 
 
 def parse_server_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic lines parsed into the eleven server-log strings a consumer stores."""
-    lines = msg.decode_messages(read_table(spark, data_dir, "log_messages"))
+    lines = msg.decode_messages(spread(read_table(spark, data_dir, "log_messages")))
     return parse_server_log(lines.select("partition", "offset", "line_index",
                                          lines["line"].alias("value")))
 
@@ -102,12 +103,12 @@ def stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_records(read_table(spark, data_dir, "json_records"))
+    return parse_records(spread(read_table(spark, data_dir, "json_records")))
 
 
 def quarantined_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON records set aside because they are not valid JSON objects."""
-    return invalid_json_records(read_table(spark, data_dir, "json_records"))
+    return invalid_json_records(spread(read_table(spark, data_dir, "json_records")))
 
 
 def _json_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:

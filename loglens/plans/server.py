@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import reports as rp
+from loglens.operators.partitioning import spread
 from loglens.operators import server_log as sl
 from loglens.session import scratch_path
 from loglens.sources.lines import read_parquet, read_table
@@ -16,7 +17,7 @@ from loglens.sources.sinks import copy_dataset, write_parquet
 
 
 def server_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "server_records")
+    return spread(read_table(spark, data_dir, "server_records"))
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:

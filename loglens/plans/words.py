@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.operators import words as wd
+from loglens.operators.partitioning import spread
 from loglens.session import scratch_path
 from loglens.sources.lines import read_table
 from loglens.sources.sinks import write_report_csv
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_lines")
+    return spread(read_table(spark, data_dir, "corpus_lines"))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
