@@ -21,7 +21,14 @@ from loglens.sources.json_records import parse_json_records as parse_records
 from loglens.sources.json_records import split_json_records
 from loglens.sources.lines import read_table
 from loglens.streaming import consumer
-from loglens.streaming.topics import ordered_messages, publish_to_folder, read_topic_folder_stream
+from loglens.sources.lines import read_lines
+from loglens.streaming.topics import (
+    ordered_messages,
+    publish_messages,
+    publish_to_folder,
+    read_message_stream,
+    read_topic_folder_stream,
+)
 
 LOG_TOPIC = "weblog_lines"
 
@@ -44,6 +51,18 @@ def log_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
                          stored["key"].cast("string").alias("key"), "value")
 
 
+def publish_log_files(spark: SparkSession, paths: str | list[str], servers: str, topic: str,
+                      topic_partitions: int | None = None) -> None:
+    """Producer job: read log files, pack their lines and publish them to a Kafka topic.
+
+    Each file's messages go to one topic partition in line order, keyed by
+    the line number of their last line; no end marker is sent.
+    """
+    packed = msg.pack_file_lines(read_lines(spark, paths))
+    publish_messages(ordered_messages(packed, ["file_name"], "first_line", topic_partitions),
+                     servers, topic)
+
+
 def read_zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the ``.log`` members of the folder's zipped log archives."""
     return zip_lines(spread(read_table(spark, data_dir, "log_archives")))
@@ -87,6 +106,19 @@ def consume_messages_to_parquet(messages: DataFrame, path: str, checkpoint: str,
     consumer.run_bounded(writer, seconds)
 
 
+def consume_topic_to_parquet(spark: SparkSession, servers: str, topic: str, path: str,
+                            checkpoint: str, offsets: str = "earliest",
+                            seconds: float | None = None, **options: str) -> None:
+    """Consumer job: parse a Kafka topic's log lines into a Parquet folder.
+
+    Starts from the ``earliest`` or ``latest`` offset on the first run and
+    from the checkpoint afterwards; runs until caught up, or for ``seconds``.
+    Extra Kafka source options (such as ``minPartitions``) pass through.
+    """
+    messages = read_message_stream(spark, servers, topic, offsets, **options)
+    consume_messages_to_parquet(messages, path, checkpoint, seconds)
+
+
 def message_stream_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from the earliest offset into Parquet until caught up."""
     path = scratch_path(spark, "parsed-messages")
