@@ -141,32 +141,45 @@ def lines_missing_size(lines: DataFrame) -> DataFrame:
 
 
 def rows_with_nulls(lines: DataFrame) -> DataFrame:
-    """Parsed, uncleaned rows whose status, size or time is missing."""
-    parsed = parse_access_log(distinct_lines(lines).where(F.col("value").isNotNull()))
+    """Parsed, uncleaned rows whose status, size or time is missing.
+
+    Lines are parsed first and only the key and the three checked fields
+    are de-duplicated, so the raw text never enters the shuffle.
+    """
+    parsed = parse_access_log(lines.where(F.col("value").isNotNull()).select(*LINE_KEY, "value"))
     missing = parsed.where(
         F.col("status").isNull() | F.col("content_size").isNull() | F.col("ts").isNull()
     )
-    return missing.select(*LINE_KEY, "status", "content_size", "ts")
+    return missing.select(*LINE_KEY, "status", "content_size", "ts").distinct()
 
 
 def access_log_quality(lines: DataFrame) -> DataFrame:
     """One-row profile of raw lines: totals, blanks, repeats and missing fields.
 
-    Copies are collapsed by one aggregation keyed on the line, which counts
-    them; a single global aggregate then sums the per-line flags.
+    Each row is reduced to its key and a few flags before the shuffle; copies
+    of a line carry the same flags, so one aggregation on key and flags
+    counts the copies, and a global aggregate sums the flags per line.
     """
-    per_line = lines.groupBy(*LINE_KEY, "value").agg(F.count(F.lit(1)).alias("copies"))
-    parsed = parse_access_log(per_line)
+    parsed = parse_access_log(lines.select(*LINE_KEY, "value"))
     has_status = F.col("status").isNotNull()
-    is_null = F.col("value").isNull()
-    return parsed.agg(
+    flags = parsed.select(
+        *LINE_KEY,
+        F.col("value").isNull().alias("is_null"),
+        has_status.alias("parsed"),
+        (has_status & F.col("content_size").isNull()).alias("no_size"),
+        (has_status & F.col("ts").isNull()).alias("null_ts"),
+        (has_status & (F.col("method") == "")).alias("blank_request"),
+        (has_status & (F.col("protocol") == "")).alias("blank_protocol"),
+    )
+    per_line = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.agg(
         F.count(F.lit(1)).alias("lines"),
         (F.coalesce(F.sum("copies"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        F.count_if(is_null).alias("null_lines"),
-        F.count_if(~is_null & ~has_status).alias("no_status_lines"),
-        F.count_if(has_status).alias("parsed_rows"),
-        F.count_if(has_status & F.col("content_size").isNull()).alias("no_size_rows"),
-        F.count_if(has_status & F.col("ts").isNull()).alias("null_ts_rows"),
-        F.count_if(has_status & (F.col("method") == "")).alias("blank_request_rows"),
-        F.count_if(has_status & (F.col("protocol") == "")).alias("blank_protocol_rows"),
+        F.count_if(F.col("is_null")).alias("null_lines"),
+        F.count_if(~F.col("is_null") & ~F.col("parsed")).alias("no_status_lines"),
+        F.count_if(F.col("parsed")).alias("parsed_rows"),
+        F.count_if(F.col("no_size")).alias("no_size_rows"),
+        F.count_if(F.col("null_ts")).alias("null_ts_rows"),
+        F.count_if(F.col("blank_request")).alias("blank_request_rows"),
+        F.count_if(F.col("blank_protocol")).alias("blank_protocol_rows"),
     )
