@@ -25,7 +25,12 @@ LOG_SUFFIX = ".log"
 
 
 def read_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Binary-file scan of zip archives (a folder, glob or list of paths)."""
+    """Binary-file scan of zip archives (a folder, glob or list of paths).
+
+    The scan packs files into partitions of at most
+    ``spark.sql.files.maxPartitionBytes`` (a larger archive gets a partition
+    of its own), which bounds the bytes one unpacking task holds.
+    """
     if isinstance(paths, str):
         paths = [paths]
     return spark.read.format("binaryFile").load(paths)

@@ -100,3 +100,18 @@ def test_crosstab_is_full_grid(spark):
     assert sum(r["count"] for r in grid) == 4
     assert cl.silhouette(cl.fixed_labels(df.where(F.col("status") == 200).where(F.col("method") == "GET"))
                          .withColumn("features", F.array(F.lit(1.0)))) is None
+
+
+def test_sweep_cost_is_sum_of_squared_distances(spark):
+    rnd = np.random.default_rng(3)
+    pts = rnd.uniform(0, 1, size=(120, 2))
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in pts], "pc1 double, pc2 double")
+    points = cl._points(df)
+    row = cl.kmeans_sweep(df, ks=[3]).collect()[0]
+    model = cl.kmeans(3).fit(points)
+    centres = np.array([list(c) for c in model.clusterCenters()])
+    d = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    assert abs(row.training_cost - d.min(1).sum()) < 1e-6
+    assign = d.argmin(1)
+    for j in range(3):
+        assert np.allclose(pts[assign == j].mean(0), centres[j], atol=1e-6)

@@ -107,3 +107,26 @@ def test_parse_json_records(spark):
     assert all(r.status is None for r in got[2:])
     bad = [r.value for r in json_records.invalid_json_records(df).collect()]
     assert sorted(bad) == sorted(['{"host": "h2", "status": 2', "[1, 2]"])
+
+
+def test_archive_files_to_messages_round_trip(spark, tmp_dir):
+    from loglens.operators import messages as msg
+    # Archive contents are made up for the test.
+    lines_a = [f"a line {i}" for i in range(1, 2502)]
+    with open(os.path.join(tmp_dir, "one.zip"), "wb") as fh:
+        fh.write(_zip({"logs/a.log": ("\n".join(lines_a) + "\n").encode(), "README.txt": b"x"}))
+    with open(os.path.join(tmp_dir, "two.zip"), "wb") as fh:
+        fh.write(_zip({"logs/b.log": b"b1\nb2"}, compression=zipfile.ZIP_STORED))
+    with open(os.path.join(tmp_dir, "bad.zip"), "wb") as fh:
+        fh.write(b"PK\x03\x04 not really a zip")
+    archived = archives.read_archives(spark, os.path.join(tmp_dir, "*.zip"))
+    packed = msg.pack_member_lines(archives.read_zip_lines(archived)).collect()
+    by_member = {}
+    for r in sorted(packed, key=lambda r: (r.member, r.first_line)):
+        by_member.setdefault(r.member, []).append(r)
+    assert [(r.first_line, r.line_count) for r in by_member["logs/a.log"]] == [(1, 1000), (1001, 1000), (2001, 501)]
+    text = b"".join(bytes(r.value) for r in by_member["logs/a.log"]).decode()
+    assert text == "".join(line + "\n" for line in lines_a)
+    assert [bytes(r.value) for r in by_member["logs/b.log"]] == [b"b1\nb2\n"]
+    bad = archives.unreadable_archives(archived).collect()
+    assert [os.path.basename(r.path) for r in bad] == ["bad.zip"]
