@@ -15,6 +15,7 @@ distinct hosts and endpoints grows with the log, so it must stay distributed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
@@ -172,7 +173,7 @@ def pca_variance(scaled: DataFrame, k: int = 5) -> DataFrame:
     for i, share in enumerate(shares, start=1):
         total += share
         rows.append((i, share, total))
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or scaled.sparkSession
     return spark.createDataFrame(
         rows, "component int, explained_variance double, cumulative_variance double")
 
@@ -222,26 +223,34 @@ def silhouette_score(scaled: DataFrame) -> DataFrame:
     """Mean silhouette of the fixed-rule grouping on the five scaled features."""
     labelled = fixed_labels(_scaled_vector(scaled))
     value = silhouette(labelled, "scaled")
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or scaled.sparkSession
     return spark.createDataFrame([(value,)], "silhouette double")
 
 
-def kmeans_sweep(projected: DataFrame, ks: Sequence[int] = range(2, 11), seed: int = 42) -> DataFrame:
+def _sweep_one(points: DataFrame, k: int, seed: int) -> tuple[int, float, float | None]:
+    model = kmeans(k, seed).fit(points)
+    predictions = model.transform(points)
+    cost = assignment_cost(predictions, model.clusterCenters(), ["pc1", "pc2"]).first()[0]
+    return int(k), float(cost), silhouette(predictions)
+
+
+def kmeans_sweep(projected: DataFrame, ks: Sequence[int] = range(2, 11), seed: int = 42,
+                 parallelism: int = 4) -> DataFrame:
     """Cost and silhouette of k-means for each k, to choose k.
 
-    The points are persisted once and reused by every fit.
+    The points are persisted once and reused by every fit.  The fits are
+    independent, so up to ``parallelism`` of them are submitted at once from
+    separate threads (Spark runs jobs of several threads side by side); the
+    results equal a one-by-one sweep.
     """
     points = _points(projected).select("pc1", "pc2", "features").persist()
     try:
-        rows = []
-        for k in ks:
-            model = kmeans(k, seed).fit(points)
-            predictions = model.transform(points)
-            cost = assignment_cost(predictions, model.clusterCenters(), ["pc1", "pc2"]).first()[0]
-            rows.append((int(k), float(cost), silhouette(predictions)))
+        points.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(lambda k: _sweep_one(points, k, seed), ks))
     finally:
         points.unpersist()
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or projected.sparkSession
     return spark.createDataFrame(rows, "k int, training_cost double, silhouette double")
 
 
