@@ -1 +1 @@
-"""sources"""
+"""Readers and writers: line files, Parquet, CSV, zip archives and JSON records."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming: topic transports and stream consumers."""
