@@ -25,3 +25,13 @@ def test_spread_only_widens_narrow_inputs(spark):
     wide = spark.range(100).repartition(cores * 2)
     assert spread(wide) is wide
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+
+
+def test_command_line_runner_writes_result(spark, tmp_dir):
+    import os
+
+    from helpers import data_dir
+    from loglens.__main__ import main
+    out = os.path.join(tmp_dir, "busiest")
+    main(["access.busiest_endpoint_per_weekday", data_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).columns == ["day_of_week", "endpoint", "invocations"]
