@@ -8,30 +8,40 @@ runs until caught up, and returns what was stored, read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import messages as msg
-from loglens.session import scratch_path
 from loglens.operators.partitioning import spread
 from loglens.operators.server_log import parse_server_log
+from loglens.session import scratch_path
 from loglens.sources.archives import read_zip_lines as zip_lines
 from loglens.sources.archives import unreadable_archives as damaged_archives
 from loglens.sources.json_records import invalid_json_records
 from loglens.sources.json_records import parse_json_records as parse_records
 from loglens.sources.json_records import split_json_records
-from loglens.sources.lines import read_table
+from loglens.sources.lines import read_lines, read_table, read_table_stream
 from loglens.streaming import consumer
-from loglens.sources.lines import read_lines
 from loglens.streaming.topics import (
+    MESSAGE_RECORD_SCHEMA,
     ordered_messages,
     publish_messages,
     publish_to_folder,
     read_message_stream,
-    read_topic_folder_stream,
 )
 
 LOG_TOPIC = "weblog_lines"
 
+PARSED_MESSAGES_SCHEMA = (
+    "partition int, offset bigint, line_index int, host string, ts timestamp_ntz, method string, "
+    "endpoint string, protocol string, status int, content_size bigint"
+)
+PARSED_JSON_STREAM_SCHEMA = (
+    "batch_time timestamp_ntz, host string, ts timestamp_ntz, method string, endpoint string, "
+    "protocol string, status int, content_size bigint, date date, year int, month int, day int, "
+    "hour int, minute int, second int, day_of_week string"
+)
+
 PARSED_JSON_STREAM_COLUMNS = [
     "batch_time", "host", "ts", "method", "endpoint", "protocol", "status", "content_size",
     "date", "year", "month", "day", "hour", "minute", "second", "day_of_week",
@@ -96,7 +106,7 @@ def parse_server_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_folder_stream(spark, data_dir, glob="log_messages.parquet")
+    return read_table_stream(spark, data_dir, "log_messages", MESSAGE_RECORD_SCHEMA)
 
 
 def consume_messages_to_parquet(messages: DataFrame, path: str, checkpoint: str,
@@ -123,7 +133,7 @@ def message_stream_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from the earliest offset into Parquet until caught up."""
     path = scratch_path(spark, "parsed-messages")
     consume_messages_to_parquet(_message_stream(spark, data_dir), path, path + "-checkpoint")
-    return spark.read.parquet(path).select(*consumer.PARSED_MESSAGE_COLUMNS)
+    return spark.read.schema(PARSED_MESSAGES_SCHEMA).parquet(path)
 
 
 def stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +164,16 @@ def json_stream_to_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     Runs until caught up; returns the local Parquet sink read back.
     """
     base = scratch_path(spark, "json-sinks")
-    records = (spark.readStream.schema("batch_time timestamp_ntz, value string")
-               .option("pathGlobFilter", "json_records.parquet").parquet(data_dir))
+    records = read_table_stream(spark, data_dir, "json_records",
+                                "batch_time timestamp_ntz, value string")
     writer = consumer.stream_to_sinks(
         records, f"{base}/parquet", f"{base}/copy", f"{base}/csv", f"{base}/checkpoint",
         quarantine_path=f"{base}/quarantine", split=_json_rows,
     )
     consumer.run_bounded(writer)
-    return consumer.drop_batch_id(spark.read.parquet(f"{base}/parquet")).select(
-        *PARSED_JSON_STREAM_COLUMNS)
+    try:
+        stored = spark.read.schema(PARSED_JSON_STREAM_SCHEMA).parquet(f"{base}/parquet")
+        return consumer.drop_batch_id(stored).select(*PARSED_JSON_STREAM_COLUMNS)
+    except AnalysisException:
+        # Every micro-batch was empty, so no sink folder was written.
+        return spark.createDataFrame([], PARSED_JSON_STREAM_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Stream the Parquet table ``name`` of ``data_dir``, oldest files first.
+
+    A table stored as a folder (the usual layout) is streamed from that
+    folder; a table stored as one local file is streamed from ``data_dir``
+    with a file-name filter, since a stream source needs a folder.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
+    local = path.removeprefix("file:")
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
+
+
 def read_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read one or many Parquet files or folders as one table."""
     if isinstance(paths, str):
