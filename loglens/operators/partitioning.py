@@ -3,9 +3,14 @@
 A scan yields one task per file split, and a small table stored as a single
 Parquet row group (or one gzip file) yields a single task.  Parsing such an
 input is then single-threaded however many cores the cluster has.  A
-round-robin repartition spreads it first; large inputs already arrive in at
-least as many partitions as there are cores and are left untouched, so no
-extra shuffle is added at scale.
+repartition spreads it first; large inputs already arrive in at least as many
+partitions as there are cores and are left untouched, so no extra shuffle is
+added at scale.
+
+Given key columns, rows are hash-partitioned on them: no sort is needed (a
+round-robin repartition sorts rows to stay repeatable), and a later
+aggregation grouped by those keys (plus others) reuses the partitioning
+instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -13,12 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` round-robined over the cluster's cores when it has fewer partitions."""
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` spread over the cluster's cores when it has fewer partitions.
+
+    With ``keys`` (which should be near-unique, such as a line's file and
+    number) the rows are hash-partitioned on them, otherwise round-robined.
+    """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the input as it is.
         return df
-    return df.repartition(cores) if partitions < cores else df
+    if partitions >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -49,7 +49,7 @@ ACCESS_LOG_SCHEMA = StructType([
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "access_lines"))
+    return spread(read_table(spark, data_dir, "access_lines"), "file_name", "line_no")
 
 
 def logs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

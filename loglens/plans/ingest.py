@@ -53,7 +53,7 @@ PARSED_JSON_STREAM_COLUMNS = [
 
 def log_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each log file's lines into keyed 1,000-line messages and publish them."""
-    packed = msg.pack_file_lines(spread(read_table(spark, data_dir, "access_lines")))
+    packed = msg.pack_file_lines(spread(read_table(spark, data_dir, "access_lines"), "file_name", "line_no"))
     topic = scratch_path(spark, "topic-file-lines")
     publish_to_folder(ordered_messages(packed, ["file_name"], "first_line"), topic, LOG_TOPIC)
     stored = spark.read.parquet(topic)
@@ -75,12 +75,12 @@ def publish_log_files(spark: SparkSession, paths: str | list[str], servers: str,
 
 def read_zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the ``.log`` members of the folder's zipped log archives."""
-    return zip_lines(spread(read_table(spark, data_dir, "log_archives")))
+    return zip_lines(spread(read_table(spark, data_dir, "log_archives"), "path"))
 
 
 def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives (or members) that cannot be read, reported by path instead of failing."""
-    return damaged_archives(spread(read_table(spark, data_dir, "log_archives")))
+    return damaged_archives(spread(read_table(spark, data_dir, "log_archives"), "path"))
 
 
 def archive_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +95,12 @@ def archive_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.decode_messages(spread(read_table(spark, data_dir, "log_messages")))
+    return msg.decode_messages(spread(read_table(spark, data_dir, "log_messages"), "partition", "offset"))
 
 
 def parse_server_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic lines parsed into the eleven server-log strings a consumer stores."""
-    lines = msg.decode_messages(spread(read_table(spark, data_dir, "log_messages")))
+    lines = msg.decode_messages(spread(read_table(spark, data_dir, "log_messages"), "partition", "offset"))
     return parse_server_log(lines.select("partition", "offset", "line_index",
                                          lines["line"].alias("value")))
 

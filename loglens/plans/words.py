@@ -18,7 +18,7 @@ from loglens.sources.sinks import write_report_csv
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "corpus_lines"))
+    return spread(read_table(spark, data_dir, "corpus_lines"), "file_name", "line_no")
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
