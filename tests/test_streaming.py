@@ -97,3 +97,26 @@ def test_kafka_options():
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "weblog_lines",
                     "startingOffsets": "earliest"}
     assert topics.kafka_options("b:1", "t")["topic"] == "t"
+
+
+def test_table_stream_reads_file_and_folder_layouts(spark, tmp_dir):
+    from loglens.sources.lines import read_table_stream
+    rows = [(dt.datetime(2026, 3, 5), "{}")]
+    schema = "batch_time timestamp_ntz, value string"
+    folder_dir = os.path.join(tmp_dir, "folder_layout")
+    spark.createDataFrame(rows * 3, schema).write.parquet(os.path.join(folder_dir, "json_records.parquet"))
+    file_dir = os.path.join(tmp_dir, "file_layout")
+    os.makedirs(file_dir)
+    part = [f for f in os.listdir(os.path.join(folder_dir, "json_records.parquet")) if f.endswith(".parquet")][0]
+    with open(os.path.join(folder_dir, "json_records.parquet", part), "rb") as src, \
+            open(os.path.join(file_dir, "json_records.parquet"), "wb") as dst:
+        dst.write(src.read())
+    with open(os.path.join(file_dir, "other.parquet"), "wb") as dst:
+        dst.write(b"not a table of this job")
+    for name, folder in (("folder_rows", folder_dir), ("file_rows", file_dir)):
+        stream = read_table_stream(spark, folder, "json_records", schema)
+        q = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        q.awaitTermination()
+    assert spark.table("folder_rows").count() == 3
+    assert spark.table("file_rows").count() == spark.read.parquet(
+        os.path.join(file_dir, "json_records.parquet")).count()
