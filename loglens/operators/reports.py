@@ -171,6 +171,21 @@ def daily_traffic_summary(logs: DataFrame, by: str = "date") -> DataFrame:
     )
 
 
+def hourly_status_mix(logs: DataFrame) -> DataFrame:
+    """Per hour of day: requests and the count of each status class (2xx .. 5xx).
+
+    Rows without an hour are left out; classes are status div 100.
+    """
+    cls = F.floor(F.col("status") / 100)
+    return non_null(logs, "hour").groupBy("hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(cls == 2).alias("success"),
+        F.count_if(cls == 3).alias("redirect"),
+        F.count_if(cls == 4).alias("client_error"),
+        F.count_if(cls == 5).alias("server_error"),
+    )
+
+
 # Weekday and endpoint -------------------------------------------------------------
 
 

@@ -163,6 +163,11 @@ def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         logs(spark, data_dir, "date", "host", "status", "content_size"))
 
 
+def hourly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per hour of day, split by status class."""
+    return rp.hourly_status_mix(logs(spark, data_dir, "hour", "status"))
+
+
 def not_found_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.status_total(logs(spark, data_dir, "status"), 404, "not_found")
 

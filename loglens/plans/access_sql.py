@@ -199,6 +199,15 @@ SELECT date, count(*)::BIGINT AS requests, count(DISTINCT host)::BIGINT AS uniqu
 FROM logs WHERE date IS NOT NULL GROUP BY date
 """
 
+HOURLY_STATUS_MIX_SQL = ACCESS_LOG_CTE + """
+SELECT hour, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE status // 100 = 2)::BIGINT AS success,
+       count(*) FILTER (WHERE status // 100 = 3)::BIGINT AS redirect,
+       count(*) FILTER (WHERE status // 100 = 4)::BIGINT AS client_error,
+       count(*) FILTER (WHERE status // 100 = 5)::BIGINT AS server_error
+FROM logs WHERE hour IS NOT NULL GROUP BY hour
+"""
+
 NOT_FOUND_TOTAL_SQL = ACCESS_LOG_CTE + """
 SELECT count(*) FILTER (WHERE status = 404)::BIGINT AS not_found FROM logs
 """

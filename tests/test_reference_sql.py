@@ -32,6 +32,7 @@ CASES = [
     (access.daily_requests, access_sql.DAILY_REQUESTS_SQL),
     (access.daily_requests_per_host, access_sql.DAILY_REQUESTS_PER_HOST_SQL),
     (access.daily_traffic_summary, access_sql.DAILY_TRAFFIC_SUMMARY_SQL),
+    (access.hourly_status_mix, access_sql.HOURLY_STATUS_MIX_SQL),
     (access.not_found_total, access_sql.NOT_FOUND_TOTAL_SQL),
     (access.not_found_by_day, access_sql.NOT_FOUND_BY_DAY_SQL),
     (access.not_found_by_hour, access_sql.NOT_FOUND_BY_HOUR_SQL),
