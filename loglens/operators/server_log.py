@@ -72,6 +72,30 @@ def prepare_server_log(records: DataFrame) -> DataFrame:
     return timed.select(*PREPARED_COLUMNS)
 
 
+def server_log_quality(records: DataFrame) -> DataFrame:
+    """One-row profile of stored server-log strings, before typing.
+
+    rows; blank_rows (every column ''); no_code_rows (response code '');
+    no_time_rows (hour or minute ''); quoted_endpoint_rows (the endpoint keeps
+    a closing quote because the request had no protocol); null_rows (any
+    column NULL).
+    """
+    cols = [F.col(c) for c in SERVER_LOG_STRING_COLUMNS]
+    blank = F.lit(True)
+    any_null = F.lit(False)
+    for c in cols:
+        blank = blank & (c == "")
+        any_null = any_null | c.isNull()
+    return records.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(blank).alias("blank_rows"),
+        F.count_if(F.col("response_code") == "").alias("no_code_rows"),
+        F.count_if((F.col("hour") == "") | (F.col("minute") == "")).alias("no_time_rows"),
+        F.count_if(F.col("endpoint").endswith('"')).alias("quoted_endpoint_rows"),
+        F.count_if(any_null).alias("null_rows"),
+    )
+
+
 def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row: ``rows`` and, per column X, ``nulls_X`` (rows where X is NULL)."""
     columns = columns or NULL_COUNTED_COLUMNS

@@ -49,6 +49,10 @@ def copy_log_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 # Profiles ---------------------------------------------------------------------
 
 
+def server_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sl.server_log_quality(server_records(spark, data_dir))
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.null_counts(prepared(spark, data_dir))
 

@@ -37,6 +37,20 @@ SERVER_LOG_PREPARE_SQL = SERVER_LOG_CTE + "SELECT * FROM prepared"
 
 COPY_LOG_DATASET_SQL = "SELECT * FROM server_records"
 
+SERVER_LOG_QUALITY_SQL = """
+SELECT count(*)::BIGINT AS rows,
+    count(*) FILTER (WHERE ip_address = '' AND year = '' AND month = '' AND day = '' AND hour = ''
+                     AND minute = '' AND method = '' AND endpoint = '' AND http_version = ''
+                     AND response_code = '' AND bytes = '')::BIGINT AS blank_rows,
+    count(*) FILTER (WHERE response_code = '')::BIGINT AS no_code_rows,
+    count(*) FILTER (WHERE hour = '' OR minute = '')::BIGINT AS no_time_rows,
+    count(*) FILTER (WHERE ends_with(endpoint, '"'))::BIGINT AS quoted_endpoint_rows,
+    count(*) FILTER (WHERE ip_address IS NULL OR year IS NULL OR month IS NULL OR day IS NULL
+                     OR hour IS NULL OR minute IS NULL OR method IS NULL OR endpoint IS NULL
+                     OR http_version IS NULL OR response_code IS NULL OR bytes IS NULL)::BIGINT AS null_rows
+FROM server_records
+"""
+
 NULL_COUNTS_SQL = SERVER_LOG_CTE + """
 SELECT count(*)::BIGINT AS rows,
     count(*) FILTER (WHERE ts IS NULL)::BIGINT AS nulls_ts,

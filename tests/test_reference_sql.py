@@ -49,6 +49,7 @@ CASES = [
     (server.server_log_prepare, server_sql.SERVER_LOG_PREPARE_SQL),
     (server.copy_log_dataset, server_sql.COPY_LOG_DATASET_SQL),
     (server.null_counts, server_sql.NULL_COUNTS_SQL),
+    (server.server_log_quality, server_sql.SERVER_LOG_QUALITY_SQL),
     (server.constant_columns, server_sql.CONSTANT_COLUMNS_SQL),
     (server.distinct_http_versions, server_sql.DISTINCT_HTTP_VERSIONS_SQL),
     (server.server_ok_by_day, server_sql.SERVER_OK_BY_DAY_SQL),
