@@ -139,7 +139,7 @@ def message_stream_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print every micro-batch of parsed message rows; returns the rows printed."""
     rows = consumer.parse_log_stream(_message_stream(spark, data_dir))
-    consumer.run_bounded(consumer.stream_to_console(rows, num_rows=5).option(
+    consumer.run_bounded(consumer.stream_to_console(rows).option(
         "checkpointLocation", scratch_path(spark, "console-checkpoint")))
     return consumer.parse_log_stream(read_table(spark, data_dir, "log_messages"))
 
