@@ -62,15 +62,17 @@ def log_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_log_files(spark: SparkSession, paths: str | list[str], servers: str, topic: str,
-                      topic_partitions: int | None = None) -> None:
+                      topic_partitions: int | None = None, split_files: bool = False) -> None:
     """Producer job: read log files, pack their lines and publish them to a Kafka topic.
 
-    Each file's messages go to one topic partition in line order, keyed by
-    the line number of their last line; no end marker is sent.
+    Messages are keyed by the line number of their last line and sent in
+    line order; no end marker is sent.  By default each file's messages go
+    to one topic partition; ``split_files=True`` spreads a large file over
+    several partitions as ordered runs (see ``ordered_messages``).
     """
     packed = msg.pack_file_lines(read_lines(spark, paths))
-    publish_messages(ordered_messages(packed, ["file_name"], "first_line", topic_partitions),
-                     servers, topic)
+    publish_messages(ordered_messages(packed, ["file_name"], "first_line", topic_partitions,
+                                      split_groups=split_files), servers, topic)
 
 
 def read_zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ Two transports share one record layout (``topic, key, value`` plus, when read,
   without a broker.  A file-source stream over the folder behaves like a
   topic read from the earliest offset.
 
-Order is kept per log file: every message of one file goes to the same topic
-partition, and messages are written in line order inside each Spark task.
+Order is kept per log file: messages are written in line order inside each
+Spark task, as contiguous runs of a file (see :func:`ordered_messages`).
 """
 
 from __future__ import annotations
@@ -37,19 +37,30 @@ def kafka_options(servers: str, topic: str | None = None, subscribe: bool = Fals
 
 
 def ordered_messages(messages: DataFrame, group_cols: list[str], order_col: str,
-                     topic_partitions: int | None = None) -> DataFrame:
-    """Messages laid out so each group's messages are sent in order to one partition.
-
-    The rows are hash-partitioned by the group (one log file, one archive
-    member) and sorted inside each Spark partition; with ``topic_partitions``
-    a ``partition`` column pins each group to one topic partition.
+                     topic_partitions: int | None = None, split_groups: bool = True) -> DataFrame:
+    """Messages laid out so each group's messages are written in order.
+
+    With ``split_groups`` (the default) the rows are range-partitioned on the
+    group and ``order_col``: every Spark partition holds one contiguous,
+    sorted run of messages, and a group holding a large share of all lines
+    (one hot log file) is spread over several tasks instead of one.  With
+    ``topic_partitions`` each run goes to one topic partition, so order holds
+    within a partition and a reader of a split group merges runs by key.
+
+    With ``split_groups=False`` every message of a group goes to the same
+    task and topic partition, in order, which a single-partition reader may
+    need; that task then carries the whole group.
     """
     groups = [F.col(c) for c in group_cols]
-    out = messages.repartition(*groups).sortWithinPartitions(*groups, F.col(order_col))
+    if split_groups:
+        out = messages.repartitionByRange(*groups, F.col(order_col))
+        target = F.spark_partition_id()
+    else:
+        out = messages.repartition(*groups)
+        target = F.hash(*groups)
+    out = out.sortWithinPartitions(*groups, F.col(order_col))
     if topic_partitions:
-        out = out.withColumn(
-            "partition", F.pmod(F.hash(*groups), F.lit(topic_partitions)).cast("int")
-        )
+        out = out.withColumn("partition", F.pmod(target, F.lit(topic_partitions)).cast("int"))
     return out
 
 

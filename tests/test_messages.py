@@ -59,3 +59,21 @@ def test_pack_then_decode_round_trip(spark):
                              F.col("key").cast("binary").alias("key"), "value")
     lines = [r.line for r in msg.decode_messages(messages).orderBy("offset", "line_index").collect()]
     assert lines == [f"l{i}" for i in range(1, 8)]
+
+
+def test_ordered_messages_runs_are_sorted(spark):
+    from loglens.streaming.topics import ordered_messages
+    rows = [("hot.log", n, n) for n in range(1, 2001, 7)] + [("cold.log", n, n) for n in (5, 1, 3)]
+    df = spark.createDataFrame(rows, "file_name string, first_line bigint, v bigint")
+    for split in (True, False):
+        out = ordered_messages(df, ["file_name"], "first_line", topic_partitions=3, split_groups=split)
+        parts = out.select("file_name", "first_line", "partition",
+                           F.spark_partition_id().alias("task")).collect()
+        assert len(parts) == len(rows)
+        by_task = {}
+        for r in parts:
+            by_task.setdefault(r.task, []).append((r.file_name, r.first_line))
+        for run in by_task.values():
+            assert run == sorted(run)
+        if not split:
+            assert len({r.partition for r in parts if r.file_name == "hot.log"}) == 1
