@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators import messages as msg
 from loglens.operators.partitioning import spread
@@ -85,6 +86,22 @@ def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return damaged_archives(spread(read_table(spark, data_dir, "log_archives"), "path"))
 
 
+def archive_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per ``.log`` member of each archive, with unreadable archives listed apart.
+
+    ``path, member, line_count, readable``: readable members with at least
+    one line, and one row per unreadable archive or member (``readable``
+    false, ``line_count`` 0).
+    """
+    archives = spread(read_table(spark, data_dir, "log_archives"), "path")
+    counted = zip_lines(archives).groupBy("path", "member").agg(
+        F.count(F.lit(1)).alias("line_count"))
+    bad = damaged_archives(archives).select(
+        "path", "member", F.lit(0).cast("bigint").alias("line_count"))
+    return (counted.withColumn("readable", F.lit(True))
+            .unionByName(bad.withColumn("readable", F.lit(False))))
+
+
 def archive_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack zipped logs and publish their lines as unkeyed 1,000-line messages."""
     packed = msg.pack_member_lines(read_zip_lines(spark, data_dir))

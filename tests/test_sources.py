@@ -130,3 +130,27 @@ def test_archive_files_to_messages_round_trip(spark, tmp_dir):
     assert [bytes(r.value) for r in by_member["logs/b.log"]] == [b"b1\nb2\n"]
     bad = archives.unreadable_archives(archived).collect()
     assert [os.path.basename(r.path) for r in bad] == ["bad.zip"]
+
+
+def test_archive_line_counts_match_python(spark):
+    import zipfile as zf_mod
+
+    from helpers import data_dir
+    from loglens.plans import ingest
+    folder = data_dir("sf0.001")
+    got = {(r.path, r.member): (r.line_count, r.readable)
+           for r in ingest.archive_line_counts(spark, folder).collect()}
+    expected = {}
+    for r in spark.read.parquet(f"{folder}/log_archives.parquet").collect():
+        try:
+            archive = zf_mod.ZipFile(io.BytesIO(bytes(r.content)))
+            names = [m for m in archive.infolist() if not m.is_dir() and m.filename.endswith(".log")]
+        except zf_mod.BadZipFile:
+            expected[(r.path, None)] = (0, False)
+            continue
+        for m in names:
+            text = archive.read(m).decode("utf-8", errors="replace")
+            n = len(text.split("\n")) - (1 if text.endswith("\n") else 0) if text else 0
+            if n:
+                expected[(r.path, m.filename)] = (n, True)
+    assert got == expected
