@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import checkpoint_root
+
 # Upper bound on the rows numbered by one window partition.
 DEFAULT_BLOCK_ROWS = 1 << 17
 
@@ -70,6 +72,7 @@ def dense_rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     partition.  ``order`` must make rows unique within a group.
     """
     groups = list(group_cols)
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(*[F.col(g) for g in groups], *order)
                 .select("*", F.spark_partition_id().alias("_part"))
                 .checkpoint(eager=True))
