@@ -60,9 +60,16 @@ def logs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 # Batch jobs -------------------------------------------------------------------
 
 
-def ingest_access_log(lines: DataFrame, target: str) -> str:
-    """Parse, clean and store raw lines as a Parquet table; fails if ``target`` exists."""
-    return write_parquet(al.access_log(lines), target)
+def ingest_access_log(lines: DataFrame, target: str,
+                      partition_by: list[str] | None = None) -> str:
+    """Parse, clean and store raw lines as a Parquet table; fails if ``target`` exists.
+
+    Rows are sorted by file and line inside each output partition (no
+    shuffle), so row-group statistics let later reads skip by file name;
+    ``partition_by`` (for example ``["date"]``) adds folder partitioning.
+    """
+    table = al.access_log(lines).sortWithinPartitions("file_name", "line_no")
+    return write_parquet(table, target, partition_by=partition_by)
 
 
 def ingest_access_log_files(spark: SparkSession, paths: str | list[str], target: str) -> str:
