@@ -154,3 +154,25 @@ def test_archive_line_counts_match_python(spark):
             if n:
                 expected[(r.path, m.filename)] = (n, True)
     assert got == expected
+
+
+def test_ingest_gzip_files_to_parquet(spark, tmp_dir):
+    from loglens.operators import access_log as al
+    from loglens.plans import access
+    # Log lines are made up for the test.
+    lines = [f'10.0.0.{i % 7} - - [0{1 + i % 9}/Mar/2026:1{i % 10}:00:00 -0400] "GET /p{i % 5} HTTP/1.1" '
+             f'{200 if i % 4 else 404} {i}' for i in range(300)] + ["junk line", ""]
+    path = os.path.join(tmp_dir, "access-1.log.gz")
+    with gzip.open(path, "wt") as fh:
+        fh.write("\n".join(lines) + "\n")
+    target = os.path.join(tmp_dir, "table")
+    access.ingest_access_log_files(spark, path, target)
+    stored = spark.read.parquet(target)
+    assert stored.columns == al.ACCESS_LOG_COLUMNS
+    table = spark.createDataFrame([(stored.first().file_name, i + 1, v) for i, v in enumerate(lines)],
+                                  "file_name string, line_no bigint, value string")
+    expected = al.access_log(table)
+    assert stored.count() == 300
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+    with pytest.raises(Exception):
+        access.ingest_access_log_files(spark, path, target)
