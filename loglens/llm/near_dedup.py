@@ -4,11 +4,12 @@ Each document becomes a set of word shingles.  Documents with the same set are
 one class from the start, so a group of copies costs one representative.  The
 signature holds the minima of 128 universal hash functions in 32 bands of four;
 two sets with a Jaccard similarity of 0.8 miss all bands with a probability
-below 1e-7.  Classes that share a band's bucket are compared with a few pivots
-of that bucket, first by signature and then on their full sets.  Buckets that
-still hold several components go on with more pivots until every member pair of
-different components has been compared, so large buckets are never expanded
-into all their pairs unless their members truly differ, and no link is lost.
+below 1e-7.  Each class is compared with the first of every bucket it falls in,
+by signature and then on the full sets, which links most groups completely.
+Classes that share buckets, directly or in a chain, form a family.  Families that
+are still in several parts are compared in full, in pairs of bounded blocks, and
+each block returns only the links that join parts: no link between parts is lost,
+and no list of all pairs arises.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from loglens.llm.components import connected_components
 
 BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
-#: Pivots taken from a bucket in the second round; doubled in each later one.
-PIVOTS = 64
+#: Classes of a family in one block, on average.
+FAMILY_BLOCK = 512
 _BLOCK = 512
 
 
@@ -136,6 +137,56 @@ def _links(pairs: DataFrame, pool: DataFrame, percent: int) -> DataFrame:
     return stored(_passing(_with_both(hopeful, pool, "shingles"), linked), "links")
 
 
+def _joining_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between the parts of a block, found on full sets; links within a part are left out."""
+    nodes, parts = table["node"].to_numpy(), table["part"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    shared = times[column] > 1
+    row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    common, width = np.zeros((len(sets), len(sets)), np.float32), 4_096
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [start, start + width])
+        block = np.zeros((len(sets), width), np.float32)
+        block[row[low:high], column[low:high] - start] = 1
+        common += block @ block.T
+    found = np.argwhere(np.triu(100 * common >= percent * (sizes[:, None] + sizes - common), 1))
+    root = {int(p): int(p) for p in parts}
+
+    def top(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    out = []
+    for i, j in found[parts[found[:, 0]] != parts[found[:, 1]]]:
+        p, q = top(int(parts[i])), top(int(parts[j]))
+        if p != q:
+            root[p] = q
+            out.append((nodes[i], nodes[j]))
+    return pa.table({"a": pa.array([x for x, _ in out], pa.int64()), "b": pa.array([x for _, x in out], pa.int64())})
+
+
+def _family_links(pairs: DataFrame, parts: DataFrame, pool: DataFrame, percent: int) -> DataFrame:
+    """Links that join the parts of each family."""
+    families = connected_components(pairs).toDF("node", "family")
+    placed = families.join(parts.toDF("node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    split = placed.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                         F.count("*").alias("n")).where("low < high")
+    blocks = F.ceil(F.col("n") / FAMILY_BLOCK)
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return (placed.join(split, "family").select("family", "node", "part", blocks.alias("blocks"))
+            .join(pool.select("node", "shingles"), "node").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("family", "node", "part", "shingles", F.least("own", "other").alias("i"),
+                    F.greatest("own", "other").alias("j"))
+            .groupBy("family", "i", "j").applyInArrow(lambda table: _joining_links(table, percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     size: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose shingle sets reach ``percent`` Jaccard similarity.
@@ -166,31 +217,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     pool = stored(map_texts(linked.select("node", "signature").join(with_text, "node"),
                             _set_maker(size), "shingles binary"), "sets")
 
-    pairs = members.where("node > pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    pairs = stored(members.where("node > pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+                   .distinct(), "stars")
     links = _links(pairs, pool, percent)
     parts = connected_components(links)
-    pivots = PIVOTS
-    open_members = members.withColumn("compared", F.col("node") == F.col("pivot"))
-    while True:
-        placed = (open_members.drop("n", "part")
-                  .join(parts.withColumnRenamed("component", "part"), "node", "left")
-                  .withColumn("part", F.coalesce("part", "node")))
-        mixed = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                              F.sum(F.when(~F.col("compared"), 1).otherwise(0)).alias("n"))
-                 .where("low < high and n > 1").select("bucket", "n"))
-        # A member is a pivot with probability pivots/n: all members of a small bucket.
-        turn = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(1_000_003)) * F.col("n") < F.lit(pivots * 1_000_003)
-        open_members = stored(placed.join(mixed, "bucket").withColumn("chosen", turn & ~F.col("compared")), "open")
-        if open_members.isEmpty():
-            break
-        chosen = open_members.where("chosen").select("bucket", F.col("node").alias("b"), F.col("part").alias("other"))
-        rest = open_members.where("not compared").select("bucket", F.col("node").alias("a"), "part", "chosen")
-        pairs = (rest.join(chosen, "bucket").where("part != other and (a > b or not chosen)")
-                 .select("a", "b").distinct())
-        links = links.union(_links(pairs, pool, percent))
-        parts = connected_components(links)
-        open_members = open_members.withColumn("compared", F.col("compared") | F.col("chosen")).drop("chosen")
-        pivots *= 2
+    parts = connected_components(links.union(stored(_family_links(pairs, parts, pool, percent), "links")))
 
     placed = classes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = placed.groupBy("component").agg(F.min("who").alias("first"))
