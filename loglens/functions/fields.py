@@ -35,14 +35,6 @@ PLAIN_TIME_PATTERN = (
     r"^([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}\z"
 )
 
-# Field patterns of the earlier access-log parser, kept for compatibility mode:
-# host, bracketed time (minus offsets only), request, status and size.
-COMPAT_HOST_PATTERN = r"(^\S+\.[\S+\.]+\S+)\s"
-COMPAT_TIME_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} -\d{4})]"
-COMPAT_REQUEST_PATTERN = r'\"(\S+)\s(\S+)\s*(\S*)\"'
-COMPAT_STATUS_PATTERN = r"\s(\d{3})\s"
-COMPAT_SIZE_PATTERN = r"\s(\d+)$"
-
 # English month abbreviations, in calendar order; matching is case-sensitive.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -124,25 +116,15 @@ def plain_time_text(text: Column | str) -> Column:
 def clf_time_to_ts(text: Column | str) -> Column:
     """``dd/Mon/yyyy:HH:mm:ss`` text (as the extractors above give it) to ``timestamp_ntz``.
 
-    The text is fixed-width and already known to hold digits where numbers
-    belong, or to be ''.  NULL when it is '', the month is not a
-    case-sensitive English abbreviation, or the parts do not form a real
-    date and time (``31/Feb``, hour 24, second 60).
+    NULL when it is '', the month is not a case-sensitive English
+    abbreviation, or the parts do not form a real date and time (``31/Feb``,
+    hour 24, second 60).  The text is used once, so a filter on the result
+    that Spark moves into the scan does not repeat the pattern behind it.
     """
-    t = _col(text)
-    hour = F.substring(t, 13, 2).try_cast("int")
-    minute = F.substring(t, 16, 2).try_cast("int")
-    second = F.substring(t, 19, 2).try_cast("int")
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(
-        in_range,
-        F.try_make_timestamp_ntz(
-            F.substring(t, 8, 4).try_cast("int"),
-            month_number(F.substring(t, 4, 3)),
-            F.substring(t, 1, 2).try_cast("int"),
-            hour, minute, second,
-        ),
-    )
+    iso = F.regexp_replace(_col(text), r"^(..)/(...)/(....):", "$3-$2-$1 ")
+    for number, name in enumerate(MONTH_ABBREVIATIONS, start=1):
+        iso = F.replace(iso, F.lit(f"-{name}-"), F.lit(f"-{number:02}-"))
+    return iso.try_cast("timestamp_ntz")
 
 
 def bracket_ts(line: Column | str) -> Column:

@@ -30,7 +30,7 @@ ACCESS_LOG_COLUMNS = [
 ]
 
 
-def parse_access_log(lines: DataFrame, value_col: str = "value", compat: bool = False) -> DataFrame:
+def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the seven access-log fields to every row; never drops a row.
 
     host: text before the first space.  ts: the bracketed time as wall-clock
@@ -39,39 +39,20 @@ def parse_access_log(lines: DataFrame, value_col: str = "value", compat: bool =
     tokens ('' otherwise).  status and content_size: the numbers right after
     the request, NULL when absent.
 
-    With ``compat=True`` the fields follow the earlier parser's patterns
-    instead: a host needs a dot, only minus offsets are read, the status is
-    the first three-digit number between blanks, and the size must end the
-    line (so a trailing referrer and agent hide it).
-
-    The regular expressions run in a first projection and the typed fields
-    are derived from their results in a second one, so each pattern is
-    matched once per line; both projections share one code-generated stage.
+    Patterns run in a first projection; the typed fields are derived from their
+    results in a second one.
     """
     v = F.col(value_col)
-    if compat:
-        extracted = lines.select(
-            "*",
-            F.regexp_extract(v, fields.COMPAT_HOST_PATTERN, 1).alias("host"),
-            F.regexp_extract(v, fields.COMPAT_TIME_PATTERN, 1).alias("_time"),
-            F.regexp_extract(v, fields.COMPAT_REQUEST_PATTERN, 1).alias("method"),
-            F.regexp_extract(v, fields.COMPAT_REQUEST_PATTERN, 2).alias("endpoint"),
-            F.regexp_extract(v, fields.COMPAT_REQUEST_PATTERN, 3).alias("protocol"),
-            F.regexp_extract(v, fields.COMPAT_STATUS_PATTERN, 1).alias("_status"),
-            F.regexp_extract(v, fields.COMPAT_SIZE_PATTERN, 1).alias("_size"),
-        )
-        request = [F.col("method"), F.col("endpoint"), F.col("protocol")]
-    else:
-        extracted = lines.select(
-            "*",
-            fields.host(v).alias("host"),
-            fields.request(v).alias("_req"),
-            fields.status_text(v).alias("_status"),
-            fields.size_text(v).alias("_size"),
-            fields.bracket_time_text(v).alias("_time"),
-        )
-        request = [fields.request_part("_req", i).alias(name)
-                   for i, name in enumerate(["method", "endpoint", "protocol"], start=1)]
+    extracted = lines.select(
+        "*",
+        fields.host(v).alias("host"),
+        fields.request(v).alias("_req"),
+        fields.status_text(v).alias("_status"),
+        fields.size_text(v).alias("_size"),
+        fields.bracket_time_text(v).alias("_time"),
+    )
+    request = [fields.request_part("_req", i).alias(name)
+               for i, name in enumerate(["method", "endpoint", "protocol"], start=1)]
     return extracted.select(
         *lines.columns,
         "host",
@@ -136,7 +117,7 @@ def lines_missing_status(lines: DataFrame) -> DataFrame:
 def lines_missing_size(lines: DataFrame) -> DataFrame:
     """Lines that have a status but no size digits after it."""
     parsed = parse_access_log(distinct_lines(lines))
-    missing = parsed.where(F.col("status").isNotNull() & F.col("content_size").isNull())
+    missing = parsed.where(F.col("status").isNotNull() & (fields.size_text("value") == ""))
     return missing.select(*LINE_KEY, "value", "status")
 
 
@@ -166,7 +147,7 @@ def access_log_quality(lines: DataFrame) -> DataFrame:
         *LINE_KEY,
         F.col("value").isNull().alias("is_null"),
         has_status.alias("parsed"),
-        (has_status & F.col("content_size").isNull()).alias("no_size"),
+        (has_status & (fields.size_text("value") == "")).alias("no_size"),
         (has_status & F.col("ts").isNull()).alias("null_ts"),
         (has_status & (F.col("method") == "")).alias("blank_request"),
         (has_status & (F.col("protocol") == "")).alias("blank_protocol"),

@@ -34,10 +34,7 @@ INDEX_COLUMNS = ["host_index", "method_index", "endpoint_index"]
 RAW_FEATURES = ["status_f", "size_f", "host_index", "method_index", "endpoint_index"]
 SCALED_COLUMNS = ["f_status", "f_size", "f_host", "f_method", "f_endpoint"]
 REQUEST_COLUMNS = ["host", "method", "endpoint", "status", "content_size"]
-# An index table up to this many values is broadcast to the join with the
-# requests; a larger one is joined with a shuffle (skewed keys split by AQE).
-BROADCAST_INDEX_LIMIT = 2_000_000
-KMEANS_MAX_ITER = 100
+KMEANS_MAX_ITER = 1_000
 KMEANS_TOL = 1e-9
 
 
@@ -85,11 +82,10 @@ def index_categories(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> D
     return dense_rank_within(freqs, ["column_name"], order, "index")
 
 
-def _attach_index(rows: DataFrame, index: DataFrame, col: str, out: str, size: int) -> DataFrame:
+def _attach_index(rows: DataFrame, index: DataFrame, col: str, out: str) -> DataFrame:
     table = index.where(F.col("column_name") == col).select(
         F.col("value").alias("_value"), F.col("index").cast("double").alias(out)
     )
-    table = F.broadcast(table) if size <= BROADCAST_INDEX_LIMIT else table
     joined = rows.join(table, rows[col].cast("string").eqNullSafe(table["_value"]), "left")
     return joined.drop("_value")
 
@@ -104,8 +100,7 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols):
 
     def _fit(self, dataset: DataFrame) -> "FrequencyIndexerModel":
         index = index_categories(dataset, self.getInputCols())
-        sizes = {r["column_name"]: r["count"] for r in index.groupBy("column_name").count().collect()}
-        model = FrequencyIndexerModel(index, sizes)
+        model = FrequencyIndexerModel(index)
         model._set(inputCols=self.getInputCols(), outputCols=self.getOutputCols())
         return model
 
@@ -113,21 +108,17 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols):
 class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols):
     """Fitted :class:`FrequencyIndexer`: the index table, joined to rows on transform.
 
-    ``sizes`` holds the number of indexed values per column (one small
-    aggregate at fit time); a column's index is broadcast only when its size
-    is within :data:`BROADCAST_INDEX_LIMIT`, and joined with a shuffle otherwise.
+    Adaptive execution picks the join by the size of the index in bytes.
     """
 
-    def __init__(self, index: DataFrame | None = None, sizes: dict[str, int] | None = None):
+    def __init__(self, index: DataFrame | None = None):
         super().__init__()
         self.index = index
-        self.sizes = sizes or {}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = dataset
         for col, name in zip(self.getInputCols(), self.getOutputCols()):
-            size = self.sizes.get(col, BROADCAST_INDEX_LIMIT + 1)
-            out = _attach_index(out, self.index, col, name, size)
+            out = _attach_index(out, self.index, col, name)
         return out
 
 
@@ -198,6 +189,13 @@ def kmeans(k: int, seed: int = 42, features: str = "features") -> KMeans:
                   featuresCol=features, predictionCol="prediction")
 
 
+def converged(model: KMeansModel) -> KMeansModel:
+    """The model, unless it stopped at the iteration limit with centres still moving."""
+    if model.summary.numIter >= KMEANS_MAX_ITER:
+        raise RuntimeError(f"k-means did not converge within {KMEANS_MAX_ITER} iterations")
+    return model
+
+
 def assignment_cost(predictions: DataFrame, centers: list, features: Sequence[str]) -> DataFrame:
     """Sum over points of the squared distance to their assigned centre (one row)."""
     pred = F.col("prediction")
@@ -228,7 +226,7 @@ def silhouette_score(scaled: DataFrame) -> DataFrame:
 
 
 def _sweep_one(points: DataFrame, k: int, seed: int) -> tuple[int, float, float | None]:
-    model = kmeans(k, seed).fit(points)
+    model = converged(kmeans(k, seed).fit(points))
     predictions = model.transform(points)
     cost = assignment_cost(predictions, model.clusterCenters(), ["pc1", "pc2"]).first()[0]
     return int(k), float(cost), silhouette(predictions)
@@ -254,28 +252,28 @@ def kmeans_sweep(projected: DataFrame, ks: Sequence[int] = range(2, 11), seed: i
     return spark.createDataFrame(rows, "k int, training_cost double, silhouette double")
 
 
-def cluster_pipeline(k: int = 4, components: int = 2, seed: int = 42) -> Pipeline:
-    """Indexing, scaling, projection and k-means as one pipeline."""
-    stages = feature_stages(components)
-    stages.append(KMeans(k=k, seed=seed, maxIter=KMEANS_MAX_ITER, tol=KMEANS_TOL,
-                         featuresCol="pca", predictionCol="prediction"))
-    return Pipeline(stages=stages)
-
-
 def cluster_requests(requests: DataFrame, k: int = 4, components: int = 2,
                      seed: int = 42) -> tuple[PipelineModel, DataFrame]:
-    """Fit the pipeline on all requests and label each one with its cluster.
+    """Fit indexing, scaling, projection and k-means; label each request with its cluster.
 
-    The five request columns are persisted while the stages are fitted (the
-    indexer, scaler, PCA and k-means each read them), then released; the
-    labelled result is computed when the caller runs it.
+    The categories are indexed once: the joined feature vectors are persisted
+    while the later stages are fitted, then released.  The labelled result is
+    computed when the caller runs it.
     """
-    numeric = _with_numeric(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    numeric = _with_numeric(requests)
+    indexer, assembler, *later = feature_stages(components)
+    fitted = [indexer.fit(numeric), assembler]
+    vectors = PipelineModel(fitted).transform(numeric).select("raw_features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = cluster_pipeline(k, components, seed).fit(numeric)
+        rows = vectors
+        for stage in [*later, kmeans(k, seed, "pca")]:
+            fitted.append(stage.fit(rows))
+            rows = fitted[-1].transform(rows)
+        converged(fitted[-1])
     finally:
-        numeric.unpersist()
+        vectors.unpersist()
     arr = vector_to_array("pca")
+    model = PipelineModel(fitted)
     labelled = model.transform(numeric).select(
         *REQUEST_COLUMNS, *[arr[i].alias(f"pc{i + 1}") for i in range(components)],
         F.col("prediction").cast("int").alias("prediction"),

@@ -4,7 +4,7 @@ A stream consumer stores server-log lines as eleven string columns
 (``ip_address, year, month, day, hour, minute, method, endpoint, http_version,
 response_code, bytes``) with ``''`` where its pattern missed.  This module turns
 them into typed request rows with a real date, weekday and time, profiles
-them, and can produce such rows from raw lines with the consumer's rules.
+them, and can produce such rows from raw lines.
 """
 
 from __future__ import annotations
@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import (
+    bracket_time_text,
     digits_to_int,
+    host,
     month_number,
+    request,
+    request_part,
     size_text,
     status_text,
     weekday_name,
@@ -159,62 +163,27 @@ def drop_constant_columns(df: DataFrame, keep: list[str] | None = None) -> DataF
     return df.drop(*[n for n in names if n not in keep])
 
 
-# Raw-line parsing with the consumer's rules ---------------------------------
-
-# Leading run of digits and dots (numeric addresses only).
-SERVER_IP_PATTERN = r"^([0-9.]+)"
-# Date text: from after the first '[' up to the next colon.
-SERVER_DATE_TEXT_PATTERN = r"\[([^:]*)"
-SERVER_YEAR_PATTERN = r"([0-9]{4})"
-SERVER_MONTH_PATTERN = r"([A-Za-z0-9_]{3})"
-SERVER_DAY_PATTERN = r"([0-9]{2})"
-# Hour and minute as written after the date text.
-SERVER_TIME_PATTERN = r"\[[^:]*:([0-9]{2}):([0-9]{2}):[0-9]{2}"
-SERVER_METHOD_PATTERN = r'"([A-Za-z0-9_]+)'
-SERVER_ENDPOINT_PATTERN = r'"(?:[A-Z]+ )?([^ ]+)'
-SERVER_VERSION_PATTERN = r"HTTP/([0-9]+\.[0-9]+)"
-SERVER_STATUS_PATTERN = r"\s([0-9]{3})\s"
-SERVER_SIZE_PATTERN = r"\s([0-9]+)\z"
-
-
-def parse_server_log(lines: DataFrame, value_col: str = "value", compat: bool = False) -> DataFrame:
+def parse_server_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Raw server-log lines to the eleven string columns; never drops a row.
 
-    Each field is searched for on its own and a miss gives ''.  With
-    ``compat=True`` the fields follow the rules earlier consumers stored
-    rows with: hour and minute come from the date text only (so they are
-    always ''), the endpoint keeps a closing quote when the request has no
-    protocol, the status is the first three-digit number between blanks and
-    the size must end the line.  By default hour and minute are read from
-    the time, the quote is left out, and status and size are read right
-    after the request, so a referrer and agent do not hide the size.
+    The fields follow the access-log rules, with '' where one is missing.
+    ``ip_address`` holds numeric IPv4 addresses only, and ``http_version`` the
+    part of the protocol after ``HTTP/``.
     """
     v = F.col(value_col)
     keep = [c for c in lines.columns if c != value_col]
-    date_text = F.regexp_extract(v, SERVER_DATE_TEXT_PATTERN, 1)
-    endpoint = F.regexp_extract(v, SERVER_ENDPOINT_PATTERN, 1)
-    if compat:
-        hour = F.regexp_extract(date_text, r"([0-9]{2}):[0-9]{2}:[0-9]{2}", 1)
-        minute = F.regexp_extract(date_text, r"[0-9]{2}:([0-9]{2}):[0-9]{2}", 1)
-        status = F.regexp_extract(v, SERVER_STATUS_PATTERN, 1)
-        size = F.regexp_extract(v, SERVER_SIZE_PATTERN, 1)
-    else:
-        hour = F.regexp_extract(v, SERVER_TIME_PATTERN, 1)
-        minute = F.regexp_extract(v, SERVER_TIME_PATTERN, 2)
-        endpoint = F.regexp_replace(endpoint, r'"\z', "")
-        status = status_text(v)
-        size = size_text(v)
-    return lines.select(
+    found = lines.select(*keep, host(v).alias("_host"), request(v).alias("_request"), bracket_time_text(v).alias("_time"),
+                         status_text(v).alias("response_code"), size_text(v).alias("bytes"))
+    numeric = (F.translate("_host", "0123456789", "") == "...") & (F.length("_host") >= 7)
+    protocol = request_part("_request", 3)
+    parts = {"year": (8, 4), "month": (4, 3), "day": (1, 2), "hour": (13, 2), "minute": (16, 2)}
+    return found.select(
         *keep,
-        F.regexp_extract(v, SERVER_IP_PATTERN, 1).alias("ip_address"),
-        F.regexp_extract(date_text, SERVER_YEAR_PATTERN, 1).alias("year"),
-        F.regexp_extract(date_text, SERVER_MONTH_PATTERN, 1).alias("month"),
-        F.regexp_extract(date_text, SERVER_DAY_PATTERN, 1).alias("day"),
-        hour.alias("hour"),
-        minute.alias("minute"),
-        F.regexp_extract(v, SERVER_METHOD_PATTERN, 1).alias("method"),
-        endpoint.alias("endpoint"),
-        F.regexp_extract(v, SERVER_VERSION_PATTERN, 1).alias("http_version"),
-        status.alias("response_code"),
-        size.alias("bytes"),
+        F.when(numeric, F.col("_host")).otherwise("").alias("ip_address"),
+        *[F.substring("_time", start, length).alias(name) for name, (start, length) in parts.items()],
+        request_part("_request", 1).alias("method"),
+        request_part("_request", 2).alias("endpoint"),
+        F.when(protocol.startswith("HTTP/"), F.substring(protocol, 6, 2**31 - 1)).otherwise("").alias("http_version"),
+        "response_code",
+        "bytes",
     )

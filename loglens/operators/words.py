@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from loglens.functions.text import has_long_word, tokens
 from loglens.operators.reports import ranked_top
 
-# Largest stop list that is broadcast to every task; a longer list is joined
-# with a shuffle instead.
-BROADCAST_STOP_WORDS_LIMIT = 1_000_000
-
 
 def tokenize(lines: DataFrame, col: str = "value", keys: Iterable[str] = ("file_name", "line_no")) -> DataFrame:
     """One row per token occurrence: the key columns, ``position`` (1-based) and ``word``."""
@@ -42,17 +38,15 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
 def remove_stop_words(counts: DataFrame, stop_words: DataFrame | Iterable[str]) -> DataFrame:
     """Drop words equal to a lower-cased stop-list entry (no trimming).
 
-    A Python list becomes an ``isin`` set.  A table is de-duplicated and
-    anti-joined; it is broadcast only after its row count has been checked
-    against :data:`BROADCAST_STOP_WORDS_LIMIT`, otherwise the join shuffles.
+    A Python list becomes an ``isin`` set.  A table is anti-joined; Spark
+    broadcasts it when its size in bytes allows.
     """
     if not isinstance(stop_words, DataFrame):
         lowered = sorted({w.lower() for w in stop_words})
         return counts.where(~F.col("word").isin(lowered)) if lowered else counts
     stop = stop_words.select(F.lower(F.col("value")).alias("word")).where(
         F.col("word").isNotNull()).distinct()
-    small = stop.limit(BROADCAST_STOP_WORDS_LIMIT + 1).count() <= BROADCAST_STOP_WORDS_LIMIT
-    return counts.join(F.broadcast(stop) if small else stop, "word", "left_anti")
+    return counts.join(stop, "word", "left_anti")
 
 
 def keep_long_words(counts: DataFrame, min_run: int = 6) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql.types import (
 )
 
 from loglens.operators import access_log as al
+from loglens.operators import profiling as pf
 from loglens.operators import reports as rp
-from loglens.operators.partitioning import spread
 from loglens.session import scratch_path
 from loglens.sources.lines import read_lines, read_table
 from loglens.sources.sinks import read_csv, write_csv, write_parquet
@@ -49,7 +49,7 @@ ACCESS_LOG_SCHEMA = StructType([
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "access_lines"), "file_name", "line_no")
+    return read_table(spark, data_dir, "access_lines")
 
 
 def logs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -154,7 +154,9 @@ def daily_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.approx_daily_unique_hosts(logs(spark, data_dir, "date", "host"))
+    # Repeated lines do not change a distinct count, so they stay.
+    parsed = al.parse_access_log(access_lines(spark, data_dir)).where("status is not null")
+    return rp.approx_daily_unique_hosts(al.add_calendar(parsed.select("host", "ts")))
 
 
 def daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,3 +235,13 @@ def log_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five requests in time order (NULL times last, then by line)."""
     order = [F.col("ts").asc_nulls_last(), F.col("file_name").asc(), F.col("line_no").asc()]
     return rp.preview(logs(spark, data_dir), 5, order)
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the raw access lines, the cleaned access log and the stored server log."""
+    lines, records = (read_table(spark, data_dir, name) for name in ("access_lines", "server_records"))
+    shapes = [("access_lines", lines, lines.columns), ("access_log", al.access_log(lines, ["status"]), al.ACCESS_LOG_COLUMNS),
+              ("server_records", records, records.columns)]
+    rows = [pf.table_shape(df).select(F.lit(name).alias("table_name"), F.col("rows").alias("row_count"),
+                                      F.lit(len(columns)).alias("column_count")) for name, df, columns in shapes]
+    return rows[0].union(rows[1]).union(rows[2])

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import clustering as cl
-from loglens.operators import server_log as sl
 from loglens.plans.server import prepared
 
 
@@ -46,9 +45,8 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_clusters(spark: SparkSession, data_dir: str, k: int = 4):
-    """The clustering job: drop constant columns, then fit and apply the pipeline."""
-    table = sl.drop_constant_columns(prepared(spark, data_dir), keep=cl.REQUEST_COLUMNS)
-    return cl.cluster_requests(cl.clustering_input(table), k=k)
+    """The clustering job: fit all stages and label every request."""
+    return cl.cluster_requests(requests(spark, data_dir), k=k)
 
 
 def cluster_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import messages as msg
-from loglens.operators.partitioning import spread
 from loglens.operators.server_log import parse_server_log
 from loglens.session import scratch_path
+from loglens.sources.archives import archive_profile, read_archives
 from loglens.sources.archives import read_zip_lines as zip_lines
 from loglens.sources.archives import unreadable_archives as damaged_archives
 from loglens.sources.json_records import invalid_json_records
@@ -54,7 +54,7 @@ PARSED_JSON_STREAM_COLUMNS = [
 
 def log_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each log file's lines into keyed 1,000-line messages and publish them."""
-    packed = msg.pack_file_lines(spread(read_table(spark, data_dir, "access_lines"), "file_name", "line_no"))
+    packed = msg.pack_file_lines(read_table(spark, data_dir, "access_lines"))
     topic = scratch_path(spark, "topic-file-lines")
     publish_to_folder(ordered_messages(packed, ["file_name"], "first_line"), topic, LOG_TOPIC)
     stored = spark.read.parquet(topic)
@@ -63,13 +63,14 @@ def log_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_log_files(spark: SparkSession, paths: str | list[str], servers: str, topic: str,
-                      topic_partitions: int | None = None, split_files: bool = False) -> None:
+                      topic_partitions: int, split_files: bool = True) -> None:
     """Producer job: read log files, pack their lines and publish them to a Kafka topic.
 
     Messages are keyed by the line number of their last line and sent in
-    line order; no end marker is sent.  By default each file's messages go
-    to one topic partition; ``split_files=True`` spreads a large file over
-    several partitions as ordered runs (see ``ordered_messages``).
+    line order; no end marker is sent.  Each message names its topic
+    partition, since Kafka would scatter a file by its keys.  A large file is
+    written by several tasks as ordered runs, each within one partition;
+    ``split_files=False`` keeps every file in one task and partition.
     """
     packed = msg.pack_file_lines(read_lines(spark, paths))
     publish_messages(ordered_messages(packed, ["file_name"], "first_line", topic_partitions,
@@ -78,12 +79,12 @@ def publish_log_files(spark: SparkSession, paths: str | list[str], servers: str,
 
 def read_zip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the ``.log`` members of the folder's zipped log archives."""
-    return zip_lines(spread(read_table(spark, data_dir, "log_archives"), "path"))
+    return zip_lines(read_table(spark, data_dir, "log_archives"))
 
 
 def unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives (or members) that cannot be read, reported by path instead of failing."""
-    return damaged_archives(spread(read_table(spark, data_dir, "log_archives"), "path"))
+    return damaged_archives(read_table(spark, data_dir, "log_archives"))
 
 
 def archive_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +94,16 @@ def archive_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     one line, and one row per unreadable archive or member (``readable``
     false, ``line_count`` 0).
     """
-    archives = spread(read_table(spark, data_dir, "log_archives"), "path")
-    counted = zip_lines(archives).groupBy("path", "member").agg(
-        F.count(F.lit(1)).alias("line_count"))
-    bad = damaged_archives(archives).select(
-        "path", "member", F.lit(0).cast("bigint").alias("line_count"))
-    return (counted.withColumn("readable", F.lit(True))
-            .unionByName(bad.withColumn("readable", F.lit(False))))
+    found = archive_profile(read_table(spark, data_dir, "log_archives"))
+    return found.where("error is not null or line_count > 0").select(
+        "path", "member", "line_count", F.col("error").isNull().alias("readable"))
+
+
+def publish_archive_lines(spark: SparkSession, paths: str | list[str], servers: str, topic: str,
+                          topic_partitions: int) -> None:
+    """Producer job: unpack zipped logs and publish their lines to a Kafka topic, in order."""
+    packed = msg.pack_member_lines(zip_lines(read_archives(spark, paths)))
+    publish_messages(ordered_messages(packed, ["path", "member"], "first_line", topic_partitions), servers, topic)
 
 
 def archive_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +118,12 @@ def archive_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.decode_messages(spread(read_table(spark, data_dir, "log_messages"), "partition", "offset"))
+    return msg.decode_messages(read_table(spark, data_dir, "log_messages"))
 
 
 def parse_server_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic lines parsed into the eleven server-log strings a consumer stores."""
-    lines = msg.decode_messages(spread(read_table(spark, data_dir, "log_messages"), "partition", "offset"))
+    lines = msg.decode_messages(read_table(spark, data_dir, "log_messages"))
     return parse_server_log(lines.select("partition", "offset", "line_index",
                                          lines["line"].alias("value")))
 
@@ -164,12 +168,12 @@ def stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_records(spread(read_table(spark, data_dir, "json_records")))
+    return parse_records(read_table(spark, data_dir, "json_records"))
 
 
 def quarantined_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON records set aside because they are not valid JSON objects."""
-    return invalid_json_records(spread(read_table(spark, data_dir, "json_records")))
+    return invalid_json_records(read_table(spark, data_dir, "json_records"))
 
 
 def _json_rows(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -193,6 +197,8 @@ def json_stream_to_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         stored = spark.read.schema(PARSED_JSON_STREAM_SCHEMA).parquet(f"{base}/parquet")
         return consumer.drop_batch_id(stored).select(*PARSED_JSON_STREAM_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         # Every micro-batch was empty, so no sink folder was written.
         return spark.createDataFrame([], PARSED_JSON_STREAM_SCHEMA)

@@ -103,20 +103,20 @@ WHERE NOT coalesce(CASE WHEN json_valid(value) THEN json_type(value::JSON) = 'OB
 PARSE_SERVER_LINES_SQL = MESSAGE_LINES_CTE + r"""
 , f AS (
     SELECT "partition", "offset", line_index, line,
-        regexp_extract(line, '\[([^:]*)', 1) AS date_text
+        regexp_extract(line, '^([^ ]*) ', 1) AS host,
+        regexp_extract(line, '^[^"]*"([^"]*)"', 1) AS req,
+        regexp_extract(line, '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}\]', 1) AS t
     FROM lines
+), r AS (
+    SELECT *, regexp_extract(req, '^([^ ]+) ([^ ]+)(?: ([^ ]+))?$', ['method', 'endpoint', 'protocol']) AS p FROM f
 )
 SELECT "partition", "offset", line_index,
-    regexp_extract(line, '^([0-9.]+)', 1) AS ip_address,
-    regexp_extract(date_text, '([0-9]{4})', 1) AS year,
-    regexp_extract(date_text, '([A-Za-z0-9_]{3})', 1) AS month,
-    regexp_extract(date_text, '([0-9]{2})', 1) AS day,
-    regexp_extract(line, '\[[^:]*:([0-9]{2}):([0-9]{2}):[0-9]{2}', 1) AS hour,
-    regexp_extract(line, '\[[^:]*:([0-9]{2}):([0-9]{2}):[0-9]{2}', 2) AS minute,
-    regexp_extract(line, '"([A-Za-z0-9_]+)', 1) AS method,
-    regexp_replace(regexp_extract(line, '"(?:[A-Z]+ )?([^ ]+)', 1), '"$', '') AS endpoint,
-    regexp_extract(line, 'HTTP/([0-9]+\.[0-9]+)', 1) AS http_version,
+    CASE WHEN translate(host, '0123456789', '') = '...' AND length(host) >= 7 THEN host ELSE '' END AS ip_address,
+    substr(t, 8, 4) AS year, substr(t, 4, 3) AS month, substr(t, 1, 2) AS day,
+    substr(t, 13, 2) AS hour, substr(t, 16, 2) AS minute,
+    p.method AS method, p.endpoint AS endpoint,
+    CASE WHEN starts_with(p.protocol, 'HTTP/') THEN substr(p.protocol, 6) ELSE '' END AS http_version,
     regexp_extract(line, '^[^"]*"[^"]*" ([0-9]{3})', 1) AS response_code,
     regexp_extract(line, '^[^"]*"[^"]*" [0-9]{3} ([0-9]+)', 1) AS bytes
-FROM f
+FROM r
 """

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.operators import words as wd
-from loglens.operators.partitioning import spread
 from loglens.session import scratch_path
 from loglens.sources.lines import read_table
 from loglens.sources.sinks import write_report_csv
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "corpus_lines"), "file_name", "line_no")
+    return read_table(spark, data_dir, "corpus_lines")
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +58,10 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_long_words(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = wd.top_long_words(corpus_lines(spark, data_dir), k=100)
     return save_word_report(spark, ranked, scratch_path(spark, "top_long_words"))
+
+
+def top_words_of_files(spark: SparkSession, paths: str | list[str], stop_file: str, report: str,
+                       k: int = 100) -> DataFrame:
+    """Most frequent words of text files without those of a stop-word file, saved as one CSV file."""
+    lines = spark.read.text(paths)
+    return save_word_report(spark, wd.top_words(lines, wd.read_stop_words(spark, stop_file), k), report)

@@ -26,8 +26,16 @@ PARSED_JSON_COLUMNS = ["batch_time", "host", "timestamp", "ts", "method", "endpo
 
 
 def is_json_object(value: str = "value"):
-    """True when the text is a JSON object (``{}`` included); NULL or False otherwise."""
-    return F.json_object_keys(F.col(value)).isNotNull()
+    """True when the text is one valid JSON object (``{}`` included); NULL or False otherwise.
+
+    Text after the object, a second object and single quotes are not valid.
+    Repeated keys are, though the strict parser refuses them.
+    """
+    text = F.col(value)
+    keys = F.json_object_keys(text)
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = F.try_parse_json(text).isNotNull() | (F.size(keys) > F.size(F.array_distinct(keys)))
+    return keys.isNotNull() & single & strict
 
 
 def parse_json_records(records: DataFrame, value_col: str = "value") -> DataFrame:

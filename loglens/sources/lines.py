@@ -14,15 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
+                      max_files: int = 1_000) -> DataFrame:
     """Stream the Parquet table ``name`` of ``data_dir``, oldest files first.
 
     A table stored as a folder (the usual layout) is streamed from that
     folder; a table stored as one local file is streamed from ``data_dir``
-    with a file-name filter, since a stream source needs a folder.
+    with a file-name filter, since a stream source needs a folder.  A
+    micro-batch takes at most ``max_files`` files.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     local = path.removeprefix("file:")
     if "://" not in local and os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
@@ -45,8 +47,8 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     whole file to one task: each file split is numbered by the row id inside
     its task (ids are consecutive within a split), and a split's offset is
     the number of lines in the earlier splits of the same file.  The table
-    of split offsets has one row per split; adaptive execution broadcasts it
-    when it is small and shuffles it otherwise.  A gzip file is one split.
+    of split offsets is broadcast, so the text is not shuffled: it has one row
+    for each split, about a millionth of the text.  A gzip file is one split.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -64,7 +66,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         "file_name", "_block", "_first",
         (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"),
     )
-    return raw.join(offsets, ["file_name", "_block"]).select(
+    return raw.join(F.broadcast(offsets), ["file_name", "_block"]).select(
         "file_name",
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "value",

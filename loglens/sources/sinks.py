@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Text that stands for NULL in CSV exports (the usual convention of text dumps).
-NULL_MARKER = "\\N"
+# Text that stands for NULL in CSV exports.  No token of a log line holds a blank,
+# and the control character keeps it apart from any written text.
+NULL_MARKER = "\\N \x1a"
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -35,7 +36,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
 
     Fields are quoted when needed and embedded line breaks survive, so the
     folder reads back with :func:`read_csv` and the same schema.  NULL is
-    written as ``\\N`` so that an empty text field stays distinct from a
+    written as a marker of its own so that an empty text field stays distinct from a
     missing one.
     """
     (df.write.mode(mode)

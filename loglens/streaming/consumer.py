@@ -39,8 +39,8 @@ def run_bounded(writer: DataStreamWriter, seconds: float | None = None) -> Strea
     """Start a stream; stop it after ``seconds``, or run it until caught up.
 
     With ``seconds=None`` the writer is switched to ``availableNow``: it
-    processes everything present at start (in bounded micro-batches) and
-    stops.  Otherwise the query runs on its own trigger for the given time.
+    processes everything present at start and stops; the source's limits on
+    files or offsets bound each micro-batch.  Otherwise the query runs on its own trigger for the given time.
     The query that was started is the one waited on and stopped.
     """
     if seconds is None:
@@ -85,18 +85,17 @@ def write_batch_to_sinks(batch: DataFrame, batch_id: int, parquet_path: str, cop
     write nothing.  With ``split``, the batch is first divided into good rows
     and quarantined rows, which go to ``quarantine_path``.
     """
-    batch.persist()
+    good, bad = split(batch) if split else (batch, None)
+    good = good.persist()  # parsed once for all three sinks
     try:
-        if batch.isEmpty():
-            return
-        good, bad = split(batch) if split else (batch, None)
-        write_parquet(good, batch_folder(parquet_path, batch_id), mode="overwrite")
-        write_parquet(good, batch_folder(copy_path, batch_id), mode="overwrite")
-        write_csv(good, batch_folder(csv_path, batch_id), header=False, mode="overwrite")
-        if bad is not None and quarantine_path:
+        if not good.isEmpty():
+            write_parquet(good, batch_folder(parquet_path, batch_id), mode="overwrite")
+            write_parquet(good, batch_folder(copy_path, batch_id), mode="overwrite")
+            write_csv(good, batch_folder(csv_path, batch_id), header=False, mode="overwrite")
+        if bad is not None and quarantine_path and not batch.isEmpty():
             write_parquet(bad, batch_folder(quarantine_path, batch_id), mode="overwrite")
     finally:
-        batch.unpersist()
+        good.unpersist()
 
 
 def stream_to_sinks(rows: DataFrame, parquet_path: str, copy_path: str, csv_path: str,

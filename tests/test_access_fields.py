@@ -100,22 +100,16 @@ def test_parser_plan_has_no_python(spark):
     assert "Python" not in plan and "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("line,expected", [
-    (BASE, dict(host="192.0.2.7", ts=TS, method="GET", endpoint="/a", protocol="HTTP/1.0",
-                status=200, content_size=512)),
-    (BASE.replace("192.0.2.7", "gateway"), dict(host="")),
-    (BASE.replace("192.0.2.7", "web.example.org"), dict(host="web.example.org")),
-    (BASE.replace("-0400", "+0530"), dict(ts=None)),
-    (BASE.replace(" 512", " -"), dict(content_size=None)),
-    (BASE.replace(" 512", " 3000000000"), dict(content_size=3000000000)),
-    (BASE.replace('"GET /a HTTP/1.0"', '"GET /a"'), dict(method="GET", endpoint="/a", protocol="")),
-    (BASE.replace('"GET /a HTTP/1.0"', '"GET /a b HTTP/1.0"'),
-     dict(method="", endpoint="", protocol="", status=200, content_size=512)),
-    (BASE + ' "-" "agent/1.0"', dict(content_size=None, status=200)),
-    ("truncated-record", dict(host="", ts=None, method="", status=None, content_size=None)),
-])
-def test_compat_field_rules(spark, line, expected):
-    df = spark.createDataFrame([(line,)], "value string")
-    got = al.parse_access_log(df, compat=True).collect()[0].asDict()
-    for key, value in expected.items():
-        assert got[key] == value, (key, got)
+def test_time_pattern_runs_once_in_a_filter(spark, tmp_dir):
+    spark.createDataFrame([("f", 1, BASE)], "file_name string, line_no long, value string").write.parquet(tmp_dir + "/t")
+    log = al.access_log(spark.read.parquet(tmp_dir + "/t"), ["date"]).where("date is not null")
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and all(line.count("[A-Za-z]{3}") <= 1 for line in filters)
+
+
+def test_size_too_large_for_a_bigint_is_still_a_size(spark):
+    lines = spark.createDataFrame([("f", 1, BASE.replace(" 512", " " + "9" * 20)), ("f", 2, BASE.replace(" 512", " -"))],
+                                  "file_name string, line_no long, value string")
+    assert [r.line_no for r in al.lines_missing_size(lines).collect()] == [2]
+    assert al.access_log_quality(lines).first().no_size_rows == 1

@@ -17,16 +17,6 @@ def test_profiles_and_cleaning(spark):
     assert pf.table_shape(spark.createDataFrame([], "a int")).first().rows == 0
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    from loglens.operators.partitioning import spread
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide) is wide
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
-
-
 def test_command_line_runner_writes_result(spark, tmp_dir):
     import os
 

@@ -42,17 +42,15 @@ def test_constant_columns_and_drop(spark):
     assert sl.constant_columns(empty).count() == 0
 
 
-def test_parse_server_log_both_modes(spark):
+def test_parse_server_log(spark):
     # Made-up server-log line for the test.
     line = '198.51.100.77 - - [05/Mar/2026:14:09:31 +0330] "GET /p HTTP/1.1" 200 5120 "ref" "agent" "-"'
     no_proto = '198.51.100.77 - - [05/Mar/2026:14:09:31 +0330] "GET /p" 404 -'
     df = spark.createDataFrame([(line,), (no_proto,)], "value string")
     strict = sl.parse_server_log(df).collect()
-    compat = sl.parse_server_log(df, compat=True).collect()
     assert (strict[0].year, strict[0].month, strict[0].day) == ("2026", "Mar", "05")
     assert (strict[0].hour, strict[0].minute) == ("14", "09")
-    assert (compat[0].hour, compat[0].minute) == ("", "")
     assert strict[0].http_version == "1.1" and strict[0].response_code == "200"
-    assert strict[0].bytes == "5120" and compat[0].bytes == ""
-    assert strict[1].endpoint == "/p" and compat[1].endpoint == '/p"'
+    assert strict[0].bytes == "5120"
+    assert strict[1].endpoint == "/p"
     assert strict[1].response_code == "404"
