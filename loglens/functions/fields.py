@@ -26,6 +26,8 @@ REQUEST_PARTS_PATTERN = r"^([^ ]+) ([^ ]+)(?: ([^ ]+))?$"
 STATUS_PATTERN = r'^[^"]*"[^"]*" ([0-9]{3})'
 # Digits right after the status and one space.
 SIZE_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} ([0-9]+)'
+# Quoted text after the size (digits or "-") and one space.
+REFERRER_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} (?:[0-9]+|-) "([^"]*)"'
 # Bracketed time with a signed four-digit offset; group 1 is the time text.
 BRACKET_TIME_PATTERN = (
     r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}\]"
@@ -93,6 +95,11 @@ def size_text(line: Column | str) -> Column:
     return F.regexp_extract(_col(line), SIZE_PATTERN, 1)
 
 
+def referrer(line: Column | str) -> Column:
+    """The referring page, '' when absent or not closed."""
+    return F.regexp_extract(_col(line), REFERRER_PATTERN, 1)
+
+
 def status(line: Column | str) -> Column:
     """Status as int, NULL when the line has none."""
     return status_text(line).try_cast("int")

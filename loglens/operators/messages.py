@@ -75,21 +75,42 @@ def pack_member_lines(lines: DataFrame, batch_size: int = DEFAULT_BATCH_LINES) -
     return packed.select("path", "member", "first_line", "line_count", "value")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def delivery_key(messages: DataFrame) -> DataFrame:
+    """Add ``digest``, which with topic, partition and key tells a message from others.
+
+    A digest instead of the value keeps shuffles and streaming state small.
+    """
+    return messages.withColumn("digest", F.sha2("value", 256))
+
+
+def without_redeliveries(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Keep the rows (with topic, partition and offset) of each message's first delivery.
+
+    Messages of one topic and partition with equal key and value are one
+    message delivered repeatedly.  Filter ``rows`` first: only they and the
+    message positions are shuffled, not the message values.
+    """
+    first = delivery_key(messages).groupBy("topic", "partition", "key", "digest").agg(
+        F.min("offset").alias("offset")).select("topic", "partition", "offset")
+    return rows.join(first, ["topic", "partition", "offset"], "left_semi")
+
+
+def decode_messages(messages: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One text row per log line of each message; end-marker messages give none.
 
     The value is split at line feeds, one trailing carriage return is removed
     from each piece, and empty pieces are dropped.  ``line_index`` is the
-    1-based position among the kept lines.  Works on streaming DataFrames.
+    1-based position among the kept lines.  Message columns named in ``extra``
+    come first.  Works on streaming DataFrames.
     """
     key = F.col("key").cast("string")
     pieces = F.split(F.col("value").cast("string"), "\n")
     kept = F.filter(F.transform(pieces, lambda p: F.regexp_replace(p, r"\r\z", "")),
                     lambda p: p != "")
     rows = messages.where(~key.eqNullSafe(END_MARKER_KEY)).select(
-        "partition", "offset", key.alias("key"),
+        *extra, "partition", "offset", key.alias("key"),
         F.posexplode(kept).alias("_pos", "line"),
     )
     return rows.select(
-        "partition", "offset", (F.col("_pos") + 1).cast("int").alias("line_index"), "key", "line"
+        *extra, "partition", "offset", (F.col("_pos") + 1).cast("int").alias("line_index"), "key", "line"
     )

@@ -237,6 +237,25 @@ def quietest_years(logs: DataFrame, code: int, k: int = 10) -> DataFrame:
     return ranked_top(status_by(logs, code, "year"), "year", k, ascending=True)
 
 
+def broken_links(requests: DataFrame) -> DataFrame:
+    """Endpoints answered with 404 and the pages that link to them.
+
+    ``requests`` has endpoint, referrer, status and ts; rows without a
+    referring page ('' or '-') are left out.
+    """
+    linked = filter_status(requests, 404).where(~F.col("referrer").isin("", "-"))
+    return linked.groupBy("endpoint", "referrer").agg(
+        F.count("*").alias("requests"), F.max("ts").alias("last_seen"))
+
+
+def hourly_traffic(requests: DataFrame) -> DataFrame:
+    """Requests, not-found answers and server errors per clock hour; works on streams."""
+    timed = requests.where("ts is not null and status is not null")
+    return timed.groupBy(F.window("ts", "1 hour").start.alias("hour_start")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status") == 404).alias("not_found"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"))
+
+
 def preview(df: DataFrame, n: int = 5, order_by: list[Column] | None = None) -> DataFrame:
     """First ``n`` rows; repeatable only when ``order_by`` is a total order."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

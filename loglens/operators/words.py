@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import has_long_word, tokens
@@ -49,6 +49,25 @@ def remove_stop_words(counts: DataFrame, stop_words: DataFrame | Iterable[str])
     return counts.join(stop, "word", "left_anti")
 
 
+def keywords(lines: DataFrame, stop_words: DataFrame | Iterable[str], k: int = 10,
+             document: str = "file_name") -> DataFrame:
+    """The ``k`` words that best set each document apart from the others.
+
+    A word scores its count in the document times the logarithm of (all
+    documents / documents that contain it).  Words of every document are left
+    out; ties go to the smaller word.
+    """
+    counts = remove_stop_words(
+        tokenize(lines, keys=[document]).groupBy(document, "word").agg(F.count("*").alias("count")), stop_words)
+    documents = counts.select(F.count_distinct(document)).first()[0]
+    spread = counts.groupBy("word").agg(F.count("*").alias("books")).where(F.col("books") < documents)
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.round(F.col("count") * F.log(F.lit(documents) / F.col("books")), 6))
+    order = Window.partitionBy(document).orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(document, "rank", "word", "count", "books", "score"))
+
+
 def keep_long_words(counts: DataFrame, min_run: int = 6) -> DataFrame:
     """Keep words holding a bounded run of ``min_run`` or more ASCII word characters."""
     return counts.where(has_long_word("word", min_run))

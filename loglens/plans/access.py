@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 from loglens.operators import access_log as al
 from loglens.operators import profiling as pf
 from loglens.operators import reports as rp
+from loglens.operators import sessions
 from loglens.session import scratch_path
 from loglens.sources.lines import read_lines, read_table
 from loglens.sources.sinks import read_csv, write_csv, write_parquet
@@ -245,3 +246,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [pf.table_shape(df).select(F.lit(name).alias("table_name"), F.col("rows").alias("row_count"),
                                       F.lit(len(columns)).alias("column_count")) for name, df, columns in shapes]
     return rows[0].union(rows[1]).union(rows[2])
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each host, with start, end, length, entry page and exit page."""
+    return sessions.visitor_sessions(logs(spark, data_dir, "host", "ts", "endpoint"))

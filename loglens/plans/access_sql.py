@@ -274,3 +274,17 @@ SELECT rank, year, count FROM (
 LOG_PREVIEW_SQL = ACCESS_LOG_CTE + """
 SELECT * FROM logs ORDER BY ts ASC NULLS LAST, file_name, line_no LIMIT 5
 """
+
+VISITOR_SESSIONS_SQL = ACCESS_LOG_CTE + """
+, marked AS (
+    SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 30 MINUTE, true)::INTEGER AS starts
+    FROM logs WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY ts, file_name, line_no)
+), numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY ts, file_name, line_no ROWS UNBOUNDED PRECEDING) AS visit
+    FROM marked
+)
+SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS requests,
+    first(endpoint ORDER BY ts, file_name, line_no) AS entry_endpoint,
+    last(endpoint ORDER BY ts, file_name, line_no) AS exit_endpoint
+FROM numbered GROUP BY host, visit
+"""

@@ -8,12 +8,17 @@ runs until caught up, and returns what was stored, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions import fields
 from loglens.operators import messages as msg
-from loglens.operators.server_log import parse_server_log
+from loglens.operators import reports as rp
+from loglens.operators.access_log import access_log, parse_access_log
+from loglens.operators.server_log import parse_server_log, prepare_server_log
 from loglens.session import scratch_path
 from loglens.sources.archives import archive_profile, read_archives
 from loglens.sources.archives import read_zip_lines as zip_lines
@@ -22,6 +27,7 @@ from loglens.sources.json_records import invalid_json_records
 from loglens.sources.json_records import parse_json_records as parse_records
 from loglens.sources.json_records import split_json_records
 from loglens.sources.lines import read_lines, read_table, read_table_stream
+from loglens.sources.sinks import write_parquet
 from loglens.streaming import consumer
 from loglens.streaming.topics import (
     MESSAGE_RECORD_SCHEMA,
@@ -37,6 +43,7 @@ PARSED_MESSAGES_SCHEMA = (
     "partition int, offset bigint, line_index int, host string, ts timestamp_ntz, method string, "
     "endpoint string, protocol string, status int, content_size bigint"
 )
+HOURLY_TRAFFIC_SCHEMA = "hour_start timestamp_ntz, requests bigint, not_found bigint, server_errors bigint"
 PARSED_JSON_STREAM_SCHEMA = (
     "batch_time timestamp_ntz, host string, ts timestamp_ntz, method string, endpoint string, "
     "protocol string, status int, content_size bigint, date date, year int, month int, day int, "
@@ -159,6 +166,98 @@ def message_stream_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PARSED_MESSAGES_SCHEMA).parquet(path)
 
 
+def _stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a sink folder; none if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def stream_difference(spark: SparkSession, path: str, messages: DataFrame) -> DataFrame:
+    """Rows by which a streamed Parquet folder and a batch parse of the messages differ.
+
+    ``side`` tells which of the two has the row more often; each surplus copy
+    is a row.  Both are compared in one shuffle of signed counts.
+    """
+    streamed = _stored_rows(spark, path, PARSED_MESSAGES_SCHEMA)
+    batch = consumer.parse_log_stream(messages)
+    both = streamed.withColumn("n", F.lit(1)).unionByName(batch.withColumn("n", F.lit(-1)))
+    surplus = both.groupBy(*batch.columns).agg(F.sum("n").alias("n")).where("n != 0")
+    side = F.when(F.col("n") > 0, "stream").otherwise("batch")
+    return surplus.select(F.explode(F.array_repeat(side, F.abs("n").cast("int"))).alias("side"), *batch.columns)
+
+
+def stream_vs_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into Parquet and compare it with a batch parse; no rows if all is well."""
+    path = scratch_path(spark, "parsed-messages")
+    consume_messages_to_parquet(_message_stream(spark, data_dir), path, path + "-checkpoint")
+    return stream_difference(spark, path, read_table(spark, data_dir, "log_messages"))
+
+
+def consume_hourly_traffic(messages: DataFrame, path: str, checkpoint: str, seconds: float | None = None) -> None:
+    """Count a message stream's requests per hour, each redelivered message once.
+
+    Lines may arrive at any time, so the state keeps every hour and a digest of
+    every message.  Changed hours are stored below ``path`` with each micro-batch.
+    """
+    once = msg.delivery_key(messages).dropDuplicates(["topic", "partition", "key", "digest"])
+    traffic = rp.hourly_traffic(consumer.parse_log_stream(once))
+    consumer.run_bounded(consumer.stream_updates(traffic, path, checkpoint), seconds)
+
+
+def read_hourly_traffic(spark: SparkSession, path: str) -> DataFrame:
+    """Current counts of :func:`consume_hourly_traffic`."""
+    updates = _stored_rows(spark, path, HOURLY_TRAFFIC_SCHEMA + ", batch_id bigint")
+    return consumer.latest_rows(updates, ["hour_start"])
+
+
+def topic_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor of requests, not-found answers and server errors per hour of the topic."""
+    path = scratch_path(spark, "hourly-traffic")
+    consume_hourly_traffic(_message_stream(spark, data_dir), path, path + "-checkpoint")
+    return read_hourly_traffic(spark, path)
+
+
+def _topic_requests(messages: DataFrame) -> DataFrame:
+    """Parsed lines of the messages, with topic and referring page."""
+    lines = msg.decode_messages(messages, extra=["topic"]).withColumnRenamed("line", "value")
+    return parse_access_log(lines).withColumn("referrer", fields.referrer("value")).drop("value")
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that send visitors to endpoints answering 404, each redelivered message counted once."""
+    messages = read_table(spark, data_dir, "log_messages")
+    missed = _topic_requests(messages).where("status = 404")
+    return rp.broken_links(msg.without_redeliveries(missed, messages))
+
+
+def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of log files, archives, the topic, JSON records and the stored server log in one table.
+
+    Every request with a status is kept; missing text is '' and a missing size 0.
+    """
+    messages = read_table(spark, data_dir, "log_messages")
+    sources = {
+        "access": access_log(read_table(spark, data_dir, "access_lines")),
+        "archive": parse_access_log(read_zip_lines(spark, data_dir)),
+        "topic": msg.without_redeliveries(_topic_requests(messages).where("status is not null"), messages),
+        "json": parse_json_records(spark, data_dir),
+        "server": prepare_server_log(read_table(spark, data_dir, "server_records")),
+    }
+    parts = []
+    for source, rows in sources.items():
+        date = F.col("date") if "date" in rows.columns else F.to_date("ts")
+        text = [F.coalesce(c, F.lit("")).alias(c) for c in ("method", "endpoint", "protocol")]
+        parts.append(rows.where("status is not null").select(
+            F.lit(source).alias("source"), F.coalesce("host", F.lit("")).alias("host"), "ts", *text, "status",
+            F.coalesce("content_size", F.lit(0)).cast("bigint").alias("content_size"), date.alias("date")))
+    path = write_parquet(reduce(DataFrame.unionByName, parts), scratch_path(spark, "request-history"))
+    return spark.read.schema(parts[0].schema).parquet(path)
+
+
 def stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print every micro-batch of parsed message rows; returns the rows printed."""
     rows = consumer.parse_log_stream(_message_stream(spark, data_dir))
@@ -194,11 +293,5 @@ def json_stream_to_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine_path=f"{base}/quarantine", split=_json_rows,
     )
     consumer.run_bounded(writer)
-    try:
-        stored = spark.read.schema(PARSED_JSON_STREAM_SCHEMA).parquet(f"{base}/parquet")
-        return consumer.drop_batch_id(stored).select(*PARSED_JSON_STREAM_COLUMNS)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # Every micro-batch was empty, so no sink folder was written.
-        return spark.createDataFrame([], PARSED_JSON_STREAM_SCHEMA)
+    stored = _stored_rows(spark, f"{base}/parquet", PARSED_JSON_STREAM_SCHEMA)
+    return consumer.drop_batch_id(stored).select(*PARSED_JSON_STREAM_COLUMNS)

@@ -120,3 +120,25 @@ SELECT "partition", "offset", line_index,
     regexp_extract(line, '^[^"]*"[^"]*" [0-9]{3} ([0-9]+)', 1) AS bytes
 FROM r
 """
+
+# Parsed lines with their text, each redelivered message once.
+SINGLE_DELIVERIES_CTE = MESSAGE_LINES_CTE.replace("FROM log_messages", """FROM (
+        SELECT * FROM log_messages
+        QUALIFY row_number() OVER (PARTITION BY topic, "partition", key, value ORDER BY "offset") = 1
+    )""") + ", src AS (SELECT line AS value FROM lines)," + parse_lines_fragment("value")
+
+BROKEN_LINKS_SQL = SINGLE_DELIVERIES_CTE + r"""
+, linked AS (
+    SELECT *, regexp_extract(value, '^[^"]*"[^"]*" [0-9]{3} ([0-9]+|-) "([^"]*)"', 2) AS referrer
+    FROM parsed WHERE status = 404
+)
+SELECT endpoint, referrer, count(*)::BIGINT AS requests, max(ts) AS last_seen
+FROM linked WHERE referrer NOT IN ('', '-') GROUP BY endpoint, referrer
+"""
+
+TOPIC_TRAFFIC_BY_HOUR_SQL = SINGLE_DELIVERIES_CTE + """
+SELECT date_trunc('hour', ts) AS hour_start, count(*)::BIGINT AS requests,
+    count(*) FILTER (status = 404)::BIGINT AS not_found,
+    count(*) FILTER (status BETWEEN 500 AND 599)::BIGINT AS server_errors
+FROM parsed WHERE ts IS NOT NULL AND status IS NOT NULL GROUP BY hour_start
+"""

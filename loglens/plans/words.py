@@ -40,6 +40,11 @@ def long_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wd.keep_long_words(word_counts(spark, data_dir))
 
 
+def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten words that set each book apart from the others."""
+    return wd.keywords(corpus_lines(spark, data_dir), stop_words(spark, data_dir))
+
+
 def save_word_report(spark: SparkSession, ranked: DataFrame, path: str) -> DataFrame:
     """Write ``word,count`` rows in rank order as one CSV file; return them read back with rank."""
     order = [F.col("count").desc(), F.col("word").asc()]

@@ -47,3 +47,19 @@ SELECT rank, word, count FROM (
     SELECT row_number() OVER (ORDER BY count DESC, word ASC)::INTEGER AS rank, word, count FROM long_words
 ) WHERE rank <= 100
 """
+
+BOOK_KEYWORDS_SQL = TOKENS_CTE + """
+, per_book AS (
+    SELECT file_name, word, count(*)::BIGINT AS count FROM tokens
+    WHERE word IN (SELECT word FROM content) GROUP BY file_name, word
+), spread AS (
+    SELECT word, count(*)::BIGINT AS books FROM per_book GROUP BY word
+), scored AS (
+    SELECT file_name, word, count, books,
+        round(count * ln((SELECT count(DISTINCT file_name) FROM per_book) / books), 6) AS score
+    FROM per_book JOIN spread USING (word) WHERE books < (SELECT count(DISTINCT file_name) FROM per_book)
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word)::INTEGER AS rank FROM scored
+)
+SELECT file_name, rank, word, count, books, score FROM ranked WHERE rank <= 10
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglens.functions.fields import calendar_columns
@@ -113,6 +114,21 @@ def stream_to_sinks(rows: DataFrame, parquet_path: str, copy_path: str, csv_path
             .trigger(processingTime=interval))
 
 
+def stream_updates(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Store the rows that each micro-batch of an aggregated stream adds or changes."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(batch, batch_folder(path, batch_id), mode="overwrite")
+
+    return rows.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+
+
+def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The last stored version of each row of :func:`stream_updates`."""
+    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    return updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_last")).select(
+        *keys, *[F.col("_last")[c].alias(c) for c in values])
+
+
 def drop_batch_id(df: DataFrame) -> DataFrame:
     """Sink folders read back carry the ``batch_id`` folder as a column; drop it."""
     return df.drop("batch_id") if "batch_id" in df.columns else df

@@ -46,6 +46,7 @@ CASES = [
     (access.top_not_found_hosts, access_sql.TOP_NOT_FOUND_HOSTS_SQL),
     (access.peak_not_found_days, access_sql.PEAK_NOT_FOUND_DAYS_SQL),
     (access.quietest_not_found_years, access_sql.QUIETEST_NOT_FOUND_YEARS_SQL),
+    (access.visitor_sessions, access_sql.VISITOR_SESSIONS_SQL),
     (server.server_log_prepare, server_sql.SERVER_LOG_PREPARE_SQL),
     (server.copy_log_dataset, server_sql.COPY_LOG_DATASET_SQL),
     (server.null_counts, server_sql.NULL_COUNTS_SQL),
@@ -68,12 +69,15 @@ CASES = [
     (ingest.json_stream_to_sinks, ingest_sql.JSON_STREAM_TO_SINKS_SQL),
     (ingest.quarantined_json_records, ingest_sql.QUARANTINED_JSON_RECORDS_SQL),
     (ingest.parse_server_lines, ingest_sql.PARSE_SERVER_LINES_SQL),
+    (ingest.broken_links, ingest_sql.BROKEN_LINKS_SQL),
+    (ingest.topic_traffic_by_hour, ingest_sql.TOPIC_TRAFFIC_BY_HOUR_SQL),
     (words.tokenize_words, words_sql.TOKENIZE_WORDS_SQL),
     (words.word_counts, words_sql.WORD_COUNTS_SQL),
     (words.content_word_counts, words_sql.CONTENT_WORD_COUNTS_SQL),
     (words.long_word_counts, words_sql.LONG_WORD_COUNTS_SQL),
     (words.top_words, words_sql.TOP_WORDS_SQL),
     (words.top_long_words, words_sql.TOP_LONG_WORDS_SQL),
+    (words.book_keywords, words_sql.BOOK_KEYWORDS_SQL),
     (clusters.index_categories, clusters_sql.INDEX_CATEGORIES_SQL),
     (clusters.scaled_features, clusters_sql.SCALED_FEATURES_SQL),
     (clusters.silhouette_score, clusters_sql.SILHOUETTE_SCORE_SQL),
