@@ -24,6 +24,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import MinMaxScaler, PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,10 @@ KMEANS_MAX_ITER = 1_000
 KMEANS_TOL = 1e-9
 
 
-def clustering_input(prepared: DataFrame) -> DataFrame:
-    """Requests with a status; a missing size counts as 0."""
+def clustering_input(prepared: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Requests with a status; a missing size counts as 0.  Columns named in ``extra`` come first."""
     return prepared.where(F.col("status").isNotNull()).select(
-        "host", "method", "endpoint", "status",
+        *extra, "host", "method", "endpoint", "status",
         F.coalesce(F.col("content_size"), F.lit(0).cast("bigint")).alias("content_size"),
     )
 
@@ -105,10 +106,25 @@ class FrequencyIndexer(Estimator, HasInputCols, HasOutputCols):
         return model
 
 
-class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols):
+class _IndexWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.index.write.parquet(f"{path}/index")
+
+
+class _IndexReader(DefaultParamsReader):
+    def load(self, path: str) -> "FrequencyIndexerModel":
+        model = super().load(path)
+        model.index = self.sparkSession.read.parquet(f"{path}/index")
+        return model
+
+
+class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols, MLReadable, MLWritable):
     """Fitted :class:`FrequencyIndexer`: the index table, joined to rows on transform.
 
-    Adaptive execution picks the join by the size of the index in bytes.
+    Adaptive execution picks the join by the size of the index in bytes.  A value
+    that was not seen when fitting gets the number of known values as its index.
+    Works on streaming DataFrames, and is saved and loaded with its pipeline.
     """
 
     def __init__(self, index: DataFrame | None = None):
@@ -117,10 +133,18 @@ class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = dataset
+        known = dict(self.index.groupBy("column_name").count().collect())
         for col, name in zip(self.getInputCols(), self.getOutputCols()):
-            out = _attach_index(out, self.index, col, name)
+            out = _attach_index(out, self.index, col, name).fillna(float(known.get(col, 0)), [name])
         return out
 
+    def write(self) -> _IndexWriter:
+        return _IndexWriter(self)
+
+    @classmethod
+    def read(cls) -> _IndexReader:
+        return _IndexReader(cls)
+
 
 # Features, PCA and k-means ---------------------------------------------------------
 
@@ -144,10 +168,15 @@ def _with_numeric(requests: DataFrame) -> DataFrame:
     )
 
 
-def scaled_features(requests: DataFrame) -> DataFrame:
-    """Requests with their five features scaled to [0, 1] (a constant one becomes 0.5)."""
-    model = Pipeline(stages=feature_stages()).fit(_with_numeric(requests))
-    scaled = model.transform(_with_numeric(requests))
+def indexed_requests(requests: DataFrame) -> DataFrame:
+    """Requests with their five unscaled features; store it, as every later step reads it again."""
+    numeric = _with_numeric(requests)
+    return feature_stages()[0].fit(numeric).transform(numeric)
+
+
+def scaled_features(indexed: DataFrame) -> DataFrame:
+    """Indexed requests with their five features scaled to [0, 1] (a constant one becomes 0.5)."""
+    scaled = Pipeline(stages=feature_stages()[1:]).fit(indexed).transform(indexed)
     arr = vector_to_array("scaled")
     return scaled.select(*REQUEST_COLUMNS, *[arr[i].alias(n) for i, n in enumerate(SCALED_COLUMNS)])
 
@@ -272,13 +301,21 @@ def cluster_requests(requests: DataFrame, k: int = 4, components: int = 2,
         converged(fitted[-1])
     finally:
         vectors.unpersist()
-    arr = vector_to_array("pca")
     model = PipelineModel(fitted)
-    labelled = model.transform(numeric).select(
-        *REQUEST_COLUMNS, *[arr[i].alias(f"pc{i + 1}") for i in range(components)],
+    return model, label_requests(model, requests.select(*REQUEST_COLUMNS), components)
+
+
+def label_requests(model: PipelineModel, requests: DataFrame, components: int = 2) -> DataFrame:
+    """Add the projection and the cluster that a fitted model gives each request.
+
+    Works on batch and streaming DataFrames.  Requests need not have been part of
+    the fit: their scaled features may then lie outside 0 to 1.
+    """
+    arr = vector_to_array("pca")
+    return model.transform(_with_numeric(requests)).select(
+        *requests.columns, *[arr[i].alias(f"pc{i + 1}") for i in range(components)],
         F.col("prediction").cast("int").alias("prediction"),
     )
-    return model, labelled
 
 
 def cluster_centers(model: PipelineModel) -> list[list[float]]:

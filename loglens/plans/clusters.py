@@ -9,10 +9,18 @@ crossed with POST/DELETE or other methods) so they can be checked exactly;
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.operators import clustering as cl
+from loglens.plans import ingest
 from loglens.plans.server import prepared
+from loglens.session import scratch_path
+from loglens.sources.sinks import write_parquet
+from loglens.streaming import consumer
+
+MESSAGE_POSITION = ["topic", "partition", "offset", "line_index"]
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +32,9 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.scaled_features(requests(spark, data_dir))
+    indexed = cl.indexed_requests(requests(spark, data_dir))
+    path = write_parquet(indexed, scratch_path(spark, "indexed-requests"))
+    return cl.scaled_features(spark.read.schema(indexed.schema).parquet(path))
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +68,26 @@ def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.cluster_mean_points(cluster_requests(spark, data_dir))
 
 
+def label_topic_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the request clusters, then label stored and newly arriving requests alike.
+
+    The saved model labels the stored server log (``source`` 'stored') and, as a
+    stream, every request line of the log topic ('topic').
+    """
+    base = scratch_path(spark, "request-clusters")
+    fit_clusters(spark, data_dir)[0].write().save(f"{base}/model")
+    model = PipelineModel.load(f"{base}/model")
+
+    lines = ingest.topic_requests(ingest.message_stream(spark, data_dir))
+    arriving = cl.label_requests(model, cl.clustering_input(lines, MESSAGE_POSITION))
+    consumer.run_bounded(consumer.stream_to_parquet(arriving, f"{base}/topic", f"{base}/checkpoint"))
+    topic = ingest.stored_rows(spark, f"{base}/topic", arriving.schema)
+    stored = cl.label_requests(model, requests(spark, data_dir))
+    return stored.select(F.lit("stored").alias("source"), "*").unionByName(
+        topic.select(F.lit("topic").alias("source"), "*"), allowMissingColumns=True).select(
+        "source", *arriving.columns)
+
+
 def labelled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.fixed_labels(requests(spark, data_dir))
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglens.functions import fields
 from loglens.operators import messages as msg
@@ -135,7 +136,7 @@ def parse_server_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                                          lines["line"].alias("value")))
 
 
-def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_stream(spark, data_dir, "log_messages", MESSAGE_RECORD_SCHEMA)
 
 
@@ -162,11 +163,11 @@ def consume_topic_to_parquet(spark: SparkSession, servers: str, topic: str, path
 def message_stream_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from the earliest offset into Parquet until caught up."""
     path = scratch_path(spark, "parsed-messages")
-    consume_messages_to_parquet(_message_stream(spark, data_dir), path, path + "-checkpoint")
+    consume_messages_to_parquet(message_stream(spark, data_dir), path, path + "-checkpoint")
     return spark.read.schema(PARSED_MESSAGES_SCHEMA).parquet(path)
 
 
-def _stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stored_rows(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Rows of a sink folder; none if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -182,7 +183,7 @@ def stream_difference(spark: SparkSession, path: str, messages: DataFrame) -> Da
     ``side`` tells which of the two has the row more often; each surplus copy
     is a row.  Both are compared in one shuffle of signed counts.
     """
-    streamed = _stored_rows(spark, path, PARSED_MESSAGES_SCHEMA)
+    streamed = stored_rows(spark, path, PARSED_MESSAGES_SCHEMA)
     batch = consumer.parse_log_stream(messages)
     both = streamed.withColumn("n", F.lit(1)).unionByName(batch.withColumn("n", F.lit(-1)))
     surplus = both.groupBy(*batch.columns).agg(F.sum("n").alias("n")).where("n != 0")
@@ -193,7 +194,7 @@ def stream_difference(spark: SparkSession, path: str, messages: DataFrame) -> Da
 def stream_vs_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into Parquet and compare it with a batch parse; no rows if all is well."""
     path = scratch_path(spark, "parsed-messages")
-    consume_messages_to_parquet(_message_stream(spark, data_dir), path, path + "-checkpoint")
+    consume_messages_to_parquet(message_stream(spark, data_dir), path, path + "-checkpoint")
     return stream_difference(spark, path, read_table(spark, data_dir, "log_messages"))
 
 
@@ -210,18 +211,18 @@ def consume_hourly_traffic(messages: DataFrame, path: str, checkpoint: str, seco
 
 def read_hourly_traffic(spark: SparkSession, path: str) -> DataFrame:
     """Current counts of :func:`consume_hourly_traffic`."""
-    updates = _stored_rows(spark, path, HOURLY_TRAFFIC_SCHEMA + ", batch_id bigint")
+    updates = stored_rows(spark, path, HOURLY_TRAFFIC_SCHEMA + ", batch_id bigint")
     return consumer.latest_rows(updates, ["hour_start"])
 
 
 def topic_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor of requests, not-found answers and server errors per hour of the topic."""
     path = scratch_path(spark, "hourly-traffic")
-    consume_hourly_traffic(_message_stream(spark, data_dir), path, path + "-checkpoint")
+    consume_hourly_traffic(message_stream(spark, data_dir), path, path + "-checkpoint")
     return read_hourly_traffic(spark, path)
 
 
-def _topic_requests(messages: DataFrame) -> DataFrame:
+def topic_requests(messages: DataFrame) -> DataFrame:
     """Parsed lines of the messages, with topic and referring page."""
     lines = msg.decode_messages(messages, extra=["topic"]).withColumnRenamed("line", "value")
     return parse_access_log(lines).withColumn("referrer", fields.referrer("value")).drop("value")
@@ -230,7 +231,7 @@ def _topic_requests(messages: DataFrame) -> DataFrame:
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that send visitors to endpoints answering 404, each redelivered message counted once."""
     messages = read_table(spark, data_dir, "log_messages")
-    missed = _topic_requests(messages).where("status = 404")
+    missed = topic_requests(messages).where("status = 404")
     return rp.broken_links(msg.without_redeliveries(missed, messages))
 
 
@@ -243,7 +244,7 @@ def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {
         "access": access_log(read_table(spark, data_dir, "access_lines")),
         "archive": parse_access_log(read_zip_lines(spark, data_dir)),
-        "topic": msg.without_redeliveries(_topic_requests(messages).where("status is not null"), messages),
+        "topic": msg.without_redeliveries(topic_requests(messages).where("status is not null"), messages),
         "json": parse_json_records(spark, data_dir),
         "server": prepare_server_log(read_table(spark, data_dir, "server_records")),
     }
@@ -260,7 +261,7 @@ def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print every micro-batch of parsed message rows; returns the rows printed."""
-    rows = consumer.parse_log_stream(_message_stream(spark, data_dir))
+    rows = consumer.parse_log_stream(message_stream(spark, data_dir))
     consumer.run_bounded(consumer.stream_to_console(rows).option(
         "checkpointLocation", scratch_path(spark, "console-checkpoint")))
     return consumer.parse_log_stream(read_table(spark, data_dir, "log_messages"))
@@ -293,5 +294,5 @@ def json_stream_to_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine_path=f"{base}/quarantine", split=_json_rows,
     )
     consumer.run_bounded(writer)
-    stored = _stored_rows(spark, f"{base}/parquet", PARSED_JSON_STREAM_SCHEMA)
+    stored = stored_rows(spark, f"{base}/parquet", PARSED_JSON_STREAM_SCHEMA)
     return consumer.drop_batch_id(stored).select(*PARSED_JSON_STREAM_COLUMNS)

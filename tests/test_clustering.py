@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from helpers import data_dir
 from loglens.operators import clustering as cl
 from loglens.plans import clusters
+from loglens.sources.lines import read_table
+from loglens.streaming.consumer import parse_log_stream
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +118,37 @@ def test_sweep_cost_is_sum_of_squared_distances(spark):
     assign = d.argmin(1)
     for j in range(3):
         assert np.allclose(pts[assign == j].mean(0), centres[j], atol=1e-6)
+
+
+def test_saved_model_labels_unseen_requests(spark, tmp_dir):
+    # Made-up requests: the last two rows hold values that were not there when fitting.
+    schema = "host string, method string, endpoint string, status int, content_size bigint"
+    seen = [("a", "GET", "/x", 200, 10), ("a", "GET", "/y", 404, 0), ("b", "POST", "/x", 500, 90),
+            ("c", "GET", "/z", 200, 50), ("a", "GET", "/x", 200, 10)]
+    known = spark.createDataFrame(seen, schema)
+    model, labelled = cl.cluster_requests(known, k=2)
+    model.write().save(f"{tmp_dir}/model")
+    loaded = PipelineModel.load(f"{tmp_dir}/model")
+    assert sorted(cl.label_requests(loaded, known).collect()) == sorted(labelled.collect())
+
+    new = spark.createDataFrame([("new", "GET", "/x", 200, 180), (None, "PUT", "/new", 200, 0)], schema)
+    rows = loaded.transform(cl._with_numeric(new)).select(*cl.INDEX_COLUMNS, "scaled", "pca", "prediction").collect()
+    assert sorted(tuple(r[:3]) for r in rows) == [(3.0, 0.0, 0.0), (3.0, 2.0, 3.0)]
+    assert max(r.scaled[1] for r in rows) == 2.0
+    for r in rows:
+        distances = [((r.pca.toArray() - c) ** 2).sum() for c in cl.cluster_centers(loaded)]
+        assert r.prediction == int(np.argmin(distances))
+
+
+def test_stored_and_topic_requests_go_to_the_nearest_centre(spark):
+    folder = data_dir("sf0.001")
+    rows = clusters.label_topic_requests(spark, folder).toPandas()
+    stored, topic = rows[rows.source == "stored"], rows[rows.source == "topic"]
+    assert len(stored) == clusters.requests(spark, folder).count()
+    lines = parse_log_stream(read_table(spark, folder, "log_messages")).where("status is not null")
+    assert len(topic) == lines.count() and stored.topic.isna().all() and topic.topic.notna().all()
+    centres = stored.groupby("prediction")[["pc1", "pc2"]].mean().sort_index()
+    assert len(centres) == 4
+    points = rows[["pc1", "pc2"]].to_numpy()
+    distances = ((points[:, None] - centres.to_numpy()[None]) ** 2).sum(-1)
+    assert (distances[np.arange(len(rows)), rows.prediction] <= distances.min(1) + 1e-9).all()
