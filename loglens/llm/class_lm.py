@@ -1,12 +1,12 @@
 """Class-based bigram language model: exchange clustering, smoothed perplexity.
 
-Words fall into classes; a text's probability is the product of class
-transitions and of word emissions within the class.  Frequent words are moved
-between classes by the exchange algorithm until the likelihood of the training
-bigrams stops growing; all other words start in groups by their ending, which
-move as one.  Word counts cover the whole training text.  Scoring looks up
-frequent words in a bounded table within each task and joins only the rare rest
-with the full counts.
+Every word falls into a class; a text's probability is the product of class
+transitions and of word emissions within the class.  The most frequent words are
+first moved between classes one by one, while all others move in groups by their
+ending.  From there, rounds over the whole vocabulary move each word to its best
+class, until the likelihood of the training bigrams stops growing.  Words, their
+counts and classes stay a distributed table.  Tasks look up frequent words in a
+bounded part of it and join only the rare rest.
 """
 
 from __future__ import annotations
@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import CACHE_ENTRIES, map_texts, rows_with_text, stored, words
 
-#: Groups of rarer words by ending; the group is the low bits of a word's token number.
+#: Groups of words by ending; the group is the low bits of a word's token number.
 GROUPS = 64
-#: Words that move between classes one by one, and words whose counts each task holds.
+#: Words that move one by one before the rounds over all words, and most words that each task holds.
 CLUSTERED, FREQUENT = 1_024, 1 << 18
 CLASSES = 64
+#: Rounds go on while each adds this much to the log likelihood of a training word.
+LEAST_GAIN = 0.02
+#: Words of text whose neighbours are counted at a time.
+BLOCK = 1 << 21
 #: Ends each text; not a word, since it is a blank.
 END = b"\n"
 
@@ -94,15 +98,17 @@ def _slot_bigrams(docs: DataFrame, text: str, known: np.ndarray, numbers: np.nda
     return table.reshape(size, size)
 
 
+def h(x):
+    """x log x, the term by which counts enter the likelihood."""
+    return x * np.log(np.maximum(x, 1e-300))
+
+
 def exchange_classes(bigrams: np.ndarray, classes: int, passes: int = 8) -> np.ndarray:
     """Assign slots to classes so that the class bigram likelihood is locally largest.
 
     Each pass takes every slot out of its class and puts it where the likelihood
     gains most; it ends early when nothing moves.
     """
-    def h(x):
-        return x * np.log(np.maximum(x, 1e-300))
-
     weight = bigrams.sum(0) + bigrams.sum(1)
     member = np.empty(len(bigrams), np.int64)
     member[np.argsort(-weight, kind="stable")] = np.arange(len(bigrams)) % classes
@@ -145,22 +151,227 @@ def exchange_classes(bigrams: np.ndarray, classes: int, passes: int = 8) -> np.n
     return member
 
 
+def _numbered(batches, table: np.ndarray):
+    """Blocks of running text: token numbers, their places in ``table`` (-1: not there) and the text as indices.
+
+    One end stands between two texts, and one before the first.
+    """
+    ids, numbers, parts, size = TokenIds(), {}, [], 0
+
+    def block():
+        tokens = np.fromiter(map(ids.__getitem__, numbers), np.int64, len(numbers))
+        at = np.minimum(np.searchsorted(table, tokens), max(len(table) - 1, 0))
+        own = table[at] == tokens if len(table) else np.zeros(len(tokens), bool)
+        return tokens, np.where(own, at, -1), np.concatenate([np.array([numbers[END]]), *parts])
+
+    numbers[END] = 0
+    for batch in batches:
+        for body in batch.column(0):
+            text = [*words(body.as_py() or b""), END]
+            for word in set(text).difference(numbers):
+                numbers[word] = len(numbers)
+            parts.append(np.fromiter(map(numbers.__getitem__, text), np.int64, len(text)))
+            size += len(text)
+            if size >= BLOCK or len(numbers) >= CACHE_ENTRIES:
+                yield block()
+                numbers, parts, size = {END: 0}, [], 0
+    if parts:
+        yield block()
+
+
+def _rare_neighbours(docs: DataFrame, text: str, frequent: np.ndarray) -> DataFrame:
+    """A row for each place where a word outside ``frequent`` follows (side 0) or precedes (1) a word."""
+    def run(batches):
+        for tokens, at, body in _numbered(batches, frequent):
+            for side, (word, other) in enumerate(((body[:-1], body[1:]), (body[1:], body[:-1]))):
+                rare = at[other] < 0
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tokens[other[rare]]), pa.array(tokens[word[rare]]),
+                     pa.array(np.full(rare.sum(), side, np.int32))], names=["other", "token", "side"])
+
+    return docs.select(F.col(text).cast("binary").alias("body")).mapInArrow(run, "other long, token long, side int")
+
+
+def _lists(cells: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
+    offsets = pa.array(np.append(starts, len(cells)).astype(np.int32))
+    return [pa.ListArray.from_arrays(offsets, pa.array(x.astype(t))) for x, t in ((cells, np.int32), (counts, np.int64))]
+
+
+def _frequent_neighbours(docs: DataFrame, text: str, frequent: np.ndarray, kinds: np.ndarray,
+                         classes: int) -> DataFrame:
+    """How often frequent words of each class follow (cells from 0) or precede (from ``classes``) each word."""
+    def run(batches):
+        for tokens, at, body in _numbered(batches, frequent):
+            kind = np.where(at < 0, -1, kinds[at] if len(kinds) else -1)
+            first, second = body[:-1], body[1:]
+            after, before = kind[second], kind[first]
+            cell, count = np.unique(np.concatenate([
+                (first * 2 * classes + after)[after >= 0],
+                (second * 2 * classes + classes + before)[before >= 0]]), return_counts=True)
+            word, starts = np.unique(cell // (2 * classes), return_index=True)
+            for i in range(0, len(word), 20_000):
+                stop = starts[i + 20_000] if i + 20_000 < len(word) else len(cell)
+                part = slice(starts[i], stop)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tokens[word[i:i + 20_000]]),
+                     *_lists(cell[part] % (2 * classes), count[part], starts[i:i + 20_000] - starts[i])],
+                    names=["token", "cells", "counts"])
+
+    return (docs.select(F.col(text).cast("binary").alias("body"))
+            .mapInArrow(run, "token long, cells array<int>, counts array<bigint>"))
+
+
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, cell and count of everything in the batch's lists."""
+    cells, counts = batch.column("cells"), batch.column("counts")
+    return (np.repeat(np.arange(len(batch)), np.diff(cells.offsets.to_numpy())),
+            cells.flatten().to_numpy(), counts.flatten().to_numpy())
+
+
+def _neighbour_classes(near: DataFrame, links: DataFrame, state: DataFrame, classes: int) -> DataFrame:
+    """Every word with its class and how often words of each class, frequent or rare, stand next to it."""
+    none = F.array().cast("array<int>"), F.array().cast("array<bigint>")
+    rows = near.select("token", F.lit(-1).alias("kind"), "cells", "counts").unionAll(
+        links.join(state.select(F.col("token").alias("other"), F.col("kind").alias("near")), "other").select(
+            "token", F.lit(-1), F.array(F.col("near") + F.col("side") * classes), F.array(F.lit(1).cast("long")))
+    ).unionAll(state.select("token", "kind", *none))
+
+    def merge(batches):
+        def merged(table):
+            token, starts = np.unique(table["token"].to_numpy(), return_index=True)
+            kind = np.maximum.reduceat(table["kind"].to_numpy(), starts)
+            row, cell, count = _flat(table)
+            word = np.searchsorted(starts, row, "right") - 1
+            total = np.bincount(word * 2 * classes + cell, count, len(token) * 2 * classes).astype(np.int64)
+            full = np.flatnonzero(total)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(token), pa.array(kind), *_lists(full % (2 * classes), total[full], np.searchsorted(
+                    full, np.arange(len(token)) * 2 * classes))], names=["token", "kind", "cells", "counts"])
+
+        rest = None  # the last word's rows may go on in the next batch
+        for batch in batches:
+            if not len(batch):
+                continue
+            if rest is not None:
+                batch = pa.concat_batches([rest, batch])
+            token = batch.column("token").to_numpy()
+            last = int(np.searchsorted(token, token[-1]))
+            if last:
+                yield merged(batch.slice(0, last))
+            rest = merged(batch.slice(last))
+        if rest is not None:
+            yield rest
+
+    return rows.repartition("token").sortWithinPartitions("token").mapInArrow(
+        merge, "token long, kind int, cells array<int>, counts array<bigint>")
+
+
+def _class_bigrams(contexts: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other class."""
+    def run(batches):
+        total = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            row, cell, count = _flat(batch)
+            own = cell < classes
+            pair = batch.column("kind").to_numpy()[row[own]] * classes + cell[own]
+            total += np.bincount(pair, count[own], len(total)).astype(np.int64)
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
+
+    found = contexts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(classes * classes)
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(classes, classes)
+
+
+def best_classes(table: np.ndarray, kind: np.ndarray, row: np.ndarray, cell: np.ndarray,
+                 count: np.ndarray) -> np.ndarray:
+    """The class of each word that makes the class bigrams likeliest while all other words stay.
+
+    ``row``, ``cell`` and ``count`` say how often each class follows (cells from
+    0) or precedes (from the number of classes) each word; rows are in order.
+    """
+    classes, size = len(table), len(kind)
+    # One line for each cell: the bigram counts that a word of each class shares there.
+    lines = np.concatenate([table.T, table])
+    values, which = np.unique(count * (2 * classes) + cell, return_inverse=True)
+    line, more = lines[values % (2 * classes)], (values // (2 * classes))[:, None]
+    starts = np.searchsorted(row, np.arange(size))
+    gain = np.add.reduceat((h(line + more) - h(line))[which], starts)
+    old = lines[cell, kind[row]]
+    stay = np.add.reduceat(h(old) - h(old - count), starts)
+    every = np.arange(size)
+    for side, total in ((cell < classes, table.sum(1)), (cell >= classes, table.sum(0))):
+        n = np.bincount(row[side], count[side], size)
+        gain -= h(total + n[:, None]) - h(total)
+        stay -= h(total[kind]) - h(total[kind] - n)
+    gain[every, kind] = stay + 1e-9
+    return gain.argmax(1)
+
+
+def _moved(contexts: DataFrame, table: np.ndarray, turns: int, turn: int) -> DataFrame:
+    """Count and new class of every word; only each ``turns``-th word may move, other ones in the next turn."""
+    classes = len(table)
+
+    def run(batches):
+        for whole in batches:
+            for start in range(0, len(whole), 1_000):
+                batch = whole.slice(start, 1_000)
+                row, cell, count = _flat(batch)
+                old = batch.column("kind").to_numpy()
+                free = batch.column("token").to_numpy() // GROUPS % turns == turn % turns
+                kind = np.where(free, best_classes(table, old, row, cell, count), old)
+                before = cell >= classes
+                n = np.bincount(row[before], count[before], len(batch)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("token"), pa.array(n), pa.array(kind.astype(np.int32))],
+                                                 names=["token", "n", "kind"])
+
+    return contexts.mapInArrow(run, "token long, n long, kind int")
+
+
+def _assign_words(docs: DataFrame, text: str, state: DataFrame, least: int,
+                  classes: int) -> tuple[DataFrame, np.ndarray]:
+    """Move all words between classes until the likelihood stops growing; returns words and class bigrams.
+
+    Words that move at once may spoil each other's choice.  When that lowers the
+    likelihood, the round is undone and fewer words move at a time.
+    """
+    links, best, value, turns, turn = None, None, -np.inf, 1, 0
+    while True:
+        top = state.where(F.col("n") >= least).select("token", "kind").orderBy("token").toArrow()
+        frequent, kinds = top["token"].to_numpy(), top["kind"].to_numpy()
+        if links is None:
+            links = stored(_rare_neighbours(docs, text, frequent), "rare_neighbours")
+        contexts = stored(_neighbour_classes(_frequent_neighbours(docs, text, frequent, kinds, classes), links, state,
+                                             classes), "neighbour_classes")
+        table = _class_bigrams(contexts, classes)
+        now = (h(table).sum() - h(table.sum(0)).sum() - h(table.sum(1)).sum()) / max(table.sum(), 1)
+        gain = now - value
+        if gain > 0:
+            best, value = (state, table, contexts), now
+        if abs(gain) < LEAST_GAIN or not table.any():
+            return best[:2]
+        if gain < 0:
+            turns *= 2
+        turn += 1
+        state = stored(_moved(best[2], best[1], turns, turn), "word_classes")
+
+
 @dataclass
 class ClassModel:
     """Counts and class tables; ``counts`` stays a distributed table of all words."""
 
-    counts: DataFrame
+    counts: DataFrame        # token number, count and class of every word
     total: int
     distinct: int
-    known: np.ndarray        # token numbers of clustered words, sorted
-    numbers: np.ndarray      # their slots
     frequent: np.ndarray     # token numbers of frequent words, sorted
     frequent_counts: np.ndarray
-    member: np.ndarray       # class of each slot
+    frequent_kinds: np.ndarray
     transitions: np.ndarray  # log10 probability of a class after another
     discount: float
     class_total: np.ndarray
     unseen: np.ndarray       # count mass of unseen words in each class
+    unseen_kinds: np.ndarray  # class of unseen words by their ending's group
 
 
 def train_class_model(docs: DataFrame, text: str = "text", classes: int = CLASSES) -> ClassModel:
@@ -169,28 +380,32 @@ def train_class_model(docs: DataFrame, text: str = "text", classes: int = CLASSE
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1)),
         F.count(F.when(F.col("n") == 2, 1))).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
-    tokens, values = top["token"].to_numpy(), top["n"].to_numpy()
-    known = np.sort(tokens[:CLUSTERED])
-    numbers = GROUPS + np.arange(len(known))
-    bigrams = _slot_bigrams(docs, text, known, numbers)
-    member = exchange_classes(bigrams, classes)
-    order = np.argsort(tokens)
+    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT + 1).toArrow()
+    # Words seen at least this often fit into the table that each task holds.
+    least = top["n"][FREQUENT].as_py() + 1 if len(top) > FREQUENT else 1
+    known = np.sort(top["token"].to_numpy()[:CLUSTERED])
+    member = exchange_classes(_slot_bigrams(docs, text, known, GROUPS + np.arange(len(known))), classes)
+    first = {int(t): int(k) for t, k in zip(known, member[GROUPS:])}
+
+    def start(batches):
+        for batch in batches:
+            token = batch.column(0).to_numpy()
+            kind = [first.get(t, member[t % GROUPS]) for t in token.tolist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kind, pa.int32())], names=["token", "n", "kind"])
+
+    state = counts.select("token", "n").mapInArrow(start, "token long, n long, kind int")
+    state, table = _assign_words(docs, text, state, least, classes)
 
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    one_hot = np.eye(classes)[member]
-    table = one_hot.T @ bigrams @ one_hot
     class_total = table.sum(0)
     share = (class_total + 1) / (class_total.sum() + classes)
     transitions = np.log10((table + classes * share) / (table.sum(1, keepdims=True) + classes))
-    own = F.col("token").isin([int(x) for x in known])
-    groups = {r[0]: r[1] for r in counts.where(~own).groupBy((F.col("token") % GROUPS).alias("g"))
-              .count().collect()}
-    types = np.zeros(len(member))
-    types[GROUPS:] = 1
-    types[list(groups)] = list(groups.values())
-    return ClassModel(counts, total, distinct, known, numbers, tokens[order], values[order], member, transitions,
-                      discount, class_total, discount * np.bincount(member, types, classes) + 1)
+    types = np.zeros((GROUPS, classes))
+    for group, kind, n in state.groupBy((F.col("token") % GROUPS).alias("g"), "kind").count().collect():
+        types[group, kind] = n
+    top = state.where(F.col("n") >= least).orderBy("token").toArrow()
+    return ClassModel(state, total, distinct, top["token"].to_numpy(), top["n"].to_numpy(), top["kind"].to_numpy(),
+                      transitions, discount, class_total, discount * types.sum(0) + 1, types.argmax(1))
 
 
 def score_texts(docs: DataFrame, model: ClassModel, text: str = "text") -> DataFrame:
@@ -209,43 +424,67 @@ def score_texts(docs: DataFrame, model: ClassModel, text: str = "text") -> DataF
         ids, v = TokenIds(), local
         seen = v["frequent"]
         emission = np.log10(v["class_total"] + 1)
-        unseen = np.log10(v["unseen"])
 
         def score(texts: list[bytes]) -> list[pa.Array]:
             out = []
             for body in texts:
                 tokens = [END, *words(body), END]
                 token = np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens))
-                kind = v["member"][_slots(token, v["known"], v["numbers"])]
-                total = v["transitions"][kind[:-1], kind[1:]].sum() - emission[kind[1:]].sum()
-                token, kind = token[1:], kind[1:]
                 at = np.minimum(np.searchsorted(seen, token), max(len(seen) - 1, 0))
                 hit = seen[at] == token if len(seen) else np.zeros(len(token), bool)
-                count = v["frequent_counts"][at[hit]] if len(seen) else np.empty(0)
-                total += np.log10(count - v["discount"]).sum() + unseen[kind[~hit]].sum()
-                rare, times = np.unique(token[~hit], return_counts=True)
-                out.append((len(token), int(hit.sum()), float(np.log10(count + 1.0).sum() - len(token) * base_total),
-                            float(total), rare, times))
+                kind = np.where(hit, v["frequent_kinds"][at] if len(seen) else 0, -1)
+                if not len(seen):  # nothing was learned: ends have the class of unseen words
+                    kind[[0, -1]] = v["unseen_kinds"][token[0] % GROUPS]
+                both = (kind[:-1] >= 0) & (kind[1:] >= 0)
+                total = v["transitions"][kind[:-1][both], kind[1:][both]].sum()
+                place = np.flatnonzero(kind < 0)
+                around = kind[place - 1], kind[place + 1]
+                count = v["frequent_counts"][at[1:][hit[1:]]] if len(seen) else np.empty(0)
+                total += np.log10(count - v["discount"]).sum() - emission[kind[1:][kind[1:] >= 0]].sum()
+                if not len(seen):
+                    total += np.log10(v["unseen"][kind[-1]])
+                out.append((len(token) - 1, len(count),
+                            float(np.log10(count + 1.0).sum() - (len(token) - 1) * base_total), float(total),
+                            token[place], place, *around))
             offsets = np.cumsum([0] + [len(r[4]) for r in out])
             lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(
-                [r[i] for r in out] + [np.empty(0, np.int64)]).astype(np.int64))) for i in (4, 5)]
+                [r[i] for r in out] + [np.empty(0, np.int64)]).astype(np.int64))) for i in range(4, 8)]
             return [pa.array([r[0] for r in out], pa.int64()), pa.array([r[1] for r in out], pa.int64()),
                     pa.array([r[2] for r in out]), pa.array([r[3] for r in out]), *lists]
         return score
 
     first = stored(map_texts(rows_with_text(docs, text, keep_text=False), make,
-                             "n_tokens long, n_hot long, base double, total double, "
-                             "rare array<bigint>, times array<bigint>"), "scores")
-    # A rare word's group names its class, and so the mass it was first counted with.
-    mass = F.array(*[F.lit(float(x)) for x in m.unseen[m.member[:GROUPS]]])
-    rare = first.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(
-        "row", F.col("w.rare").alias("token"), F.col("w.times").alias("times"))
-    found = rare.join(m.counts, "token").groupBy("row").agg(
-        F.sum("times").alias("seen"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_base"),
-        F.sum(F.col("times") * (F.log10(F.col("n") - m.discount) - F.log10(
-            F.get(mass, (F.col("token") % GROUPS).cast("int"))))).alias("more"))
+                             "n_tokens long, n_hot long, base double, total double, token array<bigint>, "
+                             "place array<bigint>, before array<bigint>, after array<bigint>"), "scores")
+    # Rare words bring their class from the table of all words; neighbours that are rare too meet in their text.
+    rare = first.select("row", F.explode(F.arrays_zip("token", "place", "before", "after")).alias("w")).select(
+        "row", "w.*").join(m.counts, "token", "left")
+
+    def add(batches):
+        v = local
+        emission = np.log10(v["class_total"] + 1)
+        for batch in batches:
+            rows = batch.column(1)
+            sizes = np.diff(rows.offsets.to_numpy())
+            text = np.repeat(np.arange(len(batch)), sizes)
+            place, before, after, token, n, kind = (x.to_numpy(zero_copy_only=False) for x in rows.flatten().flatten())
+            known = n > 0
+            kind = np.where(known, kind, v["unseen_kinds"][token % GROUPS])
+            value = np.log10(np.where(known, n - v["discount"], v["unseen"][kind])) - emission[kind]
+            value += np.where(before >= 0, v["transitions"][before, kind], 0)
+            value += np.where(after >= 0, v["transitions"][kind, after], 0)
+            follows = np.flatnonzero((after[:-1] < 0) & (text[:-1] == text[1:]))
+            value[follows] += v["transitions"][kind[follows], kind[follows + 1]]
+            sums = [np.bincount(text, x, len(batch)) for x in (known, np.log10(n + 1.0), value)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
+                                             names=["row", "seen", "more_base", "more"])
+
+    found = rare.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
+        "place", "before", "after", "token", F.coalesce("n", F.lit(0)).alias("n"),
+        F.coalesce("kind", F.lit(0)).alias("kind")))).alias("rare")).mapInArrow(
+            add, "row long, seen long, more_base double, more double")
     zero = F.lit(0.0)
-    return first.drop("rare", "times").join(found, "row", "left").select(
+    return first.drop("token", "place", "before", "after").join(found, "row", "left").select(
         "doc", "n_tokens", (F.col("n_hot") + F.coalesce("seen", F.lit(0))).alias("n_known"),
         (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
         (F.col("total") + F.coalesce("more", zero)).alias("score"))

@@ -201,11 +201,40 @@ def test_class_model_is_a_probability(spark):
     model = class_lm.train_class_model(table(spark, [(i, random_words(random.Random(i), 50)) for i in range(20)]), classes=4)
     assert np.allclose((10 ** model.transitions).sum(1), 1)
     rows = model.counts.collect()
-    kind = model.member[class_lm._slots(np.array([r.token for r in rows]), model.known, model.numbers)]
-    seen = np.bincount(kind, [r.n - model.discount for r in rows], 4)
+    seen = np.bincount([r.kind for r in rows], [r.n - model.discount for r in rows], 4)
     assert np.allclose((seen + model.unseen) / (model.class_total + 1), 1)
 
 
+@pytest.mark.parametrize("frequent", [20, 1 << 18])
+def test_rare_words_get_classes_from_their_neighbours(spark, monkeypatch, frequent):
+    monkeypatch.setattr(class_lm, "CLUSTERED", 20)
+    monkeypatch.setattr(class_lm, "FREQUENT", frequent)
+    rng = random.Random(3)
+    # Words of two kinds take turns; the ending says nothing about the kind.
+    texts = [" ".join(f"{'ab'[i % 2]}{int(400 * rng.random() ** 2)}xyz" for i in range(80)) for _ in range(200)]
+    model = class_lm.train_class_model(table(spark, enumerate(texts)), classes=4)
+    kinds = {r.token: r.kind for r in model.counts.collect()}
+    counts, ids = Counter(w for t in texts for w in t.encode().split()), class_lm.TokenIds()
+    assert len(kinds) == len(counts) + 1
+    by_class = {}
+    for word in counts:
+        by_class.setdefault(kinds[ids[word]], Counter())[word[:1]] += 1
+    assert sum(max(c.values()) for c in by_class.values()) > 0.9 * len(counts)
+
+    # Scores equal those of a walk through each text with all words at hand.
+    rows = {r.token: r for r in model.counts.collect()}
+    new = [*texts[:5], "never a1xyz seen before", None]
+    for r in class_lm.score_texts(table(spark, enumerate(new)), model).select("doc.doc_id", "score").collect():
+        last, score = rows[ids[class_lm.END]].kind, 0
+        for word in (new[r.doc_id] or "").encode().split() + [class_lm.END]:
+            row = rows.get(ids[word])
+            kind = row.kind if row else model.unseen_kinds[ids[word] % class_lm.GROUPS]
+            mass = row.n - model.discount if row else model.unseen[kind]
+            score += model.transitions[last, kind] + np.log10(mass / (model.class_total[kind] + 1))
+            last = kind
+        assert abs(score - r.score) < 1e-6
+
+
 def test_mixing_reaches_its_targets(spark):
     rng = random.Random(2)
     words = {"x": "uno dos tres cuatro", "y": "one two three four", "z": "eins zwei drei vier"}
