@@ -84,10 +84,6 @@ FORMS = [
     (2, 0.7, r"(?:the )?{} licen[sc]e"),
 ]
 
-#: A text without any of these holds no licence statement.
-SIGNS = re.compile(rb"licen[sc]|apache|copyright|cc by|creative commons|under the|subject to|"
-                   rb"governed by|permitted by|covered by|in accordance with")
-
 #: Delimiters become blanks and A-Z lower case; digits, letters and bytes from 0x80 make up words.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                     for c in range(256))
@@ -146,22 +142,20 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
             for raw in texts:
                 tokens = raw.translate(_WORD_BYTES).split()
                 row = [len(tokens), 0, None, None, "", "", 0.0, []]
-                joined = b" ".join(tokens)
-                if SIGNS.search(joined):
-                    flat = joined.decode("utf-8", "replace")
-                    places = [(m.start(), label) for pattern, label in phrases for m in pattern.finditer(flat)]
-                    kept = find_licenses(flat, rules)
-                    if places or kept:
-                        blanks = [m.start() for m in re.finditer(" ", flat)]
-                        at = lambda offset: bisect_right(blanks, offset)
-                        base = {label for _, label in places}
-                        starts = [at(p) for p, _ in places]
-                        row[1:] = [len(places), min(starts, default=None), max(starts, default=None),
-                                   ",".join(sorted(base)),
-                                   ",".join(sorted(base | {k[2] for k in kept})),
-                                   max([1.0] * bool(base) + [k[3] for k in kept]),
-                                   [{"first": at(a), "last": at(b - 1), "label": label}
-                                    for a, b, label, _ in sorted(kept)]]
+                flat = b" ".join(tokens).decode("utf-8", "replace")
+                places = [(m.start(), label) for pattern, label in phrases for m in pattern.finditer(flat)]
+                kept = find_licenses(flat, rules)
+                if places or kept:
+                    blanks = [m.start() for m in re.finditer(" ", flat)]
+                    at = lambda offset: bisect_right(blanks, offset)
+                    base = {label for _, label in places}
+                    starts = [at(p) for p, _ in places]
+                    row[1:] = [len(places), min(starts, default=None), max(starts, default=None),
+                               ",".join(sorted(base)),
+                               ",".join(sorted(base | {k[2] for k in kept})),
+                               max([1.0] * bool(base) + [k[3] for k in kept]),
+                               [{"first": at(a), "last": at(b - 1), "label": label}
+                                for a, b, label, _ in sorted(kept)]]
                 out.append(row)
             kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.list_(span)]
             return [pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)]

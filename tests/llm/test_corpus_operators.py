@@ -303,6 +303,8 @@ def test_toxicity_is_learned_from_positive_and_unlabelled_text(spark):
     ("SPDX-License-Identifier: LGPL-3.0", 6, 0, (None, None), "lgpl-3"),
     ("This work is licensed under the GNU General Public License, version 3.", 12, 0, (None, None), "gpl-3"),
     ("understand the mit license; a permit licensed nobody", 8, 0, (None, None), "mit"),
+    ("Our code is released under GPL v3.", 7, 0, (None, None), "gpl-3"),
+    ("The tool is available under MIT.", 6, 0, (None, None), "mit"),
     ("The committee met under the tree.", 6, 0, (None, None), ""),
     (None, 0, 0, (None, None), ""),
 ])
