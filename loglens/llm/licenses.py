@@ -2,7 +2,8 @@
 
 Texts are compared as lower-case words.  Each licence has a name pattern and a
 keywords; together with the forms a statement takes ("licensed under the ...",
-"... license", a tagged identifier) they make several hundred patterns.  A
+"... license", a tagged identifier) they make several hundred patterns.  The
+standard notices and licence texts have signatures of their own.  A
 pattern runs only where one of its licence's keywords occurs.  Detections are
 taken longest first, then by priority, and one that lies within another is
 dropped, so "licensed under CC BY-NC" does not also count as CC BY.
@@ -40,12 +41,15 @@ gpl-3 | gpl/general public | (?:gnu (?:general public|gpl)(?: license)?|gpl)(?:
 lgpl-2.1 | lgpl/lesser/library | (?:gnu (?:lesser|library) general public(?: license)?|(?:gnu )?lgpl)(?: version)? ?v?2(?: [01])?
 lgpl-3 | lgpl/lesser | (?:gnu lesser general public(?: license)?|(?:gnu )?lgpl)(?: version)? ?v?3(?: 0)?
 agpl-3 | agpl/affero | (?:gnu affero general public(?: license)?|(?:gnu )?agpl)(?: version)? ?v?3(?: 0)?
+gpl | gpl/general public | (?:gnu general public|(?:gnu )?gpl)
+lgpl | lgpl/lesser/library | (?:gnu (?:lesser|library) general public|(?:gnu )?lgpl)
+agpl | agpl/affero | (?:gnu affero general public|(?:gnu )?agpl)
 gfdl | documentation | gnu free documentation
-mpl-1.1 | mpl/mozilla | (?:mozilla public(?: license)?|mpl)(?: version)? 1 1
-mpl-2 | mpl/mozilla | (?:mozilla public(?: license)?|mpl)(?: version)? 2(?: 0)?
-epl-1 | epl/eclipse | (?:eclipse public(?: license)?|epl)(?: version)? 1(?: 0)?
-epl-2 | epl/eclipse | (?:eclipse public(?: license)?|epl)(?: version)? 2(?: 0)?
-cddl-1 | cddl/common development | (?:common development and distribution(?: license)?|cddl)(?: version)? 1(?: [01])?
+mpl-1.1 | mpl/mozilla | (?:mozilla public(?: license)?|mpl)(?: version| v)? ?v?1 1
+mpl-2 | mpl/mozilla | (?:mozilla public(?: license)?|mpl)(?: version| v)? ?v?2(?: 0)?
+epl-1 | epl/eclipse | (?:eclipse public(?: license)?|epl)(?: version| v)? ?v?1(?: 0)?
+epl-2 | epl/eclipse | (?:eclipse public(?: license)?|epl)(?: version| v)? ?v?2(?: 0)?
+cddl-1 | cddl/common development | (?:common development and distribution(?: license)?|cddl)(?:(?: version)? 1(?: [01])?)?
 eupl-1.2 | eupl/european | (?:european union public(?: license| licence)?|eupl)(?: version)?(?: v?1 2)?
 isc | isc | isc
 zlib | zlib | zlib(?: libpng)?
@@ -76,14 +80,47 @@ cc-by-nc-nd | cc/creative | (?:cc|creative commons) (?:by|attribution) (?:nc|non
 #: Priority, confidence and pattern of the forms a statement takes; {} is the licence's name.
 FORMS = [
     (6, 1.0, r"spdx licen[sc]e identifier {}"),
-    (5, 1.0, r"(?:dual |re)?licen[sc]ed (?:to you )?(?:under|with|by) (?:the )?(?:terms of )?(?:the )?{}(?: international)?(?: licen[sc]e)?"),
-    (5, 1.0, r"(?:released|distributed|published|available|provided|redistributed|shared) under (?:the )?(?:terms of )?(?:the )?{}(?: international)?(?: licen[sc]e)?"),
+    (5, 1.0, r"(?:dual |re)?licen[sc]ed (?:to you )?(?:under|with|by) (?:the )?(?:terms of )?(?:the |an? )?{}(?: international| unported)?(?: public)?(?: licen[sc]e)?"),
+    (5, 1.0, r"(?:released|distributed|published|available|provided|redistributed|shared) under (?:the )?(?:terms of )?(?:the |an? )?{}(?: international| unported)?(?: public)?(?: licen[sc]e)?"),
     (4, 0.9, r"(?:subject to|governed by|permitted by|covered by|in accordance with) (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?"),
     (4, 0.9, r"under (?:the )?(?:terms of )?(?:the )?{} licen[sc]e"),
     (3, 0.8, r"licen[sc]e(?: is| type| name)? {}"),
     (2, 0.7, r"(?:the )?{} licen[sc]e"),
 ]
 
+#: Label | keyword | signature of a standard notice or of the licence's own text, in lower-case words.
+NOTICES = """
+gpl-2 | general public | gnu general public license{gnu} 2(?: 0)?{later}
+gpl-3 | general public | gnu general public license{gnu} 3(?: 0)?{later}
+lgpl-2.1 | general public | gnu (?:lesser|library) general public license{gnu} 2(?: [01])?{later}
+lgpl-3 | general public | gnu lesser general public license{gnu} 3(?: 0)?{later}
+agpl-3 | affero | gnu affero general public license{gnu} 3(?: 0)?{later}
+mit | hereby granted | {grant} subject to the following conditions
+mit-0 | hereby granted | {grant} the software is provided as is
+isc | hereby granted | {use} provided that the above copyright notice and this permission notice appear in all copies
+bsd-0-clause | hereby granted | {use} the software is provided as is
+bsd-2-clause | redistribution and use | {source}
+bsd-3-clause | redistribution and use | {source} .{0,1500}?neither the name .{0,300}?endorse or promote products
+bsd-4-clause | redistribution and use | {source} .{0,900}?all advertising materials mentioning .{0,900}?endorse or promote products
+zlib | held liable | without any express or implied warranty in no event will the authors? be held liable
+boost-1 | hereby granted | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+wtfpl | public license | do what the fuck you want to public license
+"""
+#: Wording that several signatures share.
+SHARED = {
+    "{gnu}": "(?: as published by the free software foundation)?(?: either)? v(?:ersion)?",
+    "{later}": "(?: of the license)?(?: or at your option any later version)?",
+    "{grant}": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+               "associated documentation files .{0,400}?furnished to do so",
+    "{use}": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+             "hereby granted",
+    "{source}": "redistribution and use in source and binary forms with or without modification are permitted "
+                "provided that the following conditions are met",
+}
+#: Labels without a version; they say nothing more where the text also names a version.
+UNVERSIONED = ("gpl", "lgpl", "agpl")
+
 #: Delimiters become blanks and A-Z lower case; digits, letters and bytes from 0x80 make up words.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                     for c in range(256))
@@ -97,6 +134,13 @@ def _rules() -> list[tuple[list[str], list[tuple[int, float, str, re.Pattern]]]]
         for priority, confidence, form in FORMS:
             pattern = re.compile("(?<![^ ])" + form.replace("{}", f"(?:{name})") + "(?![^ ])")
             by_word.setdefault(keyword, []).append((priority, confidence, label, pattern))
+    for line in NOTICES.strip().splitlines():
+        label, keyword, notice = line.split(" | ")
+        for name, wording in SHARED.items():
+            notice = notice.replace(name, wording)
+        # Where two signatures cover the same words, the one that asks for more comes first.
+        by_word.setdefault(keyword, []).append((8 if label == "bsd-4-clause" else 7, 1.0, label, re.compile(
+            f"(?<![^ ]){notice}(?![^ ])")))
     return [(word.split("/"), sorted(rules, key=lambda r: -r[0])) for word, rules in by_word.items()]
 
 
@@ -117,7 +161,8 @@ def find_licenses(text: str, rules) -> list[tuple[int, int, str, float]]:
     for _, _, start, end, label, confidence in sorted(found, key=lambda f: (f[1], f[0], f[2:])):
         if not any(a <= start and end <= b for a, b, _, _ in kept):
             kept.append((start, end, label, confidence))
-    return kept
+    plain = {x for x in UNVERSIONED if any(label.startswith(f"{x}-") for _, _, label, _ in kept)}
+    return [k for k in kept if k[2] not in plain]
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

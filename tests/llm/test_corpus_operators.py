@@ -314,6 +314,30 @@ def test_license_statements(spark, text, words, base, places, labels):
     assert (r.score > 0) == bool(labels)
 
 
+@pytest.mark.parametrize("text,label", [
+    *[(f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}General "
+       f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+       f"option) any later version. You should have received a copy of the GNU {name}General Public License along with "
+       "this program.", label) for name, version, label in [
+           ("", "2", "gpl-2"), ("", "3", "gpl-3"), ("Lesser ", "2.1", "lgpl-2.1"), ("Lesser ", "3", "lgpl-3"),
+           ("Affero ", "3", "agpl-3")]],
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+    ("Distributed under the GNU General Public License.", "gpl"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+     'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+     "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+     "persons to whom the Software is furnished to do so, subject to the following conditions:", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met: 1. Redistributions of source code must retain the above copyright notice. 3. Neither the "
+     "name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+     "this software without specific prior written permission.", "bsd-3-clause"),
+])
+def test_standard_license_notices(text, label):
+    flat = b" ".join(text.encode().translate(licenses._WORD_BYTES).split()).decode()
+    assert {k[2] for k in licenses.find_licenses(flat, licenses._rules())} == {label}
+
+
 def test_hundreds_of_license_rules():
     assert sum(len(rules) for _, rules in licenses._rules()) > 300
 
