@@ -1,15 +1,15 @@
 """SentencePiece encoding with keyed merge-dropout, and lossless decoding.
 
-Encoding works through an agenda of candidate merges, best rank first.  A
-candidate is skipped when a hash of its piece, keyed by the seed and the text's
-variant, falls below the dropout rate.  The same text thus always gives the same
-pieces, texts of another variant or seed segment the same word in other ways,
-and all segmentations decode to the exact text.
+Encoding works through an agenda of candidate merges, best rank first.  Each
+candidate is skipped at the dropout rate, by random numbers that a hash of the
+seed and the text starts.  The same text thus always gives the same pieces, a
+word is segmented anew at each of its places, and all segmentations decode to the
+exact text.
 """
 
 from __future__ import annotations
 
-import zlib
+from threading import Thread
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +20,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loglens.llm.common import map_texts, rows_with_text
 
 MARK = "▁"
-#: Put before the name of a skipped piece, which no merge can then form.
-_SKIPPED = "\ue000"
 
 
 class PieceCodec:
     """Encoder and decoder for the BPE pieces of a SentencePiece model file."""
 
-    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4):
+    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-        self.seed, self.variants, self.encoders = seed, variants, []
+        self.seed, self.dropout = seed, dropout
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         names = [p.piece for p in proto.pieces]
@@ -38,25 +36,38 @@ class PieceCodec:
                       else name.replace(MARK, " ").encode() if piece.type == kinds.NORMAL else b""
                       for name, piece in zip(names, proto.pieces)]
         self.byte_ids = {self.texts[i][0]: i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
-        for variant in range(variants):
-            for name, piece in zip(names, proto.pieces):
-                merge = piece.type == kinds.NORMAL and len(name) > 1
-                skip = merge and xxhash.xxh32_intdigest(name, seed * variants + variant) < dropout * 2**32
-                piece.piece = _SKIPPED + name if skip else name
-            self.encoders.append(SentencePieceProcessor(model_proto=proto.SerializeToString()))
+        self.encoder = SentencePieceProcessor(model_proto=model)
+
+    def _pieces(self, plain: str, key: int) -> list[int]:
+        """Ids with merges skipped by random numbers that start from ``key``."""
+        from sentencepiece import set_random_generator_seed
+
+        if not self.dropout:
+            return self.encoder.encode(plain)
+        out = []
+
+        def run():
+            out.append(self.encoder.encode(plain, enable_sampling=True, alpha=self.dropout, nbest_size=-1))
+
+        # The library seeds its generator once in each thread, so every text has a thread of its own.
+        set_random_generator_seed(key)
+        thread = Thread(target=run)
+        thread.start()
+        thread.join()
+        return out[0]
 
     def encode(self, text: bytes) -> list[int]:
         """Ids of a text, with a blank put in front as the model expects."""
         if not text:
             return []
-        encoder = self.encoders[zlib.crc32(text, self.seed) % self.variants]
+        key = xxhash.xxh32_intdigest(text, self.seed) >> 1
         plain = text.decode("utf-8", "replace")
         if MARK not in plain:
-            return encoder.encode(plain)
+            return self._pieces(plain, key)
         # A literal word mark would read as a blank: it is sent as an unused character, then put back as bytes.
         other = next(c for c in map(chr, range(0x10FFFD, 0x100000, -1)) if c not in plain)
         old, new = ([self.byte_ids[b] for b in c.encode()] for c in (other, MARK))
-        ids, out = encoder.encode(plain.replace(MARK, other)), []
+        ids, out = self._pieces(plain.replace(MARK, other), key), []
         while ids:
             at = next((i for i in range(len(ids)) if ids[i] == old[0] and ids[i:i + len(old)] == old), None)
             if at is None:
@@ -70,8 +81,8 @@ class PieceCodec:
         return b"".join(map(self.texts.__getitem__, ids))[1:]
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", dropout: float = 0.1, seed: int = 0,
-                  variants: int = 4) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", dropout: float = 0.1,
+                  seed: int = 0) -> DataFrame:
     """Columns ``doc`` (a struct of the other input columns), ``n_pieces`` and ``pieces`` (ids).
 
     Null and empty texts have no pieces; repeated texts have equal ones.  A
@@ -79,7 +90,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", dropout: fl
     blank.
     """
     def make():
-        codec = PieceCodec(model, dropout, seed, variants)
+        codec = PieceCodec(model, dropout, seed)
 
         def encode(texts: list[bytes]) -> list[pa.Array]:
             ids = [np.array(codec.encode(t), np.int32) for t in texts]
@@ -98,7 +109,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces: str = "pieces") -> D
     at = encoded.columns.index(pieces)
 
     def run(batches):
-        codec = PieceCodec(model, variants=0)
+        codec = PieceCodec(model)
         for batch in batches:
             texts = [codec.decode(x.values.to_pylist() if x.is_valid else []).decode() for x in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)

@@ -270,6 +270,16 @@ def test_pieces_round_trip_and_vary(spark):
     assert {r.doc_id: r.pieces for r in plain} == {i: library.encode(t) for i, t in rows[-20:]}
 
 
+def test_merges_are_skipped_anew_at_each_place():
+    with open(tokenizer_path(PIECE_MODEL), "rb") as file:
+        codec = pieces.PieceCodec(file.read(), dropout=0.3)
+    text = b"international " * 200
+    ids = codec.encode(text)
+    assert ids == codec.encode(text) and codec.decode(ids) == text
+    starts = [i for i, x in enumerate(ids) if codec.texts[x].startswith(b" ")] + [len(ids)]
+    assert len({tuple(ids[a:b]) for a, b in zip(starts, starts[1:])}) > 4
+
+
 def test_toxicity_is_learned_from_positive_and_unlabelled_text(spark):
     rng = random.Random(4)
     rows, marks = [], []
