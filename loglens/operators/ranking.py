@@ -62,14 +62,15 @@ def positions_by_number(df: DataFrame, group_cols: Sequence[str], order_col: str
 
 
 def dense_rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                      pos_col: str = "index") -> DataFrame:
+                      pos_col: str = "index", pos_type: str = "int") -> DataFrame:
     """0-based index of each row within its group under a total order ``order``.
 
     Rows are range-partitioned on (group, order), which balances partitions
     whatever the group sizes, and the partitioned data is checkpointed so
     the partition of every row is fixed.  The index is the number of rows of
     the same group in earlier partitions plus the row's position inside its
-    partition.  ``order`` must make rows unique within a group.
+    partition.  ``order`` must make rows unique within a group.  Groups of more
+    than two thousand million rows need ``pos_type`` "bigint".
     """
     groups = list(group_cols)
     checkpoint_root(df.sparkSession)
@@ -84,5 +85,5 @@ def dense_rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     inside = Window.partitionBy("_part", *groups).orderBy(*order)
     local = ranged.select("*", F.row_number().over(inside).alias("_local"))
     return local.join(offsets, ["_part", *groups]).select(
-        *df.columns, (F.col("_offset") + F.col("_local") - 1).cast("int").alias(pos_col)
+        *df.columns, (F.col("_offset") + F.col("_local") - 1).cast(pos_type).alias(pos_col)
     )
