@@ -83,6 +83,15 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+#: A-Z in lower case, and every other ASCII character that is neither letter nor digit as a blank.
+_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def letter_words(text: bytes) -> list[bytes]:
+    """Runs of letters, digits and non-ASCII characters, with A-Z lower-cased."""
+    return text.translate(_LETTERS).split()
+
+
 class WordHashes(dict):
     """Cache from word to its 64-bit hash; emptied when it grows past its bound."""
 

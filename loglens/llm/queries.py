@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import (class_lm, exact_dedup, licenses, mixing, near_dedup, neighbours, pieces, token_counts,
-                         token_files, toxicity)
+from loglens.llm import (class_lm, exact_dedup, lexical_search, licenses, mixing, near_dedup, neighbours, pieces,
+                         resampling, simhash, token_counts, token_files, toxicity)
 from loglens.session import scratch_path
 
 #: Share of tokens that each language should have in a training mix.
@@ -106,3 +106,21 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and labels of every document."""
     return licenses.scan_licenses(_texts(spark, data_dir)).select(
         "doc.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in two bits at most."""
+    return simhash.simhash_groups(_texts(spark, data_dir)).select(
+        "doc.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the longer documents, preferring those that resemble the benchmark texts."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return resampling.resample_to_target(_texts(spark, data_dir), benchmark).select(
+        "doc.doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.search(_texts(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

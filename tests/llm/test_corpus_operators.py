@@ -15,24 +15,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_rows import ODD, random_words, table
 from loglens.llm import (class_lm, components, exact_dedup, licenses, mixing, near_dedup, neighbours, pieces,
                          token_counts, token_files, toxicity)
 from loglens.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
 
-SCHEMA = "doc_id long, text string, row string, score double, doc string"
-#: Null, empty, blank, tied, repeated and very long texts; ids may be null or repeat.
-ODD = [(1, None), (2, ""), (3, " \t\n"), (4, "the cat  sat"), (5, "thecat sat"), (5, "thecat sat"), (None, "thecatsat"),
-       (6, "x" * 40_000), (7, "x" * 39_999 + "y"), (8, "x" * 40_000 + "\n"), (9, "é ▁   \x00 <|endoftext|>  \n a")]
-
-
-def table(spark, rows):
-    """Documents with further columns whose names the operators use themselves."""
-    return spark.createDataFrame([(i, t, "r", 0.5, "d") for i, t in rows], SCHEMA)
-
-
-def random_words(rng, n, vocabulary=400):
-    return " ".join(f"w{int(vocabulary * rng.random() ** 2)}" for _ in range(n))
-
 
 def test_exact_copies_match_brute_force(spark):
     got = exact_dedup.exact_copies(table(spark, ODD)).select("doc.*", "keep_id", "group_size", "kept").collect()
