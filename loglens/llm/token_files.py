@@ -37,23 +37,25 @@ _PLAIN = re.compile(f" ?[^{_SPACE}]+")
 def id_encoder(tokenizer_json: str):
     """Function from texts to arrays of token ids, each chunk of text encoded once.
 
-    Special tokens' strings in a text are ordinary text.
+    A special token's string in a text becomes that token, as the library reads it.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
     kind = id_type(tokenizer.get_vocab_size())
     feed = tokenizer.encode("\n", add_special_tokens=False).ids[0]
     known: dict[str, bytes] = {}
 
     def encode(texts: list[bytes], end: int | None = None) -> list[bytes]:
         tail = b"" if end is None else np.array([end], kind).tobytes()
-        chunks = [_CHUNK.findall(t.decode("utf-8", "replace")) for t in texts]
+        plain_texts = [t.decode("utf-8", "replace") for t in texts]
+        # A text with a special token is one chunk: the library knows what may stand around it.
+        chunks = [[t] if special.search(t) else _CHUNK.findall(t) for t in plain_texts]
         if len(known) > CACHE_ENTRIES:
             known.clear()
         fresh = set().union(*chunks).difference(known)
-        plain = list(filter(_PLAIN.fullmatch, fresh))
+        plain = [c for c in fresh if _PLAIN.fullmatch(c) and not special.search(c)]
         for chunk in fresh.difference(plain):
             known[chunk] = np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, kind).tobytes()
         # Line feeds keep the joined chunks apart, and no other token of theirs holds one.

@@ -8,10 +8,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,10 +125,9 @@ def test_token_files_hold_the_librarys_ids(spark, tmp_dir):
     with open(tokenizer_path(BYTE_TOKENIZER), encoding="utf-8") as file:
         source = file.read()
     tokenizer = Tokenizer.from_str(source)
-    tokenizer.encode_special_tokens = True
     rng = random.Random(1)
     extra = ["".join(rng.choice(["a", "B", "é", " ", "  ", "\n", "\t", "'s", "1", "!", "\xa0", " ", "中", "\x1c"])
-                     for _ in range(60)) for _ in range(60)]
+                     for _ in range(60)) for _ in range(60)] + ["a <|endoftext|>b", "<|endoftext|>" * 2, "x<|endoftext|>  "]
     rows = [(100 - i, t) for i, t in enumerate([t for _, t in ODD] + extra)]
     token_files.write_token_files(table(spark, rows), tmp_dir + "/ids", source)
     size = tokenizer.get_vocab_size()
@@ -242,6 +243,28 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.mix_to_targets(docs.where("false"), docs, targets).count() == 0
 
 
+def test_mixing_counts_words_and_finds_the_least_squares_rates(spark):
+    rows = [("x", "uno  dos\n\n tres"), ("x", "   "), ("x", ""), ("x", None), ("x", " uno"), ("y", "one\ttwo "),
+            ("y", "one two three four"), ("y", "\x0b")]
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(rows)], "doc_id long, text string, lang string")
+    got = mixing.mix_to_targets(docs, docs, {"x": 0.3, "y": 0.7}).orderBy("doc.doc_id").collect()
+    assert [r.tokens for r in got] == [len((t or "").split()) for _, t in rows]
+    tokens, share = np.array([r.tokens for r in got], float), np.array([r.posterior for r in got])
+    amounts, rates = share * tokens[:, None], np.ones(len(got))
+    goal = np.array([0.3, 0.7]) * tokens.sum()
+    for _ in range(20_000):  # plain projected gradient with a small step
+        rates = np.maximum(0, rates - 0.002 * amounts @ (rates @ amounts - goal))
+    assert np.allclose(np.array([r.rate for r in got]) @ amounts, rates @ amounts, atol=0.01 * tokens.sum())
+
+
+def test_classifier_sample_is_bounded_for_each_domain(spark):
+    docs = spark.createDataFrame([(f"{w} {i}", lang) for lang, w, n in (("x", "uno", 3_000), ("y", "one", 5)) for i in range(n)],
+                                 "text string, lang string")
+    rows = mixing.domain_posteriors(docs, docs, ["x", "y", "z"], max_labelled=100).collect()
+    right = [r.posterior.index(max(r.posterior)) == ["x", "y"].index(r.doc.lang) for r in rows]
+    assert len(rows) == 3_005 and sum(right) > 2_990 and all(r.posterior[2] == 0 for r in rows)
+
+
 def test_pieces_round_trip_and_vary(spark):
     from sentencepiece import SentencePieceProcessor
 
@@ -261,12 +284,22 @@ def test_merges_are_skipped_anew_at_each_place():
     with open(tokenizer_path(PIECE_MODEL), "rb") as file:
         codec = pieces.PieceCodec(file.read(), dropout=0.3)
     text = b"international " * 200
-    ids = codec.encode(text)
-    assert ids == codec.encode(text) and codec.decode(ids) == text
+    ids = codec.encode(text).tolist()
+    assert ids == codec.encode(text).tolist() and codec.decode(pa.array(ids, pa.int32()), np.array([len(ids)])) == [text]
     starts = [i for i, x in enumerate(ids) if codec.texts[x].startswith(b" ")] + [len(ids)]
     assert len({tuple(ids[a:b]) for a, b in zip(starts, starts[1:])}) > 4
 
 
+def test_a_text_of_word_marks_is_encoded_quickly():
+    with open(tokenizer_path(PIECE_MODEL), "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    text = "▁ a▁▁b".encode() * 150_000
+    began = time.process_time()
+    ids = codec.encode(text)
+    assert codec.decode(pa.array(ids), np.array([len(ids)])) == [text]
+    assert time.process_time() - began < 30
+
+
 def test_toxicity_is_learned_from_positive_and_unlabelled_text(spark):
     rng = random.Random(4)
     rows, marks = [], []
