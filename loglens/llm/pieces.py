@@ -13,6 +13,7 @@ from threading import Thread
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
@@ -36,18 +37,20 @@ class PieceCodec:
                       else name.replace(MARK, " ").encode() if piece.type == kinds.NORMAL else b""
                       for name, piece in zip(names, proto.pieces)]
         self.byte_ids = {self.texts[i][0]: i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
+        self.table, self.sizes = pa.array(self.texts, pa.binary()), np.array([len(t) for t in self.texts])
         self.encoder = SentencePieceProcessor(model_proto=model)
 
-    def _pieces(self, plain: str, key: int) -> list[int]:
+    def _pieces(self, plain: str, key: int) -> np.ndarray:
         """Ids with merges skipped by random numbers that start from ``key``."""
         from sentencepiece import set_random_generator_seed
 
         if not self.dropout:
-            return self.encoder.encode(plain)
+            return self.encoder.encode(plain, return_type="numpy")
         out = []
 
         def run():
-            out.append(self.encoder.encode(plain, enable_sampling=True, alpha=self.dropout, nbest_size=-1))
+            out.append(self.encoder.encode(plain, return_type="numpy", enable_sampling=True, alpha=self.dropout,
+                                           nbest_size=-1))
 
         # The library seeds its generator once in each thread, so every text has a thread of its own.
         set_random_generator_seed(key)
@@ -56,10 +59,10 @@ class PieceCodec:
         thread.join()
         return out[0]
 
-    def encode(self, text: bytes) -> list[int]:
+    def encode(self, text: bytes) -> np.ndarray:
         """Ids of a text, with a blank put in front as the model expects."""
         if not text:
-            return []
+            return np.empty(0, np.int32)
         key = xxhash.xxh32_intdigest(text, self.seed) >> 1
         plain = text.decode("utf-8", "replace")
         if MARK not in plain:
@@ -67,18 +70,18 @@ class PieceCodec:
         # A literal word mark would read as a blank: it is sent as an unused character, then put back as bytes.
         other = next(c for c in map(chr, range(0x10FFFD, 0x100000, -1)) if c not in plain)
         old, new = ([self.byte_ids[b] for b in c.encode()] for c in (other, MARK))
-        ids, out = self._pieces(plain.replace(MARK, other), key), []
-        while ids:
-            at = next((i for i in range(len(ids)) if ids[i] == old[0] and ids[i:i + len(old)] == old), None)
-            if at is None:
-                break
-            out += ids[:at] + new
-            ids = ids[at + len(old):]
-        return out + ids
+        ids = self._pieces(plain.replace(MARK, other), key).copy()
+        at = np.flatnonzero(np.logical_and.reduce(
+            [ids[i:len(ids) - len(old) + i + 1] == byte for i, byte in enumerate(old)]))
+        for i, byte in enumerate(new):
+            ids[at + i] = byte
+        return np.delete(ids, np.concatenate([at + i for i in range(len(new), len(old))]))
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The exact text of the ids."""
-        return b"".join(map(self.texts.__getitem__, ids))[1:]
+    def decode(self, ids: pa.Int32Array, ends: np.ndarray) -> list[bytes]:
+        """The exact texts of documents whose ids follow each other and end at ``ends``."""
+        cuts = np.append(0, self.sizes[ids.to_numpy()].cumsum())[np.append(0, ends)].tolist()
+        joined = memoryview(self.table.take(ids).buffers()[2] or b"")
+        return [bytes(joined[a + 1:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", dropout: float = 0.1,
@@ -93,7 +96,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", dropout: fl
         codec = PieceCodec(model, dropout, seed)
 
         def encode(texts: list[bytes]) -> list[pa.Array]:
-            ids = [np.array(codec.encode(t), np.int32) for t in texts]
+            ids = [codec.encode(t) for t in texts]
             counts = np.array([len(x) for x in ids], np.int64)
             values = pa.array(np.concatenate(ids))
             return [pa.array(counts),
@@ -111,6 +114,8 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces: str = "pieces") -> D
     def run(batches):
         codec = PieceCodec(model)
         for batch in batches:
-            texts = [codec.decode(x.values.to_pylist() if x.is_valid else []).decode() for x in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
+            lists = batch.column(at)
+            texts = codec.decode(lists.flatten(), pc.fill_null(pc.list_value_length(lists), 0).to_numpy().cumsum())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())],
+                                             names=schema.names)
     return encoded.mapInArrow(run, schema)
