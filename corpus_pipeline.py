@@ -39,11 +39,13 @@ def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document, beside its other columns.
+
+    The text is left out: the ids decode to exactly that text.
+    """
     with open(tokenizer_path(PIECE_MODEL), "rb") as file:
         model = file.read()
-    encoded = pieces.encode_pieces(docs.select("doc_id", "lang", "source", "text"), model)
-    return pieces.decode_pieces(encoded, model).select("doc.*", "n_pieces", "pieces", "text")
+    return pieces.encode_pieces(docs, model).select("doc.*", "n_pieces", "pieces")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
