@@ -44,13 +44,14 @@ def rows_with_text(docs: DataFrame, text: str = "text", keep_text: bool = True)
 
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[list[bytes]], list[pa.Array]]],
-              fields: str, text: str = "text") -> DataFrame:
+              fields: str, text: str = "text", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Append columns computed from the texts in Arrow batches; the rest passes untouched.
 
     The texts are those of ``body`` if there is such a column, else of
     ``doc.<text>``; they arrive as UTF-8, null as empty.  ``make`` runs once in
     each task and returns the function that turns a list of texts into one Arrow
-    array for each of ``fields`` (a DDL string).
+    array for each of ``fields`` (a DDL string).  A list holds about ``batch_bytes``
+    of text, or one longer text.
     """
     names = df.columns
     kept = [c for c in names if c != "body"]
@@ -65,7 +66,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list[bytes]], list[pa.
             start = 0
             while start < len(whole):
                 size, stop = 0, start
-                while stop < len(whole) and (stop == start or size < BATCH_BYTES):
+                while stop < len(whole) and (stop == start or size < batch_bytes):
                     size, stop = size + len(source[stop].as_buffer() or b""), stop + 1
                 batch = whole.slice(start, stop - start)
                 bodies = [b"" if x is None else x for x in

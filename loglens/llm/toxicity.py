@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from loglens.llm.common import map_texts, rows_with_text
 
 GRAM = 5
+#: Bytes of text handled at a time; their features take some sixty times as much memory.
+BATCH_BYTES = 1_000_000
 BUCKETS = 1 << 22
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
 #: Lower-case letters; every ASCII character that is neither letter nor digit is a blank.
@@ -149,7 +151,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
         return features
 
     # Two passes keep the driver small: counts choose the features, then only those are collected.
-    seen = map_texts(texts, make, "features binary")
+    seen = map_texts(texts, make, "features binary", batch_bytes=BATCH_BYTES)
     sums = seen.mapInArrow(_document_frequencies, "positive boolean, bucket int, n long").groupBy(
         "bucket").agg(F.sum(F.when(F.col("positive"), F.col("n")).otherwise(0)).alias("p"),
                       F.sum(F.when(~F.col("positive"), F.col("n")).otherwise(0)).alias("u"))
@@ -177,7 +179,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
                              pa.binary())]
         return features
 
-    rows = map_texts(texts, pick, "features binary").collect()
+    rows = map_texts(texts, pick, "features binary", batch_bytes=BATCH_BYTES).collect()
     group = {side: [np.frombuffer(r[1], np.int32) for r in rows if r[0] == side] for side in (True, False)}
     weights, intercept = fit_non_negative_pu(group[True], group[False], len(buckets), prior)
     return ToxicityModel(buckets, weights, intercept)
@@ -208,7 +210,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "te
     def make():
         score = model.scorer() if model else lambda texts: np.zeros(len(texts))
         return lambda texts: [pa.array(score(texts), pa.float64())]
-    return map_texts(rows, make, "score double", text)
+    return map_texts(rows, make, "score double", text, BATCH_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | None, text: str = "text",
