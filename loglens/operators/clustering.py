@@ -29,10 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.ranking import dense_rank_within
+from loglens.operators.server_log import drop_constant_columns
 
 CATEGORY_COLUMNS = ["host", "method", "endpoint"]
 INDEX_COLUMNS = ["host_index", "method_index", "endpoint_index"]
-RAW_FEATURES = ["status_f", "size_f", "host_index", "method_index", "endpoint_index"]
+#: The feature that each request column becomes.
+FEATURES = {"status": "status_f", "content_size": "size_f", "host": "host_index", "method": "method_index",
+            "endpoint": "endpoint_index"}
 SCALED_COLUMNS = ["f_status", "f_size", "f_host", "f_method", "f_endpoint"]
 REQUEST_COLUMNS = ["host", "method", "endpoint", "status", "content_size"]
 KMEANS_MAX_ITER = 1_000
@@ -149,11 +152,16 @@ class FrequencyIndexerModel(Model, HasInputCols, HasOutputCols, MLReadable, MLWr
 # Features, PCA and k-means ---------------------------------------------------------
 
 
-def feature_stages(components: int | None = None) -> list:
-    """Indexing, assembling and min-max scaling stages (plus PCA with ``components``)."""
+def feature_stages(components: int | None = None, columns: Sequence[str] = tuple(FEATURES)) -> list:
+    """Indexing, assembling and min-max scaling stages (plus PCA with ``components``).
+
+    ``columns`` are the request columns that become features.  Without a category
+    among them there is no indexing stage.
+    """
+    categories = [c for c in CATEGORY_COLUMNS if c in columns]
     stages = [
-        FrequencyIndexer(inputCols=CATEGORY_COLUMNS, outputCols=INDEX_COLUMNS),
-        VectorAssembler(inputCols=RAW_FEATURES, outputCol="raw_features"),
+        *([FrequencyIndexer(inputCols=categories, outputCols=[FEATURES[c] for c in categories])] if categories else []),
+        VectorAssembler(inputCols=[FEATURES[c] for c in FEATURES if c in columns], outputCol="raw_features"),
         MinMaxScaler(inputCol="raw_features", outputCol="scaled"),
     ]
     if components:
@@ -285,17 +293,20 @@ def cluster_requests(requests: DataFrame, k: int = 4, components: int = 2,
                      seed: int = 42) -> tuple[PipelineModel, DataFrame]:
     """Fit indexing, scaling, projection and k-means; label each request with its cluster.
 
+    Single-valued columns tell requests apart in no way and are dropped first, unless
+    too few would remain for the projection.
     The categories are indexed once: the joined feature vectors are persisted
     while the later stages are fitted, then released.  The labelled result is
     computed when the caller runs it.
     """
     numeric = _with_numeric(requests)
-    indexer, assembler, *later = feature_stages(components)
-    fitted = [indexer.fit(numeric), assembler]
+    varied = drop_constant_columns(requests.select(*FEATURES)).columns
+    *indexers, assembler, scaler, pca = feature_stages(components, varied if len(varied) >= components else tuple(FEATURES))
+    fitted = [*[indexer.fit(numeric) for indexer in indexers], assembler]
     vectors = PipelineModel(fitted).transform(numeric).select("raw_features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = vectors
-        for stage in [*later, kmeans(k, seed, "pca")]:
+        for stage in [scaler, pca, kmeans(k, seed, "pca")]:
             fitted.append(stage.fit(rows))
             rows = fitted[-1].transform(rows)
         converged(fitted[-1])

@@ -10,6 +10,8 @@ ever gathered into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -256,6 +258,27 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
         F.count_if(F.col("status").between(500, 599)).alias("server_errors"))
 
 
+def size_percentiles(logs: DataFrame, shares: Sequence[float] = (0.5, 0.95, 0.99), accuracy: int = 1_000) -> DataFrame:
+    """Requests of each endpoint and its response sizes at ``shares``, as ``p50`` and so on.
+
+    Sizes go into quantile sketches, which tasks fill and merge.  A result is the size
+    of one of the endpoint's requests, and its rank is off by 1 / ``accuracy`` at most.
+    """
+    found = logs.groupBy("endpoint").agg(
+        F.count("*").alias("requests"), F.percentile_approx("content_size", list(shares), accuracy).alias("sizes"))
+    return found.select("endpoint", "requests", *[F.col("sizes")[i].alias(f"p{round(100 * q)}") for i, q in enumerate(shares)])
+
+
+def errors_by_hour(requests: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """Not-found answers and server errors per clock hour and endpoint, counted for each of ``feeds``.
+
+    ``requests`` has ts, endpoint, status and feed; works on streams.
+    """
+    failed = requests.where("ts is not null and endpoint != '' and (status = 404 or status between 500 and 599)")
+    return failed.groupBy(F.window("ts", "1 hour").start.alias("hour_start"), "endpoint").agg(
+        *[F.count_if(F.col("feed") == feed).alias(f"{feed}_errors") for feed in feeds])
+
+
 def preview(df: DataFrame, n: int = 5, order_by: list[Column] | None = None) -> DataFrame:
     """First ``n`` rows; repeatable only when ``order_by`` is a total order."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

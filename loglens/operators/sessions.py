@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def visitor_sessions(logs: DataFrame, pause_minutes: int = 30) -> DataFrame:
-    """One row per visit: a host's requests with no pause above ``pause_minutes``.
+def _slots(logs: DataFrame, pause_minutes: int) -> DataFrame:
+    """Per host and clock slot as long as the pause: first and last request, their number, and the visit's number.
 
-    Requests are ordered by ``ts``, then ``file_name`` and ``line_no``; rows without a
-    time are left out.  All requests of a host within one clock slot as long as
-    the pause belong together, so slots are aggregated first (combined inside
-    each task) and only slots are put in order per host.  A host that sends a
-    third of all requests then has as many rows to order as the logs have slots.
+    All requests of a host within one slot belong together, so slots are aggregated
+    first (combined inside each task) and only slots are put in order per host.  A
+    host that sends a third of all requests then has as many rows to order as the
+    logs have slots.
     """
     seconds = 60 * pause_minutes
-    slot = F.window("ts", f"{seconds} seconds").start
     request = F.struct("ts", "file_name", "line_no", "endpoint")
-    slots = logs.where("ts is not null").groupBy("host", slot.alias("slot")).agg(
+    slots = logs.where("ts is not null").groupBy("host", _slot(pause_minutes).alias("slot")).agg(
         F.min(request).alias("first"), F.max(request).alias("last"), F.count("*").alias("n"))
-
     in_order = Window.partitionBy("host").orderBy("slot")
     paused = F.col("first.ts") > F.lag("last.ts").over(in_order) + F.make_dt_interval(secs=F.lit(seconds))
-    visits = slots.withColumn("starts", F.coalesce(paused, F.lit(True)).cast("int")).withColumn(
+    return slots.withColumn("starts", F.coalesce(paused, F.lit(True)).cast("int")).withColumn(
         "visit", F.sum("starts").over(in_order))
-    return visits.groupBy("host", "visit").agg(
+
+
+def _slot(pause_minutes: int) -> Column:
+    return F.window("ts", f"{60 * pause_minutes} seconds").start
+
+
+def request_visits(logs: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Requests with a time, each with the number of its visit among those of its host."""
+    slots = _slots(logs, pause_minutes).select("host", "slot", "visit")
+    timed = logs.where("ts is not null").select("*", _slot(pause_minutes).alias("slot"))
+    return timed.join(slots, ["host", "slot"]).drop("slot")
+
+
+def visitor_sessions(logs: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """One row per visit: a host's requests with no pause above ``pause_minutes``.
+
+    Requests are ordered by ``ts``, then ``file_name`` and ``line_no``; rows without a
+    time are left out.
+    """
+    return _slots(logs, pause_minutes).groupBy("host", "visit").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("requests")
     ).select("host", F.col("first.ts").alias("session_start"), F.col("last.ts").alias("session_end"), "requests",
              F.col("first.endpoint").alias("entry_endpoint"), F.col("last.endpoint").alias("exit_endpoint"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import has_long_word, tokens
 from loglens.operators.reports import ranked_top
+from loglens.sources.sinks import kept
 
 
 def tokenize(lines: DataFrame, col: str = "value", keys: Iterable[str] = ("file_name", "line_no")) -> DataFrame:
@@ -84,3 +85,30 @@ def top_long_words(lines: DataFrame, k: int = 100, min_run: int = 6, col: str =
     """The ``k`` most frequent long words (stop words are kept): rank, word, count."""
     counts = keep_long_words(word_counts(tokenize(lines, col, keys=())), min_run)
     return ranked_top(counts, "word", k)
+
+
+def word_pairs(lines: DataFrame, stop_words: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` pairs of neighbouring words that are most clearly no coincidence.
+
+    ``score`` is the log-likelihood ratio of the pair's count against independent
+    words, rounded to three decimals.  Pairs seen once, pairs rarer than by chance and
+    pairs with a stop word are left out, but count in the totals.
+    """
+    found = lines.select(tokens("value").alias("words")).where(F.size("words") > 1)
+    neighbours = F.arrays_zip(F.slice("words", F.lit(1), F.size("words") - 1).alias("first_word"),
+                              F.slice("words", F.lit(2), F.size("words") - 1).alias("second_word"))
+    pairs = kept(found.select(F.explode(neighbours).alias("p")).groupBy("p.first_word", "p.second_word").agg(
+        F.count("*").alias("count")), "word-pairs")
+    total = pairs.agg(F.sum("count")).first()[0] or 0
+    sides = [pairs.groupBy(c).agg(F.sum("count").cast("double").alias(name))
+             for c, name in (("first_word", "_a"), ("second_word", "_b"))]
+    named = pairs.where("count > 1")
+    for c in ("first_word", "second_word"):
+        named = remove_stop_words(named.withColumn("word", F.col(c)), stop_words).drop("word")
+    n, a, b, whole = F.col("count").cast("double"), F.col("_a"), F.col("_b"), F.lit(float(total))
+    cases = [(n, a * b), (a - n, a * (whole - b)), (b - n, (whole - a) * b), (whole - a - b + n, (whole - a) * (whole - b))]
+    score = 2 * sum((F.when(seen > 0, seen * F.log(seen * whole / chance)).otherwise(0.0) for seen, chance in cases), F.lit(0.0))
+    order = [F.desc("score"), F.col("first_word"), F.col("second_word")]
+    best = named.join(sides[0], "first_word").join(sides[1], "second_word").where(n * whole > a * b).select(
+        "first_word", "second_word", "count", F.round(score, 3).alias("score")).orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *best.columns)

@@ -21,12 +21,13 @@ from pyspark.sql.types import (
 )
 
 from loglens.operators import access_log as al
+from loglens.operators import activity, line_patterns, paths, reach
 from loglens.operators import profiling as pf
 from loglens.operators import reports as rp
 from loglens.operators import sessions
 from loglens.session import scratch_path
 from loglens.sources.lines import read_lines, read_table
-from loglens.sources.sinks import read_csv, write_csv, write_parquet
+from loglens.sources.sinks import kept, read_csv, write_csv, write_parquet
 
 ACCESS_LOG_SCHEMA = StructType([
     StructField("file_name", StringType()),
@@ -251,3 +252,35 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of each host, with start, end, length, entry page and exit page."""
     return sessions.visitor_sessions(logs(spark, data_dir, "host", "ts", "endpoint"))
+
+
+def concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most visits at the same moment of each hour, for sizing servers."""
+    return activity.concurrent_visits(visitor_sessions(spark, data_dir))
+
+
+def click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoints that visitors often request one after another."""
+    return paths.click_paths(logs(spark, data_dir, "host", "ts", "endpoint"))
+
+
+def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with far more or fewer requests than usual at that hour of the week."""
+    return activity.unusual_hours(logs(spark, data_dir, "ts"))
+
+
+def endpoint_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme response sizes of every endpoint."""
+    return rp.size_percentiles(logs(spark, data_dir, "endpoint", "content_size"))
+
+
+def rolling_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly reach for every date, from stored daily summaries."""
+    # Repeated lines do not change a sketch, so they stay.
+    parsed = al.parse_access_log(access_lines(spark, data_dir)).where("status is not null")
+    return reach.rolling_unique_hosts(kept(reach.daily_host_sketches(al.add_calendar(parsed.select("host", "ts"))), "daily-hosts"))
+
+
+def unreadable_line_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the lines without a status look like, as a few patterns with counts."""
+    return line_patterns.line_patterns(lines_missing_status(spark, data_dir).select("file_name", "line_no", "value"))

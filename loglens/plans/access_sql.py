@@ -275,7 +275,8 @@ LOG_PREVIEW_SQL = ACCESS_LOG_CTE + """
 SELECT * FROM logs ORDER BY ts ASC NULLS LAST, file_name, line_no LIMIT 5
 """
 
-VISITOR_SESSIONS_SQL = ACCESS_LOG_CTE + """
+# Requests with a time, each with the number of its visit.
+VISITS_CTE = ACCESS_LOG_CTE + """
 , marked AS (
     SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 30 MINUTE, true)::INTEGER AS starts
     FROM logs WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY ts, file_name, line_no)
@@ -283,8 +284,77 @@ VISITOR_SESSIONS_SQL = ACCESS_LOG_CTE + """
     SELECT *, sum(starts) OVER (PARTITION BY host ORDER BY ts, file_name, line_no ROWS UNBOUNDED PRECEDING) AS visit
     FROM marked
 )
+"""
+
+VISITOR_SESSIONS_SQL = VISITS_CTE + """
 SELECT host, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS requests,
     first(endpoint ORDER BY ts, file_name, line_no) AS entry_endpoint,
     last(endpoint ORDER BY ts, file_name, line_no) AS exit_endpoint
 FROM numbered GROUP BY host, visit
 """
+
+CONCURRENT_VISITS_SQL = "WITH visits AS (" + VISITOR_SESSIONS_SQL + """
+), parts AS (
+    SELECT unnest(generate_series(date_trunc('hour', session_start), date_trunc('hour', session_end), INTERVAL 1 HOUR))
+        AS hour_start, session_start, session_end FROM visits
+), active AS (
+    SELECT p.hour_start, i.moment, count(*) AS n FROM parts p
+    JOIN (SELECT DISTINCT hour_start, greatest(session_start, hour_start) AS moment FROM parts) i
+        ON p.hour_start = i.hour_start AND i.moment BETWEEN p.session_start AND p.session_end
+    GROUP BY p.hour_start, i.moment
+)
+SELECT hour_start, any_value(c.n)::BIGINT AS visits, max(a.n)::BIGINT AS peak_visits, first(moment ORDER BY a.n DESC, moment) AS peak_at
+FROM active a JOIN (SELECT hour_start, count(*) AS n FROM parts GROUP BY hour_start) c USING (hour_start)
+GROUP BY hour_start
+"""
+
+CLICK_PATHS_SQL = VISITS_CTE + """
+, named AS (
+    SELECT *, lag(endpoint) OVER (PARTITION BY host, visit ORDER BY ts, file_name, line_no) AS before
+    FROM numbered WHERE endpoint <> ''
+), pages AS (
+    SELECT host, visit, list(endpoint ORDER BY ts, file_name, line_no) AS pages
+    FROM named WHERE before IS NULL OR before <> endpoint GROUP BY host, visit
+), starts AS (
+    SELECT host, visit, pages, n, unnest(range(1, len(pages) - n + 2)) AS i
+    FROM (SELECT *, unnest([2, 3, 4, 5]) AS n FROM pages) WHERE len(pages) >= n
+), found AS (SELECT DISTINCT host, visit, pages[i:i + n - 1] AS path FROM starts)
+SELECT path, count(*)::BIGINT AS visits FROM found GROUP BY path
+HAVING count(*) >= 2 AND count(*) >= 0.001 * (SELECT count(*) FROM pages WHERE len(pages) >= 2)
+"""
+
+UNUSUAL_HOURS_SQL = ACCESS_LOG_CTE + """
+, hours AS (SELECT date_trunc('hour', ts) AS h, count(*) AS n FROM logs WHERE ts IS NOT NULL GROUP BY h)
+, every AS (SELECT unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM hours)
+, sent AS (SELECT h + k * INTERVAL 7 DAY AS h, n FROM hours, (SELECT unnest(range(1, 9)) AS k))
+, judged AS (
+    SELECT h, median(n)::DOUBLE AS usual, list(n) AS before FROM sent SEMI JOIN every USING (h) GROUP BY h HAVING count(*) >= 4
+), rated AS (
+    SELECT h, usual, greatest(list_aggregate(list_transform(before, lambda x: abs(x - usual)), 'median'), sqrt(usual)) AS spread
+    FROM judged
+)
+SELECT h AS hour_start, coalesce(n, 0)::BIGINT AS requests, usual, spread, (coalesce(n, 0) - usual) / spread AS score
+FROM rated LEFT JOIN hours USING (h) WHERE abs((coalesce(n, 0) - usual) / spread) > 3
+"""
+
+UNREADABLE_LINE_PATTERNS_SQL = "WITH bad AS (" + LINES_MISSING_STATUS_SQL + """
+), pieces AS (
+    SELECT file_name, line_no, generate_subscripts(string_split(value, ' '), 1) AS place, unnest(string_split(value, ' ')) AS piece
+    FROM bad
+), common AS (
+    SELECT place, piece, true AS common FROM pieces GROUP BY place, piece
+    HAVING count(*) >= 2 AND 100 * count(*) >= (SELECT count(*) FROM bad)
+), patterns AS (
+    SELECT file_name, line_no, string_agg(CASE WHEN common THEN piece ELSE '*' END, ' ' ORDER BY place) AS pattern
+    FROM pieces LEFT JOIN common USING (place, piece) GROUP BY file_name, line_no
+)
+SELECT pattern, count(*)::BIGINT AS lines, first(file_name ORDER BY file_name, line_no) AS file_name,
+    first(line_no ORDER BY file_name, line_no) AS line_no, first(value ORDER BY file_name, line_no) AS example
+FROM patterns JOIN bad USING (file_name, line_no) GROUP BY pattern
+"""
+
+INCREMENTAL_LOG_INGEST_SQL = ACCESS_LOG_CTE + """
+SELECT file_name, count(*)::BIGINT AS lines, max(line_no) AS last_line, count(status)::BIGINT AS requests,
+    (count(*) - count(status))::BIGINT AS rejected
+FROM (SELECT DISTINCT file_name, line_no FROM src) LEFT JOIN logs USING (file_name, line_no) GROUP BY file_name
+"""

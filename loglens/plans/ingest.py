@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglens.functions import fields
+from loglens.operators import links
 from loglens.operators import messages as msg
 from loglens.operators import reports as rp
 from loglens.operators.access_log import access_log, parse_access_log
@@ -45,6 +46,7 @@ PARSED_MESSAGES_SCHEMA = (
     "endpoint string, protocol string, status int, content_size bigint"
 )
 HOURLY_TRAFFIC_SCHEMA = "hour_start timestamp_ntz, requests bigint, not_found bigint, server_errors bigint"
+COMMON_ERRORS_SCHEMA = "hour_start timestamp_ntz, endpoint string, topic_errors bigint, json_errors bigint"
 PARSED_JSON_STREAM_SCHEMA = (
     "batch_time timestamp_ntz, host string, ts timestamp_ntz, method string, endpoint string, "
     "protocol string, status int, content_size bigint, date date, year int, month int, day int, "
@@ -198,15 +200,20 @@ def stream_vs_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_difference(spark, path, read_table(spark, data_dir, "log_messages"))
 
 
+def single_deliveries(messages: DataFrame) -> DataFrame:
+    """A message stream in which each redelivered message comes once."""
+    return msg.delivery_key(messages).dropDuplicates(["topic", "partition", "key", "digest"])
+
+
 def consume_hourly_traffic(messages: DataFrame, path: str, checkpoint: str, seconds: float | None = None) -> None:
     """Count a message stream's requests per hour, each redelivered message once.
 
-    Lines may arrive at any time, so the state keeps every hour and a digest of
-    every message.  Changed hours are stored below ``path`` with each micro-batch.
+    Lines may arrive at any time, so the state, kept on disk, has every hour and a
+    digest of every message.  Changed hours are stored below ``path`` with each micro-batch.
     """
-    once = msg.delivery_key(messages).dropDuplicates(["topic", "partition", "key", "digest"])
-    traffic = rp.hourly_traffic(consumer.parse_log_stream(once))
-    consumer.run_bounded(consumer.stream_updates(traffic, path, checkpoint), seconds)
+    traffic = rp.hourly_traffic(consumer.parse_log_stream(single_deliveries(messages)))
+    with consumer.state_on_disk(messages.sparkSession):
+        consumer.run_bounded(consumer.stream_updates(traffic, path, checkpoint), seconds)
 
 
 def read_hourly_traffic(spark: SparkSession, path: str) -> DataFrame:
@@ -222,12 +229,48 @@ def topic_traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hourly_traffic(spark, path)
 
 
+def consume_common_errors(messages: DataFrame, records: DataFrame, path: str, checkpoint: str,
+                          seconds: float | None = None) -> None:
+    """Count errors per hour and endpoint on two streams: log messages and JSON request records.
+
+    Both feed one aggregation, so it does not matter which is ahead or how late an error
+    arrives.  Changed rows are stored below ``path`` with each micro-batch.
+    """
+    columns = ["ts", "endpoint", "status"]
+    topic = consumer.parse_log_stream(single_deliveries(messages)).select(*columns, F.lit("topic").alias("feed"))
+    json = parse_records(records).select(*columns, F.lit("json").alias("feed"))
+    with consumer.state_on_disk(messages.sparkSession):
+        consumer.run_bounded(consumer.stream_updates(
+            rp.errors_by_hour(topic.union(json), ["topic", "json"]), path, checkpoint), seconds)
+
+
+def read_common_errors(spark: SparkSession, path: str) -> DataFrame:
+    """Hours and endpoints with errors on both streams of :func:`consume_common_errors`."""
+    updates = stored_rows(spark, path, COMMON_ERRORS_SCHEMA + ", batch_id bigint")
+    return consumer.latest_rows(updates, ["hour_start", "endpoint"]).where("topic_errors > 0 and json_errors > 0")
+
+
+def errors_on_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoints that fail on the log topic and in the JSON feed within the same hour."""
+    path = scratch_path(spark, "common-errors")
+    records = read_table_stream(spark, data_dir, "json_records", "batch_time timestamp_ntz, value string")
+    consume_common_errors(message_stream(spark, data_dir), records, path, path + "-checkpoint")
+    return read_common_errors(spark, path)
+
+
 def topic_requests(messages: DataFrame) -> DataFrame:
     """Parsed lines of the messages, with topic and referring page."""
     lines = msg.decode_messages(messages, extra=["topic"]).withColumnRenamed("line", "value")
     return parse_access_log(lines).withColumn("referrer", fields.referrer("value")).drop("value")
 
 
+def page_importance(spark: SparkSession, data_dir: str, site: str = "https://www.site.example") -> DataFrame:
+    """Pages of the site ranked by the links that visitors followed to them."""
+    # A link counts once however often it was followed, so redelivered messages change nothing.
+    requests = topic_requests(read_table(spark, data_dir, "log_messages")).where("status is not null")
+    return links.page_importance(links.site_links(requests, site))
+
+
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that send visitors to endpoints answering 404, each redelivered message counted once."""
     messages = read_table(spark, data_dir, "log_messages")

@@ -142,3 +142,12 @@ SELECT date_trunc('hour', ts) AS hour_start, count(*)::BIGINT AS requests,
     count(*) FILTER (status BETWEEN 500 AND 599)::BIGINT AS server_errors
 FROM parsed WHERE ts IS NOT NULL AND status IS NOT NULL GROUP BY hour_start
 """
+
+ERRORS_ON_BOTH_FEEDS_SQL = "WITH requests AS (SELECT 1 AS topic, 0 AS json, * FROM (" + SINGLE_DELIVERIES_CTE + """
+    SELECT ts, endpoint, status FROM parsed) UNION ALL SELECT 0, 1, * FROM (""" + JSON_RECORDS_CTE + """
+    SELECT ts, endpoint, status FROM records)
+)
+SELECT date_trunc('hour', ts) AS hour_start, endpoint, sum(topic)::BIGINT AS topic_errors, sum(json)::BIGINT AS json_errors
+FROM requests WHERE ts IS NOT NULL AND endpoint <> '' AND (status = 404 OR status BETWEEN 500 AND 599)
+GROUP BY hour_start, endpoint HAVING sum(topic) > 0 AND sum(json) > 0
+"""

@@ -45,6 +45,11 @@ def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return wd.keywords(corpus_lines(spark, data_dir), stop_words(spark, data_dir))
 
 
+def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred pairs of neighbouring words that belong together most clearly."""
+    return wd.word_pairs(corpus_lines(spark, data_dir), stop_words(spark, data_dir))
+
+
 def save_word_report(spark: SparkSession, ranked: DataFrame, path: str) -> DataFrame:
     """Write ``word,count`` rows in rank order as one CSV file; return them read back with rank."""
     order = [F.col("count").desc(), F.col("word").asc()]

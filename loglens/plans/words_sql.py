@@ -63,3 +63,25 @@ BOOK_KEYWORDS_SQL = TOKENS_CTE + """
 )
 SELECT file_name, rank, word, count, books, score FROM ranked WHERE rank <= 10
 """
+
+WORD_PAIRS_SQL = TOKENS_CTE + """
+, pairs AS (
+    SELECT a.word AS first_word, b.word AS second_word, count(*)::DOUBLE AS o FROM tokens a
+    JOIN tokens b ON a.file_name = b.file_name AND a.line_no = b.line_no AND b.position = a.position + 1
+    GROUP BY first_word, second_word
+), counted AS (
+    SELECT *, sum(o) OVER (PARTITION BY first_word) AS a, sum(o) OVER (PARTITION BY second_word) AS b, sum(o) OVER () AS n
+    FROM pairs
+), cases AS (
+    SELECT *, unnest([o, a - o, b - o, n - a - b + o]) AS seen,
+        unnest([a * b / n, a * (n - b) / n, (n - a) * b / n, (n - a) * (n - b) / n]) AS chance
+    FROM counted WHERE o > 1 AND o > a * b / n
+), scored AS (
+    SELECT first_word, second_word, o::BIGINT AS count,
+        round(2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / chance) ELSE 0 END), 3) AS score
+    FROM cases WHERE first_word IN (SELECT word FROM content) AND second_word IN (SELECT word FROM content)
+    GROUP BY first_word, second_word, o
+)
+SELECT (row_number() OVER (ORDER BY score DESC, first_word, second_word))::INTEGER AS rank, * FROM scored
+ORDER BY rank LIMIT 100
+"""

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loglens.session import scratch_path
+
 # Text that stands for NULL in CSV exports.  No token of a log line holds a blank,
 # and the control character keeps it apart from any written text.
 NULL_MARKER = "\\N \x1a"
@@ -22,6 +24,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
     return path
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` below the shared checkpoint folder and read it back, so that later steps don't repeat its work."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_parquet(df, scratch_path(df.sparkSession, name)))
+
+
 def copy_dataset(spark: SparkSession, src: str, dst: str) -> str:
     """Republish a Parquet dataset unchanged at ``dst``, any file-system URI.
 

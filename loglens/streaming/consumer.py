@@ -9,9 +9,10 @@ so a replayed micro-batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -114,6 +115,18 @@ def stream_to_sinks(rows: DataFrame, parquet_path: str, copy_path: str, csv_path
             .trigger(processingTime=interval))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in RocksDB, so it may outgrow executor memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stream_updates(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Store the rows that each micro-batch of an aggregated stream adds or changes."""
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_matches_sql, data_dir
-from loglens.plans import access, access_sql, clusters, clusters_sql, ingest, ingest_sql
+from loglens.plans import access, access_sql, clusters, clusters_sql, incremental, ingest, ingest_sql
 from loglens.plans import server, server_sql, words, words_sql
 
 CASES = [
@@ -47,6 +47,11 @@ CASES = [
     (access.peak_not_found_days, access_sql.PEAK_NOT_FOUND_DAYS_SQL),
     (access.quietest_not_found_years, access_sql.QUIETEST_NOT_FOUND_YEARS_SQL),
     (access.visitor_sessions, access_sql.VISITOR_SESSIONS_SQL),
+    (access.concurrent_visits, access_sql.CONCURRENT_VISITS_SQL),
+    (access.click_paths, access_sql.CLICK_PATHS_SQL),
+    (access.unusual_hours, access_sql.UNUSUAL_HOURS_SQL),
+    (access.unreadable_line_patterns, access_sql.UNREADABLE_LINE_PATTERNS_SQL),
+    (incremental.incremental_log_ingest, access_sql.INCREMENTAL_LOG_INGEST_SQL),
     (server.server_log_prepare, server_sql.SERVER_LOG_PREPARE_SQL),
     (server.copy_log_dataset, server_sql.COPY_LOG_DATASET_SQL),
     (server.null_counts, server_sql.NULL_COUNTS_SQL),
@@ -71,6 +76,8 @@ CASES = [
     (ingest.parse_server_lines, ingest_sql.PARSE_SERVER_LINES_SQL),
     (ingest.broken_links, ingest_sql.BROKEN_LINKS_SQL),
     (ingest.topic_traffic_by_hour, ingest_sql.TOPIC_TRAFFIC_BY_HOUR_SQL),
+    (ingest.errors_on_both_feeds, ingest_sql.ERRORS_ON_BOTH_FEEDS_SQL),
+    (words.word_pairs, words_sql.WORD_PAIRS_SQL),
     (words.tokenize_words, words_sql.TOKENIZE_WORDS_SQL),
     (words.word_counts, words_sql.WORD_COUNTS_SQL),
     (words.content_word_counts, words_sql.CONTENT_WORD_COUNTS_SQL),
