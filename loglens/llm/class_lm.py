@@ -11,7 +11,6 @@ bounded part of it and join only the rare rest.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,7 @@ from loglens.llm.common import CACHE_ENTRIES, map_texts, rows_with_text, stored,
 #: Groups of words by ending; the group is the low bits of a word's token number.
 GROUPS = 64
 #: Words that move one by one before the rounds over all words, and most words that each task holds.
-CLUSTERED, FREQUENT = 1_024, 1 << 18
+CLUSTERED, FREQUENT = 1_024, 1 << 21
 CLASSES = 64
 #: Rounds go on while each adds this much to the log likelihood of a training word.
 LEAST_GAIN = 0.02
@@ -46,27 +45,52 @@ class TokenIds(dict):
         return value
 
 
-def _word_counts(docs: DataFrame, text: str) -> DataFrame:
-    """Count of every token number; each task sums its own words first."""
+def _number_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Blocks of running text: the token numbers of a block's words, and the text as places in them.
+
+    Each text ends with an end, whose place is 0.  All later steps read the stored
+    blocks, so texts are split into words once.
+    """
     def run(batches):
-        ids, counts = TokenIds(), Counter()
+        ids, numbers, parts, size = TokenIds(), {END: 0}, [], 0
 
-        def emit():
-            keys = np.fromiter(map(ids.__getitem__, counts), np.int64, len(counts))
-            values = np.fromiter(counts.values(), np.int64, len(counts))
-            counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values)], names=["token", "n"])
+        def block():
+            tokens = np.fromiter(map(ids.__getitem__, numbers), np.int64, len(numbers))
+            return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (tokens, np.concatenate(parts))],
+                                              names=["tokens", "places"])
 
         for batch in batches:
             for body in batch.column(0):
-                counts.update(words(body.as_py() or b""))
-                counts[END] += 1
-                if len(counts) > CACHE_ENTRIES:
-                    yield emit()
-        yield emit()
+                found = [*words(body.as_py() or b""), END]
+                for word in set(found).difference(numbers):
+                    numbers[word] = len(numbers)
+                parts.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
+                size += len(found)
+                if size >= BLOCK or len(numbers) >= CACHE_ENTRIES:
+                    yield block()
+                    numbers, parts, size = {END: 0}, [], 0
+        if parts:
+            yield block()
+
+    return stored(docs.select(F.col(text).cast("binary").alias("body")).mapInArrow(run, "tokens binary, places binary"), "texts")
+
+
+def _blocks(batches):
+    """Token numbers and places of each block."""
+    for batch in batches:
+        for tokens, places in zip(batch.column("tokens"), batch.column("places")):
+            yield np.frombuffer(tokens.as_buffer(), np.int64), np.frombuffer(places.as_buffer(), np.int32)
 
-    return (docs.select(F.col(text).cast("binary").alias("body")).mapInArrow(run, "token long, n long")
-            .groupBy("token").agg(F.sum("n").alias("n")))
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Count of every token number; each block sums its own words first."""
+    def run(batches):
+        for tokens, places in _blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(np.bincount(places, minlength=len(tokens)))],
+                                             names=["token", "n"])
+
+    found = texts.mapInArrow(run, "token long, n long").where("n > 0")
+    return found.groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def _slots(tokens: np.ndarray, known: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -76,22 +100,19 @@ def _slots(tokens: np.ndarray, known: np.ndarray, numbers: np.ndarray) -> np.nda
     return np.where(own, numbers[at] if len(known) else 0, tokens % GROUPS)
 
 
-def _slot_bigrams(docs: DataFrame, text: str, known: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+def _slot_bigrams(texts: DataFrame, known: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """How often each slot follows each other slot; a text starts after an end."""
     size = GROUPS + len(known)
 
     def run(batches):
-        ids, total = TokenIds(), np.zeros(size * size, np.int64)
-        for batch in batches:
-            for body in batch.column(0):
-                tokens = [END, *words(body.as_py() or b""), END]
-                slot = _slots(np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens)), known, numbers)
-                pair, count = np.unique(slot[:-1] * size + slot[1:], return_counts=True)
-                total[pair] += count
+        total = np.zeros(size * size, np.int64)
+        for tokens, places in _blocks(batches):
+            slot = _slots(tokens, known, numbers)[np.append(0, places)]
+            total += np.bincount(slot[:-1] * size + slot[1:], minlength=size * size)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
 
-    found = (docs.select(F.col(text).cast("binary").alias("body")).mapInArrow(run, "pair long, n long")
+    found = (texts.mapInArrow(run, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
     table = np.zeros(size * size)
     table[found["pair"].to_numpy()] = found["n"].to_numpy()
@@ -151,45 +172,29 @@ def exchange_classes(bigrams: np.ndarray, classes: int, passes: int = 8) -> np.n
     return member
 
 
-def _numbered(batches, table: np.ndarray):
-    """Blocks of running text: token numbers, their places in ``table`` (-1: not there) and the text as indices.
-
-    One end stands between two texts, and one before the first.
-    """
-    ids, numbers, parts, size = TokenIds(), {}, [], 0
+def _located(batches, table: np.ndarray):
+    """Each block's token numbers, their places in ``table`` (-1: not there) and its text, with an end in front."""
+    for tokens, places in _blocks(batches):
+        yield tokens, _find(tokens, table), np.append(np.int32(0), places)
 
-    def block():
-        tokens = np.fromiter(map(ids.__getitem__, numbers), np.int64, len(numbers))
-        at = np.minimum(np.searchsorted(table, tokens), max(len(table) - 1, 0))
-        own = table[at] == tokens if len(table) else np.zeros(len(tokens), bool)
-        return tokens, np.where(own, at, -1), np.concatenate([np.array([numbers[END]]), *parts])
 
-    numbers[END] = 0
-    for batch in batches:
-        for body in batch.column(0):
-            text = [*words(body.as_py() or b""), END]
-            for word in set(text).difference(numbers):
-                numbers[word] = len(numbers)
-            parts.append(np.fromiter(map(numbers.__getitem__, text), np.int64, len(text)))
-            size += len(text)
-            if size >= BLOCK or len(numbers) >= CACHE_ENTRIES:
-                yield block()
-                numbers, parts, size = {END: 0}, [], 0
-    if parts:
-        yield block()
+def _find(tokens: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Place of each token in a sorted table, -1 for those that are not there."""
+    at = np.minimum(np.searchsorted(table, tokens), max(len(table) - 1, 0))
+    return np.where(table[at] == tokens, at, -1) if len(table) else np.full(len(tokens), -1)
 
 
-def _rare_neighbours(docs: DataFrame, text: str, frequent: np.ndarray) -> DataFrame:
+def _rare_neighbours(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """A row for each place where a word outside ``frequent`` follows (side 0) or precedes (1) a word."""
     def run(batches):
-        for tokens, at, body in _numbered(batches, frequent):
+        for tokens, at, body in _located(batches, frequent):
             for side, (word, other) in enumerate(((body[:-1], body[1:]), (body[1:], body[:-1]))):
                 rare = at[other] < 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(tokens[other[rare]]), pa.array(tokens[word[rare]]),
                      pa.array(np.full(rare.sum(), side, np.int32))], names=["other", "token", "side"])
 
-    return docs.select(F.col(text).cast("binary").alias("body")).mapInArrow(run, "other long, token long, side int")
+    return texts.mapInArrow(run, "other long, token long, side int")
 
 
 def _lists(cells: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
@@ -197,17 +202,18 @@ def _lists(cells: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> list[pa
     return [pa.ListArray.from_arrays(offsets, pa.array(x.astype(t))) for x, t in ((cells, np.int32), (counts, np.int64))]
 
 
-def _frequent_neighbours(docs: DataFrame, text: str, frequent: np.ndarray, kinds: np.ndarray,
-                         classes: int) -> DataFrame:
+def _frequent_neighbours(texts: DataFrame, frequent: np.ndarray, kinds: np.ndarray, classes: int) -> DataFrame:
     """How often frequent words of each class follow (cells from 0) or precede (from ``classes``) each word."""
     def run(batches):
-        for tokens, at, body in _numbered(batches, frequent):
+        for tokens, at, body in _located(batches, frequent):
             kind = np.where(at < 0, -1, kinds[at] if len(kinds) else -1)
-            first, second = body[:-1], body[1:]
+            # Cell numbers of all but huge texts fit into 32 bits, which sort several times faster than 64.
+            number = np.uint32 if len(tokens) * 2 * classes < 1 << 32 else np.uint64
+            first, second = body[:-1].astype(number), body[1:].astype(number)
             after, before = kind[second], kind[first]
             cell, count = np.unique(np.concatenate([
-                (first * 2 * classes + after)[after >= 0],
-                (second * 2 * classes + classes + before)[before >= 0]]), return_counts=True)
+                (first * number(2 * classes) + after.astype(number))[after >= 0],
+                (second * number(2 * classes) + (classes + before).astype(number))[before >= 0]]), return_counts=True)
             word, starts = np.unique(cell // (2 * classes), return_index=True)
             for i in range(0, len(word), 20_000):
                 stop = starts[i + 20_000] if i + 20_000 < len(word) else len(cell)
@@ -217,8 +223,7 @@ def _frequent_neighbours(docs: DataFrame, text: str, frequent: np.ndarray, kinds
                      *_lists(cell[part] % (2 * classes), count[part], starts[i:i + 20_000] - starts[i])],
                     names=["token", "cells", "counts"])
 
-    return (docs.select(F.col(text).cast("binary").alias("body"))
-            .mapInArrow(run, "token long, cells array<int>, counts array<bigint>"))
+    return texts.mapInArrow(run, "token long, cells array<int>, counts array<bigint>")
 
 
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -329,8 +334,7 @@ def _moved(contexts: DataFrame, table: np.ndarray, turns: int, turn: int) -> Dat
     return contexts.mapInArrow(run, "token long, n long, kind int")
 
 
-def _assign_words(docs: DataFrame, text: str, state: DataFrame, least: int,
-                  classes: int) -> tuple[DataFrame, np.ndarray]:
+def _assign_words(texts: DataFrame, state: DataFrame, least: int, classes: int) -> tuple[DataFrame, np.ndarray]:
     """Move all words between classes until the likelihood stops growing; returns words and class bigrams.
 
     Words that move at once may spoil each other's choice.  When that lowers the
@@ -341,9 +345,8 @@ def _assign_words(docs: DataFrame, text: str, state: DataFrame, least: int,
         top = state.where(F.col("n") >= least).select("token", "kind").orderBy("token").toArrow()
         frequent, kinds = top["token"].to_numpy(), top["kind"].to_numpy()
         if links is None:
-            links = stored(_rare_neighbours(docs, text, frequent), "rare_neighbours")
-        contexts = stored(_neighbour_classes(_frequent_neighbours(docs, text, frequent, kinds, classes), links, state,
-                                             classes), "neighbour_classes")
+            links = stored(_rare_neighbours(texts, frequent), "rare_neighbours")
+        contexts = stored(_neighbour_classes(_frequent_neighbours(texts, frequent, kinds, classes), links, state, classes), "neighbour_classes")
         table = _class_bigrams(contexts, classes)
         now = (h(table).sum() - h(table.sum(0)).sum() - h(table.sum(1)).sum()) / max(table.sum(), 1)
         gain = now - value
@@ -376,7 +379,8 @@ class ClassModel:
 
 def train_class_model(docs: DataFrame, text: str = "text", classes: int = CLASSES) -> ClassModel:
     """Learn word counts, classes and transitions from every text of ``docs``."""
-    counts = stored(_word_counts(docs, text), "word_counts")
+    texts = _number_texts(docs, text)
+    counts = stored(_word_counts(texts), "word_counts")
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1)),
         F.count(F.when(F.col("n") == 2, 1))).first()
@@ -384,7 +388,7 @@ def train_class_model(docs: DataFrame, text: str = "text", classes: int = CLASSE
     # Words seen at least this often fit into the table that each task holds.
     least = top["n"][FREQUENT].as_py() + 1 if len(top) > FREQUENT else 1
     known = np.sort(top["token"].to_numpy()[:CLUSTERED])
-    member = exchange_classes(_slot_bigrams(docs, text, known, GROUPS + np.arange(len(known))), classes)
+    member = exchange_classes(_slot_bigrams(texts, known, GROUPS + np.arange(len(known))), classes)
     first = {int(t): int(k) for t, k in zip(known, member[GROUPS:])}
 
     def start(batches):
@@ -394,7 +398,7 @@ def train_class_model(docs: DataFrame, text: str = "text", classes: int = CLASSE
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kind, pa.int32())], names=["token", "n", "kind"])
 
     state = counts.select("token", "n").mapInArrow(start, "token long, n long, kind int")
-    state, table = _assign_words(docs, text, state, least, classes)
+    state, table = _assign_words(texts, state, least, classes)
 
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
     class_total = table.sum(0)
@@ -426,12 +430,16 @@ def score_texts(docs: DataFrame, model: ClassModel, text: str = "text") -> DataF
         emission = np.log10(v["class_total"] + 1)
 
         def score(texts: list[bytes]) -> list[pa.Array]:
-            out = []
-            for body in texts:
-                tokens = [END, *words(body), END]
-                token = np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens))
-                at = np.minimum(np.searchsorted(seen, token), max(len(seen) - 1, 0))
-                hit = seen[at] == token if len(seen) else np.zeros(len(token), bool)
+            out, bodies, numbers = [], [words(body) for body in texts], {END: 0}
+            for word in set().union(*bodies):
+                numbers[word] = len(numbers)
+            distinct = np.fromiter(map(ids.__getitem__, numbers), np.int64, len(numbers))
+            found = _find(distinct, seen)
+            for body in bodies:
+                places = np.zeros(len(body) + 2, np.int64)
+                places[1:-1] = np.fromiter(map(numbers.__getitem__, body), np.int64, len(body))
+                token, at = distinct[places], found[places]
+                hit = at >= 0
                 kind = np.where(hit, v["frequent_kinds"][at] if len(seen) else 0, -1)
                 if not len(seen):  # nothing was learned: ends have the class of unseen words
                     kind[[0, -1]] = v["unseen_kinds"][token[0] % GROUPS]
