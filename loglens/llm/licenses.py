@@ -77,6 +77,9 @@ cc-by-nc-sa | cc/creative | (?:cc|creative commons) (?:by|attribution) (?:nc|non
 cc-by-nc-nd | cc/creative | (?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s?)(?: [1-4] [05])?
 """
 
+#: A name right behind "license", and the labels whose names read as ordinary words there ("die License mit ...").
+BARE_FORM, ORDINARY_WORDS = r"licen[sc]e {}", ("mit", "cc-by")
+
 #: Priority, confidence and pattern of the forms a statement takes; {} is the licence's name.
 FORMS = [
     (6, 1.0, r"spdx licen[sc]e identifier {}"),
@@ -84,7 +87,8 @@ FORMS = [
     (5, 1.0, r"(?:released|distributed|published|available|provided|redistributed|shared) under (?:the )?(?:terms of )?(?:the |an? )?{}(?: international| unported)?(?: public)?(?: licen[sc]e)?"),
     (4, 0.9, r"(?:subject to|governed by|permitted by|covered by|in accordance with) (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?"),
     (4, 0.9, r"under (?:the )?(?:terms of )?(?:the )?{} licen[sc]e"),
-    (3, 0.8, r"licen[sc]e(?: is| type| name)? {}"),
+    (3, 0.8, r"licen[sc]e (?:is|type|name) {}"),
+    (3, 0.8, BARE_FORM),
     (2, 0.7, r"(?:the )?{} licen[sc]e"),
 ]
 
@@ -132,6 +136,8 @@ def _rules() -> list[tuple[list[str], list[tuple[int, float, str, re.Pattern]]]]
     for line in LICENSES.strip().splitlines():
         label, keyword, name = line.split(" | ")
         for priority, confidence, form in FORMS:
+            if form == BARE_FORM and label in ORDINARY_WORDS:
+                continue
             pattern = re.compile("(?<![^ ])" + form.replace("{}", f"(?:{name})") + "(?![^ ])")
             by_word.setdefault(keyword, []).append((priority, confidence, label, pattern))
     for line in NOTICES.strip().splitlines():
@@ -157,9 +163,15 @@ def find_licenses(text: str, rules) -> list[tuple[int, int, str, float]]:
                 found += [(-priority, m.start() - m.end(), m.start(), m.end(), label, confidence)
                           for m in pattern.finditer(text)]
     kept: list[tuple[int, int, str, float]] = []
+    # No kept span lies within another, so in order of their starts their ends rise too, and only the
+    # last one that starts early enough can hold a new span.
+    starts, ends = [], []
     # Longest first: a longer name is the more specific one, whatever the form around it.
     for _, _, start, end, label, confidence in sorted(found, key=lambda f: (f[1], f[0], f[2:])):
-        if not any(a <= start and end <= b for a, b, _, _ in kept):
+        at = bisect_right(starts, start)
+        if not at or ends[at - 1] < end:
+            starts.insert(at, start)
+            ends.insert(at, end)
             kept.append((start, end, label, confidence))
     plain = {x for x in UNVERSIONED if any(label.startswith(f"{x}-") for _, _, label, _ in kept)}
     return [k for k in kept if k[2] not in plain]

@@ -146,7 +146,8 @@ def _joining_links(table: pa.Table, percent: int) -> pa.Table:
     row = np.repeat(np.arange(len(sets)), sizes)
     shared = times[column] > 1
     row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
-    common, width = np.zeros((len(sets), len(sets)), np.float32), 4_096
+    # Each product counts at most ``width`` shingles, which 32 bits hold exactly; their sum needs more.
+    common, width = np.zeros((len(sets), len(sets))), 4_096
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):

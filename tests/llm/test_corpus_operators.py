@@ -336,6 +336,11 @@ def test_toxicity_is_learned_from_positive_and_unlabelled_text(spark):
     ("Our code is released under GPL v3.", 7, 0, (None, None), "gpl-3"),
     ("The tool is available under MIT.", 6, 0, (None, None), "mit"),
     ("The committee met under the tree.", 6, 0, (None, None), ""),
+    ("Es gilt die License mit Auflagen.", 6, 0, (None, None), ""),
+    ("Under a permissive license cc by the team.", 8, 0, (None, None), ""),
+    ("Une licence mit fin au conflit.", 6, 0, (None, None), ""),
+    ("License type: MIT", 3, 0, (None, None), "mit"),
+    ("License: GPL v3", 3, 0, (None, None), "gpl-3"),
     (None, 0, 0, (None, None), ""),
 ])
 def test_license_statements(spark, text, words, base, places, labels):
@@ -368,6 +373,29 @@ def test_standard_license_notices(text, label):
     assert {k[2] for k in licenses.find_licenses(flat, licenses._rules())} == {label}
 
 
+def test_base_license_phrases_match_brute_force(spark):
+    rng, phrases = random.Random(8), licenses.PHRASES
+    parts = [*phrases, *" ".join(phrases).split(), "x", "mitx", "under the"]
+    rows = [(i, rng.choice([" ", "-", ". "]).join(rng.choice(parts) for _ in range(rng.randrange(30)))) for i in range(200)]
+    got = {r.doc_id: r for r in licenses.scan_licenses(table(spark, rows)).select("doc.doc_id", "*").collect()}
+    for i, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        at = [(k, label) for k in range(len(words)) for phrase, label in phrases.items()
+              if words[k:k + len(phrase.split())] == phrase.split()]
+        r = got[i]
+        assert (r.n_words, r.n_base) == (len(words), len(at))
+        assert (r.first_word, r.last_word) == (min(at)[0] if at else None, max(at)[0] if at else None)
+        assert r.base_labels == ",".join(sorted({label for _, label in at}))
+        assert {label for _, label in at} <= set(r.labels.split(","))
+
+
+def test_many_license_statements_take_little_time():
+    text, rules = "this is under the mit license and licensed under gpl v3 " * 4_000, licenses._rules()
+    began = time.process_time()
+    assert len(licenses.find_licenses(text.strip(), rules)) == 8_000
+    assert time.process_time() - began < 15
+
+
 def test_hundreds_of_license_rules():
     assert sum(len(rules) for _, rules in licenses._rules()) > 300
 
