@@ -6,10 +6,10 @@ signature holds the minima of 128 universal hash functions in 32 bands of four;
 two sets with a Jaccard similarity of 0.8 miss all bands with a probability
 below 1e-7.  Each class is compared with the first of every bucket it falls in,
 by signature and then on the full sets, which links most groups completely.
-Classes that share buckets, directly or in a chain, form a family.  Families that
-are still in several parts are compared in full, in pairs of bounded blocks, and
-each block returns only the links that join parts: no link between parts is lost,
-and no list of all pairs arises.
+In buckets that are then still in several parts, every class outside the largest
+part is compared with all others, in blocks of bounded size.  Each block returns
+only the links that join parts: no link between parts is lost, and no list of all
+pairs arises.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from loglens.llm.components import connected_components
 
 BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
-#: Classes of a family in one block, on average.
-FAMILY_BLOCK = 512
+#: Bytes of shingle sets on each side of a block, on average, and what each set counts for besides its shingles.
+BLOCK_BYTES, SET_BYTES = 4 << 20, 8 << 10
 _BLOCK = 512
 
 
@@ -172,20 +172,37 @@ def _joining_links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in out], pa.int64()), "b": pa.array([x for _, x in out], pa.int64())})
 
 
-def _family_links(pairs: DataFrame, parts: DataFrame, pool: DataFrame, percent: int) -> DataFrame:
-    """Links that join the parts of each family."""
-    families = connected_components(pairs).toDF("node", "family")
-    placed = families.join(parts.toDF("node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
-    split = placed.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                         F.count("*").alias("n")).where("low < high")
-    blocks = F.ceil(F.col("n") / FAMILY_BLOCK)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    return (placed.join(split, "family").select("family", "node", "part", blocks.alias("blocks"))
-            .join(pool.select("node", "shingles"), "node").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("family", "node", "part", "shingles", F.least("own", "other").alias("i"),
-                    F.greatest("own", "other").alias("j"))
-            .groupBy("family", "i", "j").applyInArrow(lambda table: _joining_links(table, percent), "a long, b long"))
+def _open_buckets(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members of the buckets that are in several parts, each with the ``cells`` (i, j) of its bucket where it is compared.
+
+    Every member falls into one of the bucket's rows of cells.  Those outside the
+    largest part (by bytes) also fall into one column, so that each of them meets
+    all others, while the largest part isn't compared with itself.  Of buckets
+    with the same members one is enough.
+    """
+    placed = (members.where("n > 2").join(parts.toDF("node", "part"), "node", "left")
+              .withColumn("part", F.coalesce("part", "node")))
+    sizes = placed.groupBy("bucket", "n", "same", "part").agg(F.sum("bytes").alias("bytes"))
+    split = sizes.groupBy("bucket", "n", "same").agg(
+        F.sum("bytes").alias("bytes"), F.max(F.struct("bytes", "part")).alias("largest")).where("bytes > largest.bytes")
+    once = split.groupBy("n", "same").agg(F.min(F.struct("bucket", "bytes", "largest")).alias("one")).select("one.*")
+    blocks = once.select(
+        "bucket", F.col("largest.part").alias("largest"), F.ceil(F.col("bytes") / BLOCK_BYTES).alias("rows"),
+        F.ceil((F.col("bytes") - F.col("largest.bytes")) / BLOCK_BYTES).alias("columns"))
+    row, column = F.pmod(F.xxhash64("node"), F.col("rows")), F.pmod(F.xxhash64("node", F.lit(1)), F.col("columns"))
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    along = F.transform(upto("columns"), lambda j: cell(row, j))
+    down = F.transform(F.filter(upto("rows"), lambda i: i != row), lambda i: cell(i, column))
+    return placed.join(blocks, "bucket").select(
+        "bucket", "node", "part", F.when(F.col("part") == F.col("largest"), along).otherwise(F.concat(along, down)).alias("cells"))
+
+
+def _bucket_links(members: DataFrame, parts: DataFrame, pool: DataFrame, percent: int) -> DataFrame:
+    """Links that join the parts of each bucket."""
+    return (_open_buckets(members, parts).join(pool.select("node", "shingles"), "node")
+            .select("bucket", "node", "part", "shingles", F.explode("cells").alias("cell"))
+            .groupBy("bucket", "cell").applyInArrow(lambda table: _joining_links(table, percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -209,8 +226,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     bands = [F.xxhash64(F.lit(i), F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS))
              for i in range(BANDS)]
-    slots = classes.select("node", F.explode(F.array(*bands)).alias("bucket"))
-    buckets = slots.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where("n > 1")
+    slots = classes.select("node", (8 * F.col("n_shingles") + SET_BYTES).alias("bytes"),
+                           F.explode(F.array(*bands)).alias("bucket"))
+    # Buckets with the same members agree in ``n`` and ``same``.
+    buckets = slots.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("pivot"),
+                                          F.bit_xor(F.xxhash64("node")).alias("same")).where("n > 1")
     members = stored(slots.join(buckets, "bucket"), "buckets")
 
     linked = classes.join(members.select("node").distinct(), "node", "left_semi")
@@ -222,7 +242,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                    .distinct(), "stars")
     links = _links(pairs, pool, percent)
     parts = connected_components(links)
-    parts = connected_components(links.union(stored(_family_links(pairs, parts, pool, percent), "links")))
+    parts = connected_components(links.union(stored(_bucket_links(members, parts, pool, percent), "links")))
 
     placed = classes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = placed.groupBy("component").agg(F.min("who").alias("first"))

@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-Sign flips and fast Hadamard transforms rotate each unit vector pseudo-randomly;
-its bucket is the nearest signed axis.  Every vector is filed under one axis in
-each of several tables, and a query looks under its nearest axes of each table.
-Vectors and queries of a bucket meet in blocks of bounded size, where cosines are
-exact; only the best few of each block go on.
+Sign flips and fast Hadamard transforms rotate each unit vector pseudo-randomly to
+find its nearest signed axis.  Two rotations, so two axes, name its bucket in each
+of several tables, and a query looks into its nearest buckets of each table.
+Vectors and queries meet by first axis, in blocks of bounded size.  There, exact
+cosines are taken within equal buckets only, and the best few of each block go on.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import stored
 
-TABLES, PROBES = 12, 16
-#: Most vectors, and most queries, of a bucket that meet in one block, on average.
+TABLES, PROBES = 12, 512
+#: Nearest axes of the first and of the second rotation that make up the probed buckets.
+REACH = 24, 48
+#: Most vectors, and most queries, of a first axis that meet in one block, on average.
 BLOCK = 1_024
 
 
@@ -33,83 +35,113 @@ def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return out
 
 
-def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-    """Numbers of the signed axes nearest to each vector, nearest first."""
+def axis_scores(vectors: np.ndarray, rotation: int) -> np.ndarray:
+    """How near each vector, once rotated, is to every signed axis; larger is nearer."""
     width = 1 << max(vectors.shape[1] - 1, 1).bit_length()
-    signs = np.random.default_rng(table).choice([-1.0, 1.0], (3, width))
+    signs = np.random.default_rng(rotation).choice([-1.0, 1.0], (3, width))
     turned = rotate(np.pad(vectors, ((0, 0), (0, width - vectors.shape[1]))), signs)
-    both = np.concatenate([turned, -turned], 1)
+    return np.concatenate([turned, -turned], 1)
+
+
+def nearest_buckets(vectors: np.ndarray, table: int, probes: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and second axis of the buckets nearest to each vector, nearest first."""
+    scores = [axis_scores(vectors, 2 * table + i) for i in range(2)]
     if probes == 1:
-        return both.argmax(1)[:, None]
-    return np.argsort(-both, axis=1, kind="stable")[:, :probes]
+        return tuple(x.argmax(1)[:, None] for x in scores)
+    axes = [np.argsort(-x, axis=1, kind="stable")[:, :reach] for x, reach in zip(scores, REACH)]
+    first, second = (np.take_along_axis(x, a, 1) for x, a in zip(scores, axes))
+    both = (first[:, :, None] + second[:, None, :]).reshape(len(vectors), -1)
+    best = np.argsort(-both, axis=1, kind="stable")[:, :probes]
+    return np.take_along_axis(axes[0], best // second.shape[1], 1), np.take_along_axis(axes[1], best % second.shape[1], 1)
 
 
 def usable_vectors(table: DataFrame, vector_id: str, vector: str) -> DataFrame:
-    """``id`` and ``vector`` (doubles) of rows that have a direction.
+    """``id``, ``vector`` (doubles) and its ``length`` for rows that have a direction.
 
-    Rows without an id or vector, with null or non-finite components, all zeros,
-    or another length than most vectors take no part.
+    Rows without an id or vector, with null or non-finite components or all zeros
+    take no part.
     """
     rows = table.select(F.col(vector_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where("id is not null and vector is not null").where(finite & F.exists("vector", lambda x: x != 0))
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (usual[0] if usual else 0))
+    return (rows.where("id is not null and vector is not null").where(finite & F.exists("vector", lambda x: x != 0))
+            .withColumn("length", F.size("vector")))
 
 
-def _filed(rows: DataFrame, tables: int, probes: int) -> DataFrame:
-    """A row for each vector, table and probed axis, with ``slot`` naming table and axis."""
+def _filed(rows: DataFrame, probes: int, tables: int) -> DataFrame:
+    """A row for each vector, table and first axis, with the second axes of its buckets there."""
     def run(batches):
-        for batch in batches:
-            if not len(batch):
-                continue
-            vectors = np.stack([np.asarray(v.values) for v in batch.column("vector")])
-            axes = 2 << max(vectors.shape[1] - 1, 1).bit_length()
-            for t in range(tables):
-                slots = t * axes + nearest_axes(vectors, t, probes)
-                for column in slots.T:
-                    yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(column, pa.int64())],
-                                                     names=["id", "vector", "slot"])
-    return rows.mapInArrow(run, "id long, vector array<double>, slot long")
-
-
-def _blocks(filed: DataFrame) -> Column:
-    """Number of blocks for each slot; slots are few, whatever the number of vectors."""
-    sizes = filed.groupBy("slot").count().collect()
-    counts = [1] * (max((s for s, _ in sizes), default=0) + 1)
-    for slot, n in sizes:
-        counts[slot] = -(-n // BLOCK)
-    return F.coalesce(F.get(F.array(*map(F.lit, counts)), F.col("slot").cast("int")), F.lit(1))
+        for whole in batches:
+            lengths = whole.column("length").to_numpy()
+            for length in np.unique(lengths):
+                alike = whole.filter(pa.array(lengths == length))
+                for start in range(0, len(alike), 1_000):
+                    batch = alike.slice(start, 1_000)
+                    vectors = batch.column("vector").flatten().to_numpy().reshape(len(batch), length)
+                    for table in range(tables):
+                        first, second = nearest_buckets(vectors, table, probes)
+                        row = np.repeat(np.arange(len(batch)), first.shape[1])
+                        order = np.lexsort((first.ravel(), row))
+                        row, first, second = row[order], first.ravel()[order], second.ravel()[order]
+                        starts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (first[1:] != first[:-1])))
+                        offsets = pa.array(np.append(starts, len(row)), pa.int32())
+                        filed = batch.take(pa.array(row[starts]))
+                        yield pa.RecordBatch.from_arrays(
+                            [*filed.columns, pa.array(np.full(len(starts), table), pa.int32()),
+                             pa.array(first[starts], pa.int32()),
+                             pa.ListArray.from_arrays(offsets, pa.array(second, pa.int32()))],
+                            names=[*filed.schema.names, "table", "axis", "cells"])
+
+    return rows.select("id", "vector", "length").mapInArrow(
+        run, "id long, vector array<double>, length int, table int, axis int, cells array<int>")
+
+
+def _best_in_block(vectors: pa.Table, queries: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, ids and cosines of the ``k`` nearest vectors in the buckets that each query names."""
+    def unpack(table):
+        values = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        cells = table["cells"].combine_chunks()
+        return table["id"].to_numpy(), values, np.repeat(np.arange(len(table)), cells.value_lengths()), cells.flatten().to_numpy()
+
+    vectors = vectors.sort_by("id")
+    (ids, v, row, cell), (query_ids, q, query, wanted) = unpack(vectors), unpack(queries)
+    # One summation order for every pair, so that equal vectors tie exactly.
+    norm, query_norm = (np.sqrt(np.einsum("id,id->i", x, x)) for x in (v, q))
+    scores = np.full((len(q), len(v)), -np.inf)
+    for c in np.intersect1d(cell, wanted):
+        i, j = query[wanted == c], row[cell == c]
+        scores[np.ix_(i, j)] = np.einsum("qd,vd->qv", q[i], v[j]) / np.multiply.outer(query_norm[i], norm[j])
+    ids, first = np.unique(ids, return_index=True)
+    scores = np.maximum.reduceat(scores, first, axis=1)
+    scores[query_ids[:, None] == ids] = -np.inf
+    least = -np.partition(-scores, k - 1, axis=1)[:, k - 1:k] if len(ids) > k else -np.inf
+    i, j = np.nonzero((scores >= least) & (scores > -np.inf))
+    order = np.lexsort((j, -scores[i, j], i))
+    i, j = i[order], j[order]
+    top = np.arange(len(i)) - np.searchsorted(i, i) < k
+    return query_ids[i[top]], ids[j[top]], scores[i[top], j[top]]
 
 
 def _meet(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     """Best ``k`` candidates of each query in each block."""
-    parts, query_parts = _blocks(index), _blocks(probes)
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
-    left = index.select("*", own(parts).alias("part"), every(query_parts).alias("query_part"))
-    right = probes.select("*", own(query_parts).alias("query_part"), every(parts).alias("part"))
+    slot = ["length", "table", "axis"]
+
+    def parts(filed: DataFrame, name: str) -> DataFrame:
+        return stored(filed.groupBy(*slot).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name)), "slots")
+
+    # Slots without a vector or without a query drop out here.
+    blocks = parts(index, "parts").join(parts(probes, "query_parts"), slot)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    left = index.join(blocks, slot).withColumn("part", own("parts")).withColumn("query_part", every("query_parts"))
+    right = probes.join(blocks, slot).withColumn("query_part", own("query_parts")).withColumn("part", every("parts"))
 
     def best(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        found = ([], [], [])
-        if len(vectors) and len(queries):
-            ids, query_ids = vectors["id"].to_numpy(), queries["id"].to_numpy()
-            v, q = (np.asarray(t["vector"].combine_chunks().flatten()).reshape(len(t), -1) for t in (vectors, queries))
-            order = np.argsort(ids, kind="stable")
-            ids, v = ids[order], v[order]
-            # One summation order for every pair, so that equal vectors tie exactly.
-            norm = lambda x: np.sqrt(np.einsum("id,id->i", x, x))
-            scores = np.einsum("qd,vd->qv", q, v) / np.multiply.outer(norm(q), norm(v))
-            scores[query_ids[:, None] == ids] = -np.inf
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            value = np.take_along_axis(scores, top, 1)
-            keep = value > -np.inf
-            found = (np.repeat(query_ids, keep.sum(1)), ids[top][keep], value[keep])
+        found = _best_in_block(vectors, queries, k) if len(vectors) and len(queries) else ([], [], [])
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()),
                          "score": pa.array(found[2], pa.float64())})
 
-    keys = ["slot", "part", "query_part"]
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+    keys, columns = [*slot, "part", "query_part"], ["id", "vector", "cells"]
+    return left.select(*keys, *columns).groupBy(*keys).cogroup(right.select(*keys, *columns).groupBy(*keys)).applyInArrow(
         best, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
 
 
@@ -118,19 +150,21 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 5, vector_id:
     """The ``k`` nearest other rows by cosine of every row for which ``queries`` holds.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, nearest
-    first and ties to the smaller id.  Rows that share an id count once, with
-    the nearer vector.  A query whose probed buckets hold fewer than ``k``
-    others is compared with all buckets of one table, which is every row.
+    first and ties to the smaller id.  Vectors of different lengths have no cosine
+    and are not compared.  Rows that share an id count once, with the nearer
+    vector.  A query whose probed buckets hold fewer than ``k`` others is compared
+    with every vector.
     """
     rows = stored(usable_vectors(table, vector_id, vector), "vectors")
-    asked = rows.where(F.expr("true") if queries is None else queries).select("id", "vector")
-    index = stored(_filed(rows, tables, 1), "index")
-    found = stored(_meet(index, _filed(asked, tables, probes), k), "candidates")
+    asked = rows.where(F.expr("true") if queries is None else queries)
+    index = stored(_filed(rows, 1, tables), "index")
+    found = stored(_meet(index, stored(_filed(asked, probes, tables), "probes"), k), "candidates")
     enough = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
     short = stored(asked.join(enough, "id", "left_anti"), "short")
     if not short.isEmpty():
-        first = index.where(F.col("slot") < 2 << max(len(rows.first()["vector"]) - 1, 1).bit_length())
-        more = _meet(first, _filed(short, 1, 2**31), k)
+        one_bucket = lambda df: df.withColumns(
+            {"table": F.lit(0), "axis": F.lit(0), "cells": F.array(F.lit(0))})
+        more = _meet(one_bucket(rows), one_bucket(short), k)
         found = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").union(more)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

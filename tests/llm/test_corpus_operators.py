@@ -79,7 +79,7 @@ def test_near_duplicates_match_brute_force(spark):
 
 
 def test_blocks_link_members_that_their_pivot_misses(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "FAMILY_BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 4 * near_dedup.SET_BYTES)
     # A chain: each text shares enough with the next one only.
     words = [f"c{i}" for i in range(200)]
     rows = [(i, " ".join(words[4 * i:4 * i + 100])) for i in range(20)]
@@ -87,6 +87,25 @@ def test_blocks_link_members_that_their_pivot_misses(spark, monkeypatch):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_a_bucket_compares_no_more_than_its_smaller_parts_need(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 10)
+    # Bucket 1: nodes 0 to 89 are one part, 90 to 99 are apart; bucket 2 has the same members, 3 is in one part.
+    rows = [(node, 1, bucket, 100, 7) for bucket in (1, 2) for node in range(100)] + [(n, 1, 3, 90, 8) for n in range(90)]
+    members = spark.createDataFrame(rows, "node long, bytes long, bucket long, n long, same long")
+    parts = spark.createDataFrame([(n, 0) for n in range(90)], "node long, component long")
+    got = near_dedup._open_buckets(members, parts).collect()
+    assert {r.bucket for r in got} == {1} and len(got) == 100
+    cells = {r.node: {(c.i, c.j) for c in r.cells} for r in got}
+    assert all(cells[a] & cells[b] for a in range(90, 100) for b in range(100))
+    assert {len(cells[n]) for n in range(90)} == {1} and {len(cells[n]) for n in range(90, 100)} == {10}
+
+
+def test_long_chains_are_linked_without_comparing_all_their_texts(spark):
+    words = [f"c{i}" for i in range(1_300)]
+    rows = [(i, " ".join(words[4 * i:4 * i + 100])) for i in range(300)]
+    assert {r.component_id for r in near_dedup.near_duplicates(table(spark, rows), size=1).collect()} == {0}
+
+
 def test_components_of_chains_stars_and_repeated_edges(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (101, 100), (500, 500)]
     got = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
@@ -114,6 +133,10 @@ def test_neighbours_recall_ties_and_unusable_vectors(spark):
         assert all(abs(s - unit[v] @ unit[q]) < 1e-12 for _, v, s in found)
     assert hits >= 0.9 * 5 * 30
     assert [r.vec_id for r in sorted(got) if r.query_id == 0] == [700, 701, 702, 703, 704]
+    # Vectors of another length are compared with each other, and repeated rows count once.
+    pair = [(3_000, [1.0, 0.0]), (3_001, [1.0, 1.0]), (3_001, [1.0, 1.0]), (3_002, [0.0, 2.0])]
+    short = neighbours.nearest_neighbours(df.union(spark.createDataFrame(pair, df.schema)), F.col("id") == 3_000).collect()
+    assert [(r.vec_id, round(r.score, 12)) for r in sorted(short, key=lambda r: r.rank)] == [(3_001, round(0.5 ** 0.5, 12)), (3_002, 0.0)]
     few = neighbours.nearest_neighbours(df.where("vec_id < 4"), F.col("id") == 0).collect()
     assert sorted(r.vec_id for r in few) == [1, 2, 3]
     assert neighbours.nearest_neighbours(df.where("false"), F.col("id") == 0).count() == 0
