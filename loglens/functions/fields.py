@@ -28,6 +28,8 @@ STATUS_PATTERN = r'^[^"]*"[^"]*" ([0-9]{3})'
 SIZE_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} ([0-9]+)'
 # Quoted text after the size (digits or "-") and one space.
 REFERRER_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} (?:[0-9]+|-) "([^"]*)"'
+# Quoted text after the referrer and one space.
+AGENT_PATTERN = r'^[^"]*"[^"]*" [0-9]{3} (?:[0-9]+|-) "[^"]*" "([^"]*)"'
 # Bracketed time with a signed four-digit offset; group 1 is the time text.
 BRACKET_TIME_PATTERN = (
     r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}\]"
@@ -100,6 +102,11 @@ def referrer(line: Column | str) -> Column:
     return F.regexp_extract(_col(line), REFERRER_PATTERN, 1)
 
 
+def agent(line: Column | str) -> Column:
+    """The program that sent the request, '' when it or the referrer is absent or not closed."""
+    return F.regexp_extract(_col(line), AGENT_PATTERN, 1)
+
+
 def status(line: Column | str) -> Column:
     """Status as int, NULL when the line has none."""
     return status_text(line).try_cast("int")

@@ -250,6 +250,22 @@ def broken_links(requests: DataFrame) -> DataFrame:
         F.count("*").alias("requests"), F.max("ts").alias("last_seen"))
 
 
+def agent_traffic(requests: DataFrame) -> DataFrame:
+    """Requests, hosts, bytes and errors of each user agent, and its hosts that read robots.txt.
+
+    ``requests`` has agent, host, endpoint, status and content_size.  They are first added
+    up per agent and host, so an agent with most of all requests takes no longer.
+    """
+    reads_rules = F.substring_index("endpoint", "?", 1) == "/robots.txt"
+    by_host = requests.groupBy("agent", "host").agg(
+        F.count("*").alias("requests"), F.sum(F.coalesce("content_size", F.lit(0))).alias("bytes"),
+        F.count_if(F.col("status") == 404).alias("not_found"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"), F.max(reads_rules).alias("crawler"))
+    return by_host.groupBy("agent").agg(
+        F.sum("requests").alias("requests"), F.count("*").alias("hosts"),
+        *[F.sum(c).alias(c) for c in ("bytes", "not_found", "server_errors")], F.count_if("crawler").alias("crawler_hosts"))
+
+
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """Requests, not-found answers and server errors per clock hour; works on streams."""
     timed = requests.where("ts is not null and status is not null")

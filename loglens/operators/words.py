@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import has_long_word, tokens
 from loglens.operators.reports import ranked_top
-from loglens.sources.sinks import kept
+from loglens.sources.sinks import kept, write_parquet
 
 
 def tokenize(lines: DataFrame, col: str = "value", keys: Iterable[str] = ("file_name", "line_no")) -> DataFrame:
@@ -69,6 +69,32 @@ def keywords(lines: DataFrame, stop_words: DataFrame | Iterable[str], k: int = 1
             .select(document, "rank", "word", "count", "books", "score"))
 
 
+def word_index(lines: DataFrame, stop_words: DataFrame | Iterable[str]) -> DataFrame:
+    """For every word and file, how often it occurs there and on which lines.
+
+    Occurrences are counted per line first, so only ``line_nos``, which has each line
+    once and in order, grows with a file.
+    """
+    found = remove_stop_words(tokenize(lines).select("word", "file_name", "line_no"), stop_words)
+    by_line = found.groupBy("word", "file_name", "line_no").agg(F.count("*").alias("count"))
+    return by_line.groupBy("word", "file_name").agg(
+        F.sum("count").alias("count"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+
+
+def write_word_index(index: DataFrame, path: str) -> str:
+    """Store a word index in the order of its words, so that a search opens few of its parts."""
+    order = ["word", "file_name"]
+    return write_parquet(index.repartitionByRange(*order).sortWithinPartitions(*order), path)
+
+
+def look_up(index: DataFrame, word: str) -> DataFrame:
+    """Files and lines with ``word``, in any case, from a stored word index.
+
+    The Parquet reader skips all row groups whose range of words does not include it.
+    """
+    return index.where(F.col("word") == F.lower(F.lit(word)))
+
+
 def keep_long_words(counts: DataFrame, min_run: int = 6) -> DataFrame:
     """Keep words holding a bounded run of ``min_run`` or more ASCII word characters."""
     return counts.where(has_long_word("word", min_run))

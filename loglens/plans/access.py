@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from loglens.operators import access_log as al
-from loglens.operators import activity, line_patterns, paths, reach
+from loglens.operators import activity, line_patterns, paths, probing, reach
 from loglens.operators import profiling as pf
 from loglens.operators import reports as rp
 from loglens.operators import sessions
@@ -281,6 +281,16 @@ def rolling_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.rolling_unique_hosts(kept(reach.daily_host_sketches(al.add_calendar(parsed.select("host", "ts"))), "daily-hosts"))
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hosts come back in the weeks after their first visit."""
+    return reach.visitor_retention(logs(spark, data_dir, "host", "date"))
+
+
+def probing_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most missing endpoints that each host asked for within an hour, a sign of scanning."""
+    return probing.probing_hosts(logs(spark, data_dir, "host", "ts", "endpoint", "status"))
+
+
 def unreadable_line_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the lines without a status look like, as a few patterns with counts."""
     return line_patterns.line_patterns(lines_missing_status(spark, data_dir).select("file_name", "line_no", "value"))

@@ -358,3 +358,27 @@ SELECT file_name, count(*)::BIGINT AS lines, max(line_no) AS last_line, count(st
     (count(*) - count(status))::BIGINT AS rejected
 FROM (SELECT DISTINCT file_name, line_no FROM src) LEFT JOIN logs USING (file_name, line_no) GROUP BY file_name
 """
+
+VISITOR_RETENTION_SQL = ACCESS_LOG_CTE + """
+, weeks AS (
+    SELECT DISTINCT host, date_trunc('week', date)::DATE AS week FROM logs WHERE date IS NOT NULL
+), firsts AS (
+    SELECT host, min(week) AS first_week FROM weeks GROUP BY host
+)
+SELECT first_week, ((week - first_week) // 7)::INTEGER AS weeks_later, count(*)::BIGINT AS hosts,
+    count(*) / (SELECT count(*) FROM firsts f WHERE f.first_week = firsts.first_week) AS share
+FROM weeks JOIN firsts USING (host) GROUP BY first_week, weeks_later
+"""
+
+PROBING_HOSTS_SQL = ACCESS_LOG_CTE + """
+, missed AS (
+    SELECT host, ts, endpoint FROM logs WHERE status = 404 AND ts IS NOT NULL
+), windows AS (
+    SELECT s.host, s.ts, count(DISTINCT m.endpoint) AS endpoints, count(*) AS requests
+    FROM (SELECT DISTINCT host, ts FROM missed) s
+    JOIN missed m ON m.host = s.host AND m.ts >= s.ts AND m.ts < s.ts + INTERVAL 1 HOUR
+    GROUP BY s.host, s.ts
+)
+SELECT host, endpoints::BIGINT AS missing_endpoints, ts AS window_start, requests::BIGINT AS requests
+FROM windows QUALIFY row_number() OVER (PARTITION BY host ORDER BY endpoints DESC, ts) = 1
+"""

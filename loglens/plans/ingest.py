@@ -30,7 +30,7 @@ from loglens.sources.json_records import parse_json_records as parse_records
 from loglens.sources.json_records import split_json_records
 from loglens.sources.lines import read_lines, read_table, read_table_stream
 from loglens.sources.sinks import write_parquet
-from loglens.streaming import consumer
+from loglens.streaming import compaction, consumer
 from loglens.streaming.topics import (
     MESSAGE_RECORD_SCHEMA,
     ordered_messages,
@@ -179,16 +179,24 @@ def stored_rows(spark: SparkSession, path: str, schema: str | StructType) -> Dat
         return spark.createDataFrame([], schema)
 
 
+def row_surplus(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Distinct rows that ``first`` has more often (``n`` above 0) or less often than ``second``.
+
+    Both are compared in one shuffle of signed counts.
+    """
+    both = first.withColumn("n", F.lit(1)).unionByName(second.withColumn("n", F.lit(-1)))
+    return both.groupBy(*first.columns).agg(F.sum("n").alias("n")).where("n != 0")
+
+
 def stream_difference(spark: SparkSession, path: str, messages: DataFrame) -> DataFrame:
     """Rows by which a streamed Parquet folder and a batch parse of the messages differ.
 
     ``side`` tells which of the two has the row more often; each surplus copy
-    is a row.  Both are compared in one shuffle of signed counts.
+    is a row.
     """
     streamed = stored_rows(spark, path, PARSED_MESSAGES_SCHEMA)
     batch = consumer.parse_log_stream(messages)
-    both = streamed.withColumn("n", F.lit(1)).unionByName(batch.withColumn("n", F.lit(-1)))
-    surplus = both.groupBy(*batch.columns).agg(F.sum("n").alias("n")).where("n != 0")
+    surplus = row_surplus(streamed, batch)
     side = F.when(F.col("n") > 0, "stream").otherwise("batch")
     return surplus.select(F.explode(F.array_repeat(side, F.abs("n").cast("int"))).alias("side"), *batch.columns)
 
@@ -200,6 +208,25 @@ def stream_vs_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_difference(spark, path, read_table(spark, data_dir, "log_messages"))
 
 
+def compact_store(spark: SparkSession, path: str, target: str, lines_per_file: int = 1_000_000) -> DataFrame:
+    """Rewrite a folder of :func:`consume_messages_to_parquet` as few files per date at ``target``.
+
+    The streamed folder stays as it is.  Fails if the two don't hold the same rows.
+    """
+    streamed = stored_rows(spark, path, PARSED_MESSAGES_SCHEMA)
+    compact = compaction.compact_by_date(streamed, target, lines_per_file)
+    if not row_surplus(streamed, compact.drop("date")).isEmpty():
+        raise ValueError(f"{target} does not hold the same rows as {path}")
+    return compact
+
+
+def compact_stream_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into Parquet, merge its small files, and list rows and files per date."""
+    path = scratch_path(spark, "parsed-messages")
+    consume_messages_to_parquet(message_stream(spark, data_dir), path, path + "-checkpoint")
+    return compaction.files_per_date(compact_store(spark, path, path + "-compact"))
+
+
 def single_deliveries(messages: DataFrame) -> DataFrame:
     """A message stream in which each redelivered message comes once."""
     return msg.delivery_key(messages).dropDuplicates(["topic", "partition", "key", "digest"])
@@ -259,9 +286,10 @@ def errors_on_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_requests(messages: DataFrame) -> DataFrame:
-    """Parsed lines of the messages, with topic and referring page."""
+    """Parsed lines of the messages, with topic, referring page and user agent."""
     lines = msg.decode_messages(messages, extra=["topic"]).withColumnRenamed("line", "value")
-    return parse_access_log(lines).withColumn("referrer", fields.referrer("value")).drop("value")
+    return parse_access_log(lines).withColumns(
+        {"referrer": fields.referrer("value"), "agent": fields.agent("value")}).drop("value")
 
 
 def page_importance(spark: SparkSession, data_dir: str, site: str = "https://www.site.example") -> DataFrame:
@@ -278,6 +306,13 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.broken_links(msg.without_redeliveries(missed, messages))
 
 
+def agent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which programs visit the site, each redelivered message counted once."""
+    messages = read_table(spark, data_dir, "log_messages")
+    answered = topic_requests(messages).where("status is not null")
+    return rp.agent_traffic(msg.without_redeliveries(answered, messages))
+
+
 def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of log files, archives, the topic, JSON records and the stored server log in one table.
 

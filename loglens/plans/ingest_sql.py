@@ -151,3 +151,19 @@ SELECT date_trunc('hour', ts) AS hour_start, endpoint, sum(topic)::BIGINT AS top
 FROM requests WHERE ts IS NOT NULL AND endpoint <> '' AND (status = 404 OR status BETWEEN 500 AND 599)
 GROUP BY hour_start, endpoint HAVING sum(topic) > 0 AND sum(json) > 0
 """
+
+AGENT_TRAFFIC_SQL = SINGLE_DELIVERIES_CTE + r"""
+, sent AS (
+    SELECT *, regexp_extract(value, '^[^"]*"[^"]*" [0-9]{3} ([0-9]+|-) "[^"]*" "([^"]*)"', 2) AS agent
+    FROM parsed WHERE status IS NOT NULL
+)
+SELECT agent, count(*)::BIGINT AS requests, count(DISTINCT host)::BIGINT AS hosts,
+    coalesce(sum(content_size), 0)::BIGINT AS bytes, count(*) FILTER (status = 404)::BIGINT AS not_found,
+    count(*) FILTER (status BETWEEN 500 AND 599)::BIGINT AS server_errors,
+    count(DISTINCT host) FILTER (string_split(endpoint, '?')[1] = '/robots.txt')::BIGINT AS crawler_hosts
+FROM sent GROUP BY agent
+"""
+
+# Small folders have fewer than a million lines per date, so one file each.
+COMPACT_STREAM_STORE_SQL = "SELECT ts::DATE AS date, count(*)::BIGINT AS lines, 1::BIGINT AS files FROM (" + \
+    MESSAGE_STREAM_TO_PARQUET_SQL + ") GROUP BY 1"

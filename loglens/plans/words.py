@@ -50,6 +50,12 @@ def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return wd.word_pairs(corpus_lines(spark, data_dir), stop_words(spark, data_dir))
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a search index of the corpus and return it: for every word, its books and lines."""
+    index = wd.word_index(corpus_lines(spark, data_dir), stop_words(spark, data_dir))
+    return spark.read.schema(index.schema).parquet(wd.write_word_index(index, scratch_path(spark, "word-index")))
+
+
 def save_word_report(spark: SparkSession, ranked: DataFrame, path: str) -> DataFrame:
     """Write ``word,count`` rows in rank order as one CSV file; return them read back with rank."""
     order = [F.col("count").desc(), F.col("word").asc()]

@@ -85,3 +85,8 @@ WORD_PAIRS_SQL = TOKENS_CTE + """
 SELECT (row_number() OVER (ORDER BY score DESC, first_word, second_word))::INTEGER AS rank, * FROM scored
 ORDER BY rank LIMIT 100
 """
+
+WORD_INDEX_SQL = TOKENS_CTE + """
+SELECT word, file_name, count(*)::BIGINT AS count, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM tokens WHERE word IN (SELECT word FROM content) GROUP BY word, file_name
+"""

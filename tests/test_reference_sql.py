@@ -49,6 +49,8 @@ CASES = [
     (access.visitor_sessions, access_sql.VISITOR_SESSIONS_SQL),
     (access.concurrent_visits, access_sql.CONCURRENT_VISITS_SQL),
     (access.click_paths, access_sql.CLICK_PATHS_SQL),
+    (access.visitor_retention, access_sql.VISITOR_RETENTION_SQL),
+    (access.probing_hosts, access_sql.PROBING_HOSTS_SQL),
     (access.unusual_hours, access_sql.UNUSUAL_HOURS_SQL),
     (access.unreadable_line_patterns, access_sql.UNREADABLE_LINE_PATTERNS_SQL),
     (incremental.incremental_log_ingest, access_sql.INCREMENTAL_LOG_INGEST_SQL),
@@ -74,9 +76,12 @@ CASES = [
     (ingest.json_stream_to_sinks, ingest_sql.JSON_STREAM_TO_SINKS_SQL),
     (ingest.quarantined_json_records, ingest_sql.QUARANTINED_JSON_RECORDS_SQL),
     (ingest.parse_server_lines, ingest_sql.PARSE_SERVER_LINES_SQL),
+    (ingest.agent_traffic, ingest_sql.AGENT_TRAFFIC_SQL),
+    (ingest.compact_stream_store, ingest_sql.COMPACT_STREAM_STORE_SQL),
     (ingest.broken_links, ingest_sql.BROKEN_LINKS_SQL),
     (ingest.topic_traffic_by_hour, ingest_sql.TOPIC_TRAFFIC_BY_HOUR_SQL),
     (ingest.errors_on_both_feeds, ingest_sql.ERRORS_ON_BOTH_FEEDS_SQL),
+    (words.word_index, words_sql.WORD_INDEX_SQL),
     (words.word_pairs, words_sql.WORD_PAIRS_SQL),
     (words.tokenize_words, words_sql.TOKENIZE_WORDS_SQL),
     (words.word_counts, words_sql.WORD_COUNTS_SQL),
