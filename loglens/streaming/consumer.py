@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -68,9 +69,20 @@ def stream_to_parquet(rows: DataFrame, path: str, checkpoint: str,
 
 
 def stream_to_console(rows: DataFrame, num_rows: int = 20, truncate: bool = False) -> DataStreamWriter:
-    """Print each micro-batch of a stream, for watching an ingest run."""
-    return (rows.writeStream.format("console").outputMode("append")
-            .option("numRows", num_rows).option("truncate", truncate))
+    """Print each micro-batch of a stream, for watching an ingest run.
+
+    Every row of a batch is computed and counted, and the first ``num_rows`` are shown.
+    Only those reach the driver; Spark's own console sink first collects the whole batch there.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            print(f"Batch {batch_id}: {batch.count()} rows")
+            batch.show(num_rows, truncate)
+        finally:
+            batch.unpersist()
+
+    return rows.writeStream.foreachBatch(show).outputMode("append")
 
 
 def batch_folder(base: str, batch_id: int) -> str:

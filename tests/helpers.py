@@ -7,6 +7,7 @@ import decimal
 import glob
 import math
 import os
+from contextlib import contextmanager
 
 import duckdb
 
@@ -76,3 +77,15 @@ def assert_rows_equal(actual_cols, actual_rows, expected_cols, expected_rows, la
 def assert_matches_sql(df, sql: str, folder: str, label: str = "") -> None:
     cols, expected = duckdb_run(sql, folder)
     assert_rows_equal(df.columns, df.collect(), cols, expected, label)
+
+
+@contextmanager
+def limited_results(spark, size: str):
+    """Jobs started meanwhile fail if their tasks send more than ``size`` to the driver."""
+    conf, key = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = conf.get(key, "1g")
+    conf.set(key, size)
+    try:
+        yield
+    finally:
+        conf.set(key, before)

@@ -8,6 +8,7 @@ import zipfile
 
 import pytest
 
+from helpers import limited_results
 from loglens.operators import clustering as cl
 from loglens.plans import words
 from loglens.sources import archives, sinks
@@ -74,6 +75,15 @@ def test_console_sink_stops_after_its_time(spark):
     assert not query.isActive and 3 <= time.time() - start < 60
 
 
+def test_console_sink_keeps_the_batch_off_the_driver(spark, tmp_dir, capsys):
+    spark.range(40_000).selectExpr("sha2(string(id), 256) text").write.parquet(tmp_dir + "/rows")
+    rows = spark.readStream.schema("text string").parquet(tmp_dir + "/rows")
+    with limited_results(spark, "500k"):
+        consumer.run_bounded(consumer.stream_to_console(rows, num_rows=3))
+    printed = capsys.readouterr().out
+    assert "Batch 0: 40000 rows" in printed and "only showing top 3 rows" in printed
+
+
 def test_messages_name_their_partition_and_keep_their_order(spark):
     rows = spark.range(2_000).selectExpr("'f' file_name", "id first_line", "string(id) value")
     # Spark would join partitions as small as these.
