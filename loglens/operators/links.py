@@ -26,20 +26,23 @@ def page_importance(links: DataFrame, damping: float = 0.85, tolerance: float =
     scales the result.  So each page starts with 1, passes the damped part of what it
     last received along its links, and the sums are divided by their total.  Rounds end
     when no page still receives more than ``tolerance`` of what it has.
+
+    Every round joins by merging sorted rows: a broadcast would bring the table of pages
+    or links to the driver anew each time.
     """
     links = kept(links, "links")
     links_out = links.groupBy("page").agg(F.count("*").alias("links_out"))
-    shares = kept(links.join(links_out, "page").select(
+    shares = kept(links.join(links_out.hint("merge"), "page").select(
         "page", "endpoint", (damping / F.col("links_out")).alias("share")), "link-shares")
     pages = links.select("page").union(links.select("endpoint")).distinct()
     links_in = links.groupBy(F.col("endpoint").alias("page")).agg(F.count("*").alias("links_in"))
-    now = kept(pages.join(links_in, "page", "left").select(
+    now = kept(pages.join(links_in.hint("merge"), "page", "left").select(
         "page", F.coalesce("links_in", F.lit(0)).alias("links_in"), F.lit(1.0).alias("total"), F.lit(1.0).alias("new")), "pages")
     while (now.agg(F.max(F.col("new") / F.col("total"))).first()[0] or 0) > tolerance:
-        passed = now.where("new > 0").join(shares, "page").groupBy(F.col("endpoint").alias("page")).agg(
+        passed = now.where("new > 0").join(shares.hint("merge"), "page").groupBy(F.col("endpoint").alias("page")).agg(
             F.sum(F.col("new") * F.col("share")).alias("got"))
         got = F.coalesce("got", F.lit(0.0))
-        now = kept(now.join(passed, "page", "left").select(
+        now = kept(now.join(passed.hint("merge"), "page", "left").select(
             "page", "links_in", (F.col("total") + got).alias("total"), got.alias("new")), "pages")
     whole = now.agg(F.sum("total")).first()[0] or 1.0
     return now.select("page", (F.col("total") / whole).alias("importance"), "links_in")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import data_dir
+from helpers import data_dir, limited_results
 from loglens.operators import access_log as al
 from loglens.operators import activity, clustering, line_patterns, links, paths, reach, reports
 from loglens.plans import access, incremental, ingest
@@ -86,6 +86,14 @@ def test_page_importance_of_the_topic(spark):
     assert all(abs(got[p] - v) <= 0.001 * v for p, v in expected.items())
 
 
+def test_page_importance_keeps_pages_off_the_driver(spark):
+    pairs = spark.range(20_000).selectExpr("sha2(string(id), 256) page", "'/home' endpoint")
+    with limited_results(spark, "300k"):
+        got = links.page_importance(pairs).where("page = '/home'").first()
+    # Each other page has 1 and passes 0.85 of it to the home page.
+    assert got.links_in == 20_000 and abs(got.importance - 17_001 / 37_001) < 1e-3
+
+
 def test_links_are_distinct_and_within_the_site(spark):
     rows = spark.createDataFrame([("s/a", "/b"), ("s/a", "/b"), ("s/b", "/b"), ("s", "/b"), ("sx/a", "/b"), ("s/a", ""), ("-", "/b")],
                                  "referrer string, endpoint string")
