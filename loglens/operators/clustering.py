@@ -221,8 +221,12 @@ def _points(projected: DataFrame) -> DataFrame:
 
 
 def kmeans(k: int, seed: int = 42, features: str = "features") -> KMeans:
-    """k-means run to convergence, so centres are the means of their points."""
-    return KMeans(k=k, seed=seed, maxIter=KMEANS_MAX_ITER, tol=KMEANS_TOL,
+    """k-means run to convergence, so centres are the means of their points.
+
+    The points are stacked into blocks once, which makes each of the many iterations a
+    few matrix products instead of reading every row anew.
+    """
+    return KMeans(k=k, seed=seed, maxIter=KMEANS_MAX_ITER, tol=KMEANS_TOL, solver="block",
                   featuresCol=features, predictionCol="prediction")
 
 

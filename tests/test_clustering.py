@@ -120,6 +120,15 @@ def test_sweep_cost_is_sum_of_squared_distances(spark):
         assert np.allclose(pts[assign == j].mean(0), centres[j], atol=1e-6)
 
 
+def test_kmeans_on_blocks_finds_the_same_centres_as_row_by_row(spark):
+    pts = np.random.default_rng(5).uniform(0, 1, size=(400, 2)).tolist()
+    points = cl._points(spark.createDataFrame(pts, "pc1 double, pc2 double"))
+    assert cl.kmeans(5).getSolver() == "block"
+    blocks, rows = cl.kmeans(5).fit(points), cl.kmeans(5).setSolver("row").fit(points)
+    assert np.allclose(blocks.clusterCenters(), rows.clusterCenters(), atol=1e-9)
+    assert blocks.summary.numIter == rows.summary.numIter
+
+
 def test_saved_model_labels_unseen_requests(spark, tmp_dir):
     # Made-up requests: the last two rows hold values that were not there when fitting.
     schema = "host string, method string, endpoint string, status int, content_size bigint"
