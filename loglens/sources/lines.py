@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,16 +18,17 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: str
     """Stream the Parquet table ``name`` of ``data_dir``, oldest files first.
 
     A table stored as a folder (the usual layout) is streamed from that
-    folder; a table stored as one local file is streamed from ``data_dir``
-    with a file-name filter, since a stream source needs a folder.  A
-    micro-batch takes at most ``max_files`` files.
+    folder; a table stored as one file is streamed from ``data_dir`` with a
+    file-name filter, since a stream source needs a folder.  A micro-batch
+    takes at most ``max_files`` files.
     """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    folder, file = data_dir.rstrip("/"), f"{name}.parquet"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    local = path.removeprefix("file:")
-    if "://" not in local and os.path.isfile(local):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-    return reader.parquet(path)
+    # Spark names the files, as only it may reach the store.
+    first = spark.read.format("binaryFile").load(f"{folder}/{file}").select("path").first()
+    if first and first.path.split("/")[-1] == file and first.path.split("/")[-2] != file:
+        return reader.option("pathGlobFilter", file).parquet(folder)
+    return reader.parquet(f"{folder}/{file}")
 
 
 def read_parquet(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from loglens.operators import clustering as cl
 from loglens.plans import words
 from loglens.sources import archives, sinks
 from loglens.sources.json_records import invalid_json_records, parse_json_records
+from loglens.sources.lines import read_table_stream
 from loglens.streaming import consumer
 from loglens.streaming.topics import ordered_messages
 
@@ -84,6 +85,22 @@ def test_console_sink_keeps_the_batch_off_the_driver(spark, tmp_dir, capsys):
     assert "Batch 0: 40000 rows" in printed and "only showing top 3 rows" in printed
 
 
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_table_in_a_store_that_only_spark_reads_is_streamed(spark, tmp_path, as_folder):
+    spark.range(5).coalesce(1).write.parquet(str(tmp_path / "parts"))
+    part, = (tmp_path / "parts").glob("*.parquet")
+    (tmp_path / "in").mkdir()
+    (tmp_path / ("parts" if as_folder else part)).rename(tmp_path / "in" / "rows.parquet")
+    store = f"lines{as_folder:d}"  # Spark keeps an opened store by its name
+    spark.conf.set(f"fs.viewfs.mounttable.{store}.link./in", f"file://{tmp_path}/in")
+    try:
+        rows = read_table_stream(spark, f"viewfs://{store}/in", "rows", "id bigint")
+        consumer.run_bounded(consumer.stream_to_parquet(rows, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    finally:
+        spark.conf.unset(f"fs.viewfs.mounttable.{store}.link./in")
+    assert sorted(r.id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [0, 1, 2, 3, 4]
+
+
 def test_messages_name_their_partition_and_keep_their_order(spark):
     rows = spark.range(2_000).selectExpr("'f' file_name", "id first_line", "string(id) value")
     # Spark would join partitions as small as these.
