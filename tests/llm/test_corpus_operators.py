@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from corpus_rows import ODD, random_words, table
 from loglens.llm import (class_lm, components, exact_dedup, licenses, mixing, near_dedup, neighbours, pieces,
                          token_counts, token_files, toxicity)
+from loglens.llm.common import word_places, words
 from loglens.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
 
 
@@ -216,6 +217,26 @@ def test_class_model_is_a_probability(spark):
     assert np.allclose((seen + model.unseen) / (model.class_total + 1), 1)
 
 
+def test_words_seen_once_are_joined_at_any_size(spark):
+    for size in (1, 50):
+        texts = [f"often new{i} often" for i in range(size)]
+        model = class_lm.train_class_model(table(spark, enumerate(texts)), classes=4)
+        ids = class_lm.TokenIds()
+        assert sorted(model.frequent) == sorted([ids[b"often"], ids[class_lm.END]])
+        assert model.counts.count() == size + 2
+        got = class_lm.score_texts(table(spark, enumerate(texts)), model).collect()
+        assert [(r.n_tokens, r.n_known) for r in got] == [(4, 4)] * size
+
+
+def test_texts_split_together_have_the_words_of_each():
+    texts = [(t or "").encode() for _, t in ODD] + [b"", b" ", b"\x0b A\tb  a\x1c\xc2\xa0 \n"]
+    for part in (texts, [b""], [b"", b" "], [b"x"]):
+        found, places, starts = word_places(part)
+        assert len(set(found)) == len(found)
+        for text, start, stop in zip(part, starts, [*starts[1:], len(places)], strict=True):
+            assert [found[i] for i in places[start:stop]] == [*words(text), b"\n"]
+
+
 @pytest.mark.parametrize("frequent", [20, 1 << 18])
 def test_rare_words_get_classes_from_their_neighbours(spark, monkeypatch, frequent):
     monkeypatch.setattr(class_lm, "CLUSTERED", 20)
