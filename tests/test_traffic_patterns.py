@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir, limited_results
 from loglens.operators import access_log as al
 from loglens.operators import activity, clustering, line_patterns, links, paths, reach, reports
+from loglens.operators.sessions import request_visits
 from loglens.plans import access, incremental, ingest
 from loglens.streaming import consumer
 
@@ -116,6 +118,39 @@ def test_click_paths_pass_over_reloads_and_blanks(spark):
     assert got == {("/a", "/b"): 2, ("/b", "/a"): 2, ("/a", "/b", "/a"): 2, ("/b", "/a", "/b"): 2, ("/a", "/b", "/a", "/b"): 2}
 
 
+def paths_by_hand(rows, longest, least_visits):
+    """Visits per common path, from (host, minute, endpoint) rows in the order of the log."""
+    visits, last = defaultdict(list), {}
+    for host, minute, endpoint in sorted((r for r in rows if None not in r[:2]), key=lambda r: r[1]):
+        number, before = last.get(host, (0, minute))
+        last[host] = number, _ = number + (minute - before > 30), minute
+        if endpoint and visits[host, number][-1:] != [endpoint]:
+            visits[host, number].append(endpoint)
+    found = Counter(p for v in visits.values() for p in {
+        tuple(v[i:i + n]) for n in range(2, longest + 1) for i in range(len(v) - n + 1)})
+    return {p: n for p, n in found.items() if n >= least_visits}
+
+
+def test_click_paths_of_long_visits_equal_a_count_by_hand(spark):
+    # One host never pauses; others reload pages across half hours, send blanks, or lack a host, time or endpoint.
+    rnd = random.Random(5)
+    rows = [("busy", 2 * i, rnd.choice(["/a", "/b", "/c", ""])) for i in range(400)]
+    rows += [(f"h{i % 9}", 7 * i % 3000, rnd.choice(["/a", "/a", "/b", "/c", "/d", "", None])) for i in range(900)]
+    rows += [("slow", 25 * i, "/a" if i % 8 else "/b") for i in range(40)]
+    logs = made_up_log(spark, rows).unionByName(made_up_log(spark, [(None, 1, "/a"), (None, 2, "/b")])).unionByName(
+        made_up_log(spark, [("h1", 3, "/a")]).withColumn("ts", F.lit(None).cast("timestamp_ntz")))
+    got = [(tuple(r.path), r.visits) for r in paths.click_paths(logs, least_share=0, block=7).collect()]
+    assert dict(got) == paths_by_hand(rows, 5, 2) and len(got) == len(dict(got))
+    assert paths.click_paths(logs.where("false")).isEmpty()
+
+
+def test_visits_parse_and_shuffle_the_log_once(spark):
+    visits = request_visits(access.logs(spark, data_dir("sf0.001"), "host", "ts", "endpoint"))
+    visits.collect()
+    plan = visits._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_peak_counts_visits_that_touch(spark):
     start = dt.datetime(2026, 3, 1)
     minutes = [(10, 20), (20, 30), (50, 200), (70, 70)]
