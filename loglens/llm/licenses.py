op10_licenses: run licence patterns only on texts with a statement's words

Symptom: op10_licenses spent 258 Python CPU seconds per GB, nearly all of its time.
Evidence: Two thirds of the scan went into licence patterns on texts without any statement: "mit" stands in "permit" and "limit", and each such text was then searched for every form.
Fix: A pattern now also needs the fixed words of its form, such as "licen" or "released under", to occur in the text. Patterns start with the blank before a word, which the search finds faster, and base phrases are searched as plain text first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 937 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 76 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8010 -> 681 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 186 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 155 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,12 +1,13 @@
 """Licence statements found by ordered signature rules.
 
-Texts are compared as lower-case words.  Each licence has a name pattern and a
+Texts are compared as lower-case words.  Each licence has a name pattern and
 keywords; together with the forms a statement takes ("licensed under the ...",
 "... license", a tagged identifier) they make several hundred patterns.  The
-standard notices and licence texts have signatures of their own.  A
-pattern runs only where one of its licence's keywords occurs.  Detections are
-taken longest first, then by priority, and one that lies within another is
-dropped, so "licensed under CC BY-NC" does not also count as CC BY.
+standard notices and licence texts have signatures of their own.  A pattern runs
+only where both a keyword of its licence and the words of its form occur, which
+spares most texts the patterns.  Detections are taken longest first, then by
+priority, and one that lies within another is dropped, so "licensed under CC
+BY-NC" does not also count as CC BY.
 """
 
 from __future__ import annotations
@@ -80,16 +81,21 @@ cc-by-nc-nd | cc/creative | (?:cc|creative commons) (?:by|attribution) (?:nc|non
 #: A name right behind "license", and the labels whose names read as ordinary words there ("die License mit ...").
 BARE_FORM, ORDINARY_WORDS = r"licen[sc]e {}", ("mit", "cc-by")
 
-#: Priority, confidence and pattern of the forms a statement takes; {} is the licence's name.
+#: Kinds of forms, each named by the words of which one must occur in the text.
+LICENSE_WORD = "licen"
+RELEASED = "released under/distributed under/published under/available under/provided under/shared under"
+SUBJECT = "subject to/governed by/permitted by/covered by/in accordance with"
+
+#: Priority, confidence, kind and pattern of the forms a statement takes; {} is the licence's name.
 FORMS = [
-    (6, 1.0, r"spdx licen[sc]e identifier {}"),
-    (5, 1.0, r"(?:dual |re)?licen[sc]ed (?:to you )?(?:under|with|by) (?:the )?(?:terms of )?(?:the |an? )?{}(?: international| unported)?(?: public)?(?: licen[sc]e)?"),
-    (5, 1.0, r"(?:released|distributed|published|available|provided|redistributed|shared) under (?:the )?(?:terms of )?(?:the |an? )?{}(?: international| unported)?(?: public)?(?: licen[sc]e)?"),
-    (4, 0.9, r"(?:subject to|governed by|permitted by|covered by|in accordance with) (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?"),
-    (4, 0.9, r"under (?:the )?(?:terms of )?(?:the )?{} licen[sc]e"),
-    (3, 0.8, r"licen[sc]e (?:is|type|name) {}"),
-    (3, 0.8, BARE_FORM),
-    (2, 0.7, r"(?:the )?{} licen[sc]e"),
+    (6, 1.0, LICENSE_WORD, r"spdx licen[sc]e identifier {}"),
+    (5, 1.0, LICENSE_WORD, r"(?:dual |re)?licen[sc]ed (?:to you )?(?:under|with|by) (?:the )?(?:terms of )?(?:the |an? )?{}(?: international| unported)?(?: public)?(?: licen[sc]e)?"),
+    (5, 1.0, RELEASED, r"(?:released|distributed|published|available|provided|redistributed|shared) under (?:the )?(?:terms of )?(?:the |an? )?{}(?: international| unported)?(?: public)?(?: licen[sc]e)?"),
+    (4, 0.9, SUBJECT, r"(?:subject to|governed by|permitted by|covered by|in accordance with) (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?"),
+    (4, 0.9, LICENSE_WORD, r"under (?:the )?(?:terms of )?(?:the )?{} licen[sc]e"),
+    (3, 0.8, LICENSE_WORD, r"licen[sc]e (?:is|type|name) {}"),
+    (3, 0.8, LICENSE_WORD, BARE_FORM),
+    (2, 0.7, LICENSE_WORD, r"(?:the )?{} licen[sc]e"),
 ]
 
 #: Label | keyword | signature of a standard notice or of the licence's own text, in lower-case words.
@@ -124,29 +130,36 @@ SHARED = {
 }
 #: Labels without a version; they say nothing more where the text also names a version.
 UNVERSIONED = ("gpl", "lgpl", "agpl")
+#: The words without which no pattern of a kind can match, for every kind of form and notice.
+KINDS = {kind: kind.split("/") for kind in [
+    *(form[2] for form in FORMS), *(line.split(" | ")[1] for line in NOTICES.strip().splitlines())]}
 
 #: Delimiters become blanks and A-Z lower case; digits, letters and bytes from 0x80 make up words.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                     for c in range(256))
 
 
-def _rules() -> list[tuple[list[str], list[tuple[int, float, str, re.Pattern]]]]:
-    """Compiled patterns by keywords, highest priority first."""
+def _rules() -> list[tuple[list[str], list[tuple[int, float, str, str, re.Pattern]]]]:
+    """Compiled patterns by keywords, highest priority first; each with its kind.
+
+    A pattern begins with the blank before its first word, which ``re`` finds much faster
+    than a place without a letter before it.
+    """
     by_word: dict[str, list] = {}
     for line in LICENSES.strip().splitlines():
         label, keyword, name = line.split(" | ")
-        for priority, confidence, form in FORMS:
+        for priority, confidence, kind, form in FORMS:
             if form == BARE_FORM and label in ORDINARY_WORDS:
                 continue
-            pattern = re.compile("(?<![^ ])" + form.replace("{}", f"(?:{name})") + "(?![^ ])")
-            by_word.setdefault(keyword, []).append((priority, confidence, label, pattern))
+            pattern = re.compile(" " + form.replace("{}", f"(?:{name})") + "(?![^ ])")
+            by_word.setdefault(keyword, []).append((priority, confidence, label, kind, pattern))
     for line in NOTICES.strip().splitlines():
         label, keyword, notice = line.split(" | ")
         for name, wording in SHARED.items():
             notice = notice.replace(name, wording)
         # Where two signatures cover the same words, the one that asks for more comes first.
-        by_word.setdefault(keyword, []).append((8 if label == "bsd-4-clause" else 7, 1.0, label, re.compile(
-            f"(?<![^ ]){notice}(?![^ ])")))
+        by_word.setdefault(keyword, []).append((8 if label == "bsd-4-clause" else 7, 1.0, label, keyword, re.compile(
+            f" {notice}(?![^ ])")))
     return [(word.split("/"), sorted(rules, key=lambda r: -r[0])) for word, rules in by_word.items()]
 
 
@@ -156,12 +169,16 @@ def find_licenses(text: str, rules) -> list[tuple[int, int, str, float]]:
     Longer detections come first, then higher priorities; what lies within one
     that is already taken is dropped.
     """
-    found = []
+    possible = {kind for kind, words in KINDS.items() if any(word in text for word in words)}
+    if not possible:
+        return []
+    found, spaced = [], f" {text}"  # the blank makes up for the one that a match begins with
     for keywords, patterns in rules:
         if any(word in text for word in keywords):
-            for priority, confidence, label, pattern in patterns:
-                found += [(-priority, m.start() - m.end(), m.start(), m.end(), label, confidence)
-                          for m in pattern.finditer(text)]
+            for priority, confidence, label, kind, pattern in patterns:
+                if kind in possible:
+                    found += [(-priority, m.start() - m.end(), m.start(), m.end() - 1, label, confidence)
+                              for m in pattern.finditer(spaced)]
     kept: list[tuple[int, int, str, float]] = []
     # No kept span lies within another, so in order of their starts their ends rise too, and only the
     # last one that starts early enough can hold a new span.
@@ -192,7 +209,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def make():
         rules = _rules()
-        phrases = [(re.compile(f"(?<![^ ])(?={phrase}(?![^ ]))"), label) for phrase, label in PHRASES.items()]
+        phrases = [(phrase, re.compile(f"(?<![^ ])(?={phrase}(?![^ ]))"), label) for phrase, label in PHRASES.items()]
 
         def scan(texts: list[bytes]) -> list[pa.Array]:
             out = []
@@ -200,7 +217,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
                 tokens = raw.translate(_WORD_BYTES).split()
                 row = [len(tokens), 0, None, None, "", "", 0.0, []]
                 flat = b" ".join(tokens).decode("utf-8", "replace")
-                places = [(m.start(), label) for pattern, label in phrases for m in pattern.finditer(flat)]
+                places = [(m.start(), label) for phrase, pattern, label in phrases if phrase in flat
+                          for m in pattern.finditer(flat)]
                 kept = find_licenses(flat, rules)
                 if places or kept:
                     blanks = [m.start() for m in re.finditer(" ", flat)]

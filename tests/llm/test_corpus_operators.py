@@ -440,6 +440,27 @@ def test_many_license_statements_take_little_time():
     assert time.process_time() - began < 15
 
 
+@pytest.mark.parametrize("statement", [
+    "spdx license identifier {}", "dual licensed under {}", "relicenced by the {}", "{} licence", "license type {}",
+    *(f"{verb} under {{}}" for verb in ("released", "distributed", "published", "available", "provided", "redistributed", "shared")),
+    *(f"{verb} the {{}}" for verb in ("subject to", "governed by", "permitted by", "covered by", "in accordance with"))])
+def test_each_form_is_found_without_other_words(statement):
+    for text in (statement, f"code {statement} here"):
+        found = licenses.find_licenses(text.format("gpl v3"), licenses._rules())
+        assert [label for _, _, label, _ in found] == ["gpl-3"]
+        assert "gpl v3" in text.format("gpl v3")[found[0][0]:found[0][1]]
+
+
+def test_no_pattern_runs_on_texts_without_a_statement():
+    class Pattern:
+        def finditer(self, text):
+            raise AssertionError(text)
+
+    rules = [(words, [(*rule[:-1], Pattern()) for rule in patterns]) for words, patterns in licenses._rules()]
+    assert licenses.find_licenses("we permit no limit to the server under a creative font", rules) == []
+    assert licenses.find_licenses("", rules) == []
+
+
 def test_hundreds_of_license_rules():
     assert sum(len(rules) for _, rules in licenses._rules()) > 300
 
