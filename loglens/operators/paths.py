@@ -51,7 +51,7 @@ def click_paths(logs: DataFrame, longest: int = 5, least_visits: int = 2, least_
     A path must occur in ``least_visits`` visits and in ``least_share`` of those that
     contain any path; each visit counts once.  Paths are counted from short to long:
     one can only be common if it goes on from a common one.  No task gathers more than
-    ``block`` pages of a visit.
+    about ``block`` pages of a visit; ``block`` must not be below ``longest``.
     """
     pages = _pages_in_order(request_visits(logs))
     steps = kept(_steps(pages, longest, block).where(F.size("steps") >= 2), "visit-steps")
